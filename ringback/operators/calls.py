@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringback.functions.pairs import pair_hi, pair_lo, sum_of_squares_key
-from ringback.functions.timeconv import epoch_micros, epoch_to_timestamp
+from ringback.functions.timeconv import epoch_micros, epoch_to_timestamp, report_time_text
 from ringback.sources.schemas import CALL_COLUMNS, REPORT_COLUMNS
 
 OTHER_COLUMNS = CALL_COLUMNS[1:]
@@ -92,3 +92,83 @@ def pair_key(calls: DataFrame) -> DataFrame:
 def duplicate_call_report(calls: DataFrame) -> DataFrame:
     """Groups of identical call rows (NULL equal to NULL, times as exact doubles) stored twice or more."""
     return calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def report_times(calls: DataFrame) -> DataFrame:
+    """One row per distinct non-NULL call time: ``ce_ts`` and its export text."""
+    d = calls.select(epoch_micros("idp_recieved").alias("us")).where(F.col("us").isNotNull()).distinct()
+    ts = F.timestamp_micros("us")
+    return d.select(ts.alias("ce_ts"), report_time_text(ts).alias("text"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the call-set operators, over views named
+# after the tables.  Times are compared as epoch microseconds, rounded half to
+# even from the exact double.
+# ---------------------------------------------------------------------------
+
+
+def epoch_micros_sql(col: str) -> str:
+    """DuckDB expression for :func:`ringback.functions.timeconv.epoch_micros`."""
+    return (
+        f"CASE WHEN {col} IS NOT NULL AND NOT isnan({col}) THEN "
+        f"CAST(floor({col}) AS BIGINT) * 1000000 "
+        f"+ CAST(round_even(({col} - floor({col})) * 1000000.0, 0) AS BIGINT) END"
+    )
+
+
+def number_as_double_sql(col: str) -> str:
+    return f"CAST(CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS BIGINT) END AS DOUBLE)"
+
+
+def group_num_sql(a: str = "calling_number", b: str = "called_number") -> str:
+    x, y = number_as_double_sql(a), number_as_double_sql(b)
+    return f"({x} * {x} + {y} * {y})"
+
+
+SCAN_CALLS_SQL = "SELECT * FROM call_records"
+
+EPOCH_TO_TIMESTAMP_SQL = f"""
+SELECT idp_recieved, make_timestamp({epoch_micros_sql('idp_recieved')}) AS ce_ts
+FROM (SELECT DISTINCT idp_recieved FROM call_records WHERE idp_recieved IS NOT NULL)
+"""
+
+DROP_SELF_CALLS_SQL = """
+SELECT * FROM call_records
+WHERE calling_number IS NOT NULL AND called_number IS NOT NULL AND calling_number <> called_number
+"""
+
+DISTINCT_CALLS_SQL = f"""
+SELECT DISTINCT make_timestamp({epoch_micros_sql('idp_recieved')}) AS ce_ts, calling_number, called_number,
+       event_type_bscm, service_key, ext_basic_service_code
+FROM call_records
+"""
+
+PAIR_KEY_SQL = f"""
+SELECT calling_number, called_number,
+       least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+       {group_num_sql()} AS group_num
+FROM (SELECT DISTINCT calling_number, called_number FROM call_records
+      WHERE calling_number IS NOT NULL AND called_number IS NOT NULL)
+"""
+
+RECIPROCAL_CALLS_SQL = """
+SELECT * FROM call_records t
+WHERE calling_number <> called_number
+  AND EXISTS (SELECT 1 FROM call_records r
+              WHERE r.calling_number = t.called_number AND r.called_number = t.calling_number)
+"""
+
+DUPLICATE_CALLS_SQL = """
+SELECT idp_recieved, calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code,
+       CAST(count(*) AS BIGINT) AS copies
+FROM call_records GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REPORT_TIMES_SQL = f"""
+SELECT make_timestamp(us) AS ce_ts,
+       strftime(make_timestamp(us), '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN us % 1000000 <> 0 THEN '.' || lpad(CAST(((us % 1000000) + 1000000) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+       || '+00:00' AS text
+FROM (SELECT DISTINCT {epoch_micros_sql('idp_recieved')} AS us FROM call_records WHERE idp_recieved IS NOT NULL)
+"""

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from ringback.functions.pairs import pair_hi, pair_lo, sum_of_squares_key
 from ringback.functions.timeconv import MICROS_PER_SECOND, epoch_micros, utc_date
-from ringback.operators.calls import OTHER_COLUMNS, distinct_call_set, is_pair_call, with_ce_ts
+from ringback.operators.calls import (
+    OTHER_COLUMNS,
+    distinct_call_set,
+    epoch_micros_sql,
+    group_num_sql,
+    is_pair_call,
+    with_ce_ts,
+)
 from ringback.operators.ordered import with_previous, with_running_count
 from ringback.sources.schemas import REPORT_COLUMNS
 
@@ -335,17 +342,14 @@ def top_callers(calls: DataFrame, k: int = 20) -> DataFrame:
 # above: reciprocity with EXISTS, one window per exact pair.
 # ---------------------------------------------------------------------------
 
-DISTINCT_CALLS_SQL = """
-SELECT DISTINCT
-  CASE WHEN idp_recieved IS NOT NULL AND NOT isnan(idp_recieved) THEN
-    CAST(floor(idp_recieved) AS BIGINT) * 1000000
-    + CAST(round_even((idp_recieved - floor(idp_recieved)) * 1000000.0, 0) AS BIGINT) END AS us,
+_DISTINCT_US_SQL = f"""
+SELECT DISTINCT {epoch_micros_sql('idp_recieved')} AS us,
   calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code
 FROM call_records
 """
 
 _ANNOTATED_CTE = f"""
-WITH d AS ({DISTINCT_CALLS_SQL}),
+WITH d AS ({_DISTINCT_US_SQL}),
 r AS (
   SELECT * FROM d
   WHERE calling_number <> called_number
@@ -368,13 +372,7 @@ FLAGGED_CALLS_SQL = _ANNOTATED_CTE + f"SELECT {_REPORT_SELECT} FROM a WHERE deny
 FLAGGED_COUNT_SQL = _ANNOTATED_CTE + "SELECT CAST(count(*) FILTER (WHERE deny_period) AS BIGINT) AS flagged FROM a"
 
 ANNOTATED_CALLS_SQL = _ANNOTATED_CTE + f"""
-SELECT {_REPORT_SELECT},
-  CAST(CASE WHEN regexp_full_match(calling_number, '[+-]?[0-9]+') THEN TRY_CAST(calling_number AS BIGINT) END AS DOUBLE)
-  * CAST(CASE WHEN regexp_full_match(calling_number, '[+-]?[0-9]+') THEN TRY_CAST(calling_number AS BIGINT) END AS DOUBLE)
-  + CAST(CASE WHEN regexp_full_match(called_number, '[+-]?[0-9]+') THEN TRY_CAST(called_number AS BIGINT) END AS DOUBLE)
-  * CAST(CASE WHEN regexp_full_match(called_number, '[+-]?[0-9]+') THEN TRY_CAST(called_number AS BIGINT) END AS DOUBLE)
-  AS group_num,
-  deny_period
+SELECT {_REPORT_SELECT}, {group_num_sql()} AS group_num, deny_period
 FROM a ORDER BY ce_ts NULLS LAST, calling_number NULLS LAST
 """
 
@@ -387,3 +385,103 @@ SELECT {_REPORT_SELECT} FROM d
 EXCEPT
 SELECT {_REPORT_SELECT} FROM a WHERE deny_period
 """
+
+FLAGGED_COMPAT_SQL = f"""
+WITH d AS ({_DISTINCT_US_SQL}),
+r0 AS (
+  SELECT *, {group_num_sql()} AS g FROM d
+  WHERE calling_number <> called_number
+    AND EXISTS (SELECT 1 FROM call_records c
+                WHERE c.calling_number = d.called_number AND c.called_number = d.calling_number)),
+r AS (SELECT *, CASE WHEN g IS NULL THEN error('non-integer number in a reciprocal pair') ELSE g END AS group_num
+      FROM r0),
+w AS (
+  SELECT *, lag(us) OVER (
+      PARTITION BY group_num
+      ORDER BY us NULLS LAST, calling_number NULLS LAST, called_number NULLS LAST,
+               event_type_bscm NULLS LAST, service_key NULLS LAST, ext_basic_service_code NULLS LAST) AS prev_us
+  FROM r)
+SELECT {_REPORT_SELECT} FROM w WHERE us - prev_us < 1800 * 1000000
+"""
+
+COUNT_SWEEP_SQL = _ANNOTATED_CTE + """
+SELECT n_seconds, CAST(count(*) FILTER (WHERE us - prev_us < n_seconds * CAST(1000000 AS BIGINT)) AS BIGINT) AS flagged
+FROM (SELECT unnest([60, 300, 900, 1800, 3600, 7200]) AS n_seconds) s CROSS JOIN a
+GROUP BY n_seconds
+"""
+
+FLAGGED_PER_PAIR_SQL = _ANNOTATED_CTE + """
+SELECT least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+       CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(*) FILTER (WHERE deny_period) AS BIGINT) AS flagged,
+       make_timestamp(min(us)) AS first_ts, make_timestamp(max(us)) AS last_ts
+FROM a GROUP BY 1, 2
+"""
+
+FLAGGED_BY_DAY_SQL = _ANNOTATED_CTE + """
+SELECT CAST(make_timestamp(d.us) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS distinct_calls,
+       CAST(count(a.calling_number) AS BIGINT) AS reciprocal,
+       CAST(count(*) FILTER (WHERE a.deny_period) AS BIGINT) AS flagged
+FROM d LEFT JOIN a
+  ON d.us IS NOT DISTINCT FROM a.us AND d.calling_number = a.calling_number AND d.called_number = a.called_number
+ AND d.event_type_bscm IS NOT DISTINCT FROM a.event_type_bscm AND d.service_key IS NOT DISTINCT FROM a.service_key
+ AND d.ext_basic_service_code IS NOT DISTINCT FROM a.ext_basic_service_code
+GROUP BY 1
+"""
+
+FLAG_CHAINS_SQL = _ANNOTATED_CTE + """,
+c AS (
+  SELECT *, least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+         sum(CASE WHEN deny_period THEN 0 ELSE 1 END) OVER (
+           PARTITION BY least(calling_number, called_number), greatest(calling_number, called_number)
+           ORDER BY us NULLS LAST, calling_number NULLS LAST, called_number NULLS LAST,
+                    event_type_bscm NULLS LAST, service_key NULLS LAST, ext_basic_service_code NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain
+  FROM a)
+SELECT lo, hi, make_timestamp(min(us)) AS start_ts, make_timestamp(max(us)) AS end_ts,
+       CAST(count(*) AS BIGINT) AS calls, (max(us) - min(us)) / 1000000.0 AS seconds
+FROM c GROUP BY lo, hi, chain HAVING count(*) FILTER (WHERE deny_period) > 0
+"""
+
+RECIPROCAL_PAIRS_SQL = f"""
+SELECT lo, hi,
+       CAST(count(*) FILTER (WHERE calling_number = lo) AS BIGINT) AS lo_to_hi,
+       CAST(count(*) FILTER (WHERE calling_number = hi) AS BIGINT) AS hi_to_lo,
+       make_timestamp(min(us)) AS first_ts, make_timestamp(max(us)) AS last_ts
+FROM (SELECT *, least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+             {epoch_micros_sql('idp_recieved')} AS us
+      FROM call_records WHERE calling_number <> called_number)
+GROUP BY lo, hi
+HAVING count(*) FILTER (WHERE calling_number = lo) > 0 AND count(*) FILTER (WHERE calling_number = hi) > 0
+"""
+
+PAIR_CALL_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT *, least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+         {epoch_micros_sql('idp_recieved')} AS us
+  FROM call_records WHERE calling_number IS NOT NULL AND called_number IS NOT NULL)
+SELECT lo, hi, CAST(count(*) AS BIGINT) AS "rows",
+       CAST((SELECT count(*) FROM (SELECT DISTINCT us, calling_number, called_number, event_type_bscm, service_key,
+             ext_basic_service_code FROM p p2 WHERE p2.lo = p.lo AND p2.hi = p.hi)) AS BIGINT) AS "distinct",
+       CAST(count(DISTINCT calling_number) AS INTEGER) AS directions,
+       lo = hi AS self,
+       lo <> hi AND count(DISTINCT calling_number) = 2 AS reciprocal
+FROM p GROUP BY lo, hi
+"""
+
+GROUP_NUM_COLLISIONS_SQL = f"""
+WITH rp AS ({RECIPROCAL_PAIRS_SQL}),
+k AS (SELECT lo, hi, {group_num_sql('lo', 'hi')} AS group_num FROM rp)
+SELECT group_num, CAST(count(*) AS BIGINT) AS n_pairs, list_sort(list(lo || '-' || hi)) AS pairs
+FROM k WHERE group_num IS NOT NULL GROUP BY group_num HAVING count(*) >= 2
+"""
+
+TOP_CALLERS_SQL = f"""
+WITH d AS ({_DISTINCT_US_SQL}),
+per AS (SELECT calling_number, CAST(count(*) AS BIGINT) AS calls,
+               CAST(count(DISTINCT called_number) AS BIGINT) AS callees
+        FROM d WHERE calling_number IS NOT NULL GROUP BY calling_number)
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, calling_number) AS INTEGER) AS rank, calling_number, calls, callees
+FROM per ORDER BY calls DESC, calling_number LIMIT 20
+"""

@@ -113,3 +113,43 @@ def with_running_count(
     return joined.withColumn(out, (F.col("_offset") + F.col("_run_in_part")).cast("long")).drop(
         "_run_in_part", "_offset", "_flag", _PART
     )
+
+
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    part: Column,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add column ``out``: the first non-NULL ``value`` at or after each row within ``keys`` in ``order``.
+
+    This is an as-of lookup forward in time: rows that carry a value (for
+    example end-of-call reports) are found for the rows before them (call
+    setups) without pairing every row with every other row of its group.
+    ``part`` must be non-NULL and never decrease along ``order``.
+    """
+    keys = list(keys)
+    x = df.withColumn(_PART, part).withColumn("_value", value).repartition(*keys, _PART)
+
+    w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
+    w_ahead = w_in.rowsBetween(0, Window.unboundedFollowing)
+    w_part = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        x.withColumn("_next_in_part", F.first("_value", ignorenulls=True).over(w_ahead))
+        .withColumn("_part_first", F.first("_value", ignorenulls=True).over(w_part))
+        .withColumn("_first_in_part", F.lag(F.lit(1)).over(w_in).isNull())
+    )
+    w_later = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    parts = (
+        rows.where(F.col("_first_in_part"))
+        .select(*keys, _PART, "_part_first")
+        .withColumn("_next_part_first", F.first("_part_first", ignorenulls=True).over(w_later))
+        .select(*keys, _PART, "_next_part_first")
+        .repartition(*keys, _PART)
+    )
+    joined = rows.drop("_part_first", "_first_in_part").join(parts, on=[*keys, _PART], how="inner")
+    return joined.withColumn(out, F.coalesce(F.col("_next_in_part"), F.col("_next_part_first"))).drop(
+        "_next_in_part", "_next_part_first", "_value", _PART
+    )
