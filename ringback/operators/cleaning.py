@@ -26,12 +26,21 @@ def _f(i: int) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``fields``, ``n_fields`` and ``status``."""
-    return (
-        lines.withColumn("fields", fx.split_fields("value"))
-        .withColumn("n_fields", F.size("fields"))
-        .withColumn("status", fx.line_status(F.col("fields")))
+    """Lines with ``fields``, ``n_fields`` and ``status``.
+
+    Each line is split exactly once.  The parsed columns come out of a
+    one-row generator (``inline``), which the optimizer does not look through,
+    so later filters on ``status`` or on typed fields read the parsed columns
+    instead of repeating the split inside every filter condition.
+    """
+    split = lines.select("*", fx.split_fields("value").alias("_fields"))
+    fields = F.col("_fields")
+    parsed = F.struct(
+        fields.alias("fields"),
+        F.size(fields).alias("n_fields"),
+        fx.line_status(fields).alias("status"),
     )
+    return split.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
