@@ -112,9 +112,11 @@ def learn_callback_threshold(calls: DataFrame) -> DataFrame:
     mu0 = F.col("m0") / F.col("w0")
     mu1 = (F.col("mass") - F.col("m0")) / w1
     h = h.withColumn("between", F.when(w1 > 0, F.col("w0") * w1 * (mu0 - mu1) * (mu0 - mu1)))
+    h = h.withColumn("next_bin", F.lead("bin").over(Window.orderBy("bin")))
     best = h.where(F.col("between").isNotNull()).orderBy(F.col("between").desc(), F.col("bin").asc()).limit(1)
-    edge = F.pow(F.lit(10.0), (F.col("bin") + F.lit(1)) * F.lit(_LOG_BIN))
-    chosen = best.select(F.greatest(F.lit(1), F.round(edge)).cast("long").alias("n_seconds"))
+    # The cut lies midway (on the log scale) between the last bin below and the next bin above.
+    edge = F.pow(F.lit(10.0), (F.col("bin") + F.lit(1) + F.col("next_bin")) / F.lit(2.0) * F.lit(_LOG_BIN))
+    chosen = best.select(F.greatest(F.lit(1), F.ceil(edge)).cast("long").alias("n_seconds"))
     counts = g.crossJoin(F.broadcast(chosen)).agg(
         F.first("n_seconds").alias("n_seconds"),
         F.count(F.lit(1)).cast("long").alias("gaps"),
@@ -126,3 +128,12 @@ def learn_callback_threshold(calls: DataFrame) -> DataFrame:
         "quick",
         (F.col("quick") / F.col("gaps")).alias("quick_share"),
     )
+
+
+# Reference SQL (DuckDB dialect): numbers placing more than 1% of the rows with a caller.
+HEAVY_CALLERS_SQL = """
+SELECT calling_number, CAST(count(*) AS BIGINT) AS calls
+FROM call_records WHERE calling_number IS NOT NULL
+GROUP BY calling_number
+HAVING count(*) > 0.01 * (SELECT count(*) FROM call_records WHERE calling_number IS NOT NULL)
+"""

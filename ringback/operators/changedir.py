@@ -342,18 +342,23 @@ def top_callers(calls: DataFrame, k: int = 20) -> DataFrame:
 # above: reciprocity with EXISTS, one window per exact pair.
 # ---------------------------------------------------------------------------
 
-_DISTINCT_US_SQL = f"""
+def distinct_us_sql(calls: str = "call_records") -> str:
+    """Distinct calls of relation ``calls`` keyed by epoch microseconds ``us``."""
+    return f"""
 SELECT DISTINCT {epoch_micros_sql('idp_recieved')} AS us,
   calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code
-FROM call_records
+FROM {calls}
 """
 
-_ANNOTATED_CTE = f"""
-WITH d AS ({_DISTINCT_US_SQL}),
+
+def annotated_cte_sql(calls: str = "call_records", n_seconds: int = DEFAULT_THRESHOLD) -> str:
+    """CTEs ``d`` (distinct calls), ``a`` (reciprocal-pair calls with ``prev_us`` and ``deny_period``)."""
+    return f"""
+WITH d AS ({distinct_us_sql(calls)}),
 r AS (
   SELECT * FROM d
   WHERE calling_number <> called_number
-    AND EXISTS (SELECT 1 FROM call_records c
+    AND EXISTS (SELECT 1 FROM {calls} c
                 WHERE c.calling_number = d.called_number AND c.called_number = d.calling_number)),
 w AS (
   SELECT *, lag(us) OVER (
@@ -361,15 +366,28 @@ w AS (
       ORDER BY us NULLS LAST, calling_number NULLS LAST, called_number NULLS LAST,
                event_type_bscm NULLS LAST, service_key NULLS LAST, ext_basic_service_code NULLS LAST) AS prev_us
   FROM r),
-a AS (SELECT *, us - prev_us < 1800 * 1000000 AS deny_period FROM w)
+a AS (SELECT *, us - prev_us < {int(n_seconds)} * CAST(1000000 AS BIGINT) AS deny_period FROM w)
 """
 
+
+_DISTINCT_US_SQL = distinct_us_sql()
+_ANNOTATED_CTE = annotated_cte_sql()
+
 _REPORT_SELECT = """make_timestamp(us) AS ce_ts, calling_number, called_number,
        event_type_bscm, service_key, ext_basic_service_code"""
 
-FLAGGED_CALLS_SQL = _ANNOTATED_CTE + f"SELECT {_REPORT_SELECT} FROM a WHERE deny_period"
 
-FLAGGED_COUNT_SQL = _ANNOTATED_CTE + "SELECT CAST(count(*) FILTER (WHERE deny_period) AS BIGINT) AS flagged FROM a"
+
+def flagged_calls_sql(calls: str = "call_records") -> str:
+    return annotated_cte_sql(calls) + f"SELECT {_REPORT_SELECT} FROM a WHERE deny_period"
+
+
+def flagged_count_sql(calls: str = "call_records") -> str:
+    return annotated_cte_sql(calls) + "SELECT CAST(count(*) FILTER (WHERE deny_period) AS BIGINT) AS flagged FROM a"
+
+
+FLAGGED_CALLS_SQL = flagged_calls_sql()
+FLAGGED_COUNT_SQL = flagged_count_sql()
 
 ANNOTATED_CALLS_SQL = _ANNOTATED_CTE + f"""
 SELECT {_REPORT_SELECT}, {group_num_sql()} AS group_num, deny_period

@@ -211,16 +211,21 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
 _STRIP_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
-PARSED_LINES_SQL = f"""
+def parsed_lines_sql(lines: str = "dump_lines") -> str:
+    """Lines of relation ``lines`` with ``fields``, ``n_fields`` and ``status``."""
+    return f"""
 SELECT source_file, value, fields, CAST(len(fields) AS INTEGER) AS n_fields,
        CASE WHEN len(fields) = 6 AND NOT list_contains(fields, '') THEN 'good'
             WHEN len(fields) = 6 THEN 'too_short'
             WHEN len(fields) IN (7, 8) THEN 'surplus'
             ELSE 'too_long' END AS status
-FROM (SELECT source_file, value, string_split(trim(value, {_STRIP_SQL}), ',') AS fields FROM dump_lines)
+FROM (SELECT source_file, value, string_split(trim(value, {_STRIP_SQL}), ',') AS fields FROM {lines})
 """
 
 
+PARSED_LINES_SQL = parsed_lines_sql()
+
+
 def _stripped_sql(raw: str) -> str:
     return f"(CASE WHEN suffix({raw}, 'F') THEN left({raw}, length({raw}) - 1) ELSE {raw} END)"
 
@@ -311,7 +316,9 @@ INGEST_COUNTERS_TOTAL_SQL = (
     f"SELECT CAST(count(DISTINCT source_file) AS BIGINT) AS files, {_COUNTERS_SELECT} FROM ({PARSED_LINES_SQL})"
 )
 
-_TYPED_SQL = f"""
+def typed_sql(lines: str = "dump_lines") -> str:
+    """Good lines of relation ``lines`` typed for the call table, with ``failed``."""
+    return f"""
 SELECT source_file, value,
        CASE WHEN fields[1] <> '\\N' THEN TRY_CAST(fields[1] AS DOUBLE) END AS idp_recieved,
        {normalized_sql('fields[2]')} AS calling_number, {normalized_sql('fields[3]')} AS called_number,
@@ -319,15 +326,22 @@ SELECT source_file, value,
        {_code_sql('fields[6]')} AS ext_basic_service_code,
        NOT ({_epoch_ok_sql('fields[1]')} AND {_code_ok_sql('fields[4]')} AND {_code_ok_sql('fields[5]')}
             AND {_code_ok_sql('fields[6]')}) AS failed
-FROM ({PARSED_LINES_SQL}) WHERE status = 'good'
+FROM ({parsed_lines_sql(lines)}) WHERE status = 'good'
 """
 
-LOAD_TYPED_CALLS_SQL = f"""
-WITH t AS ({_TYPED_SQL})
+
+def load_typed_calls_sql(lines: str = "dump_lines") -> str:
+    """Typed rows of the accepted files of relation ``lines``."""
+    return f"""
+WITH t AS ({typed_sql(lines)})
 SELECT idp_recieved, calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code, source_file
 FROM t WHERE source_file NOT IN (SELECT source_file FROM t WHERE failed)
 """
 
+
+_TYPED_SQL = typed_sql()
+LOAD_TYPED_CALLS_SQL = load_typed_calls_sql()
+
 REJECTED_FILES_SQL = f"""
 SELECT source_file, CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed_records,
        CAST(count(*) AS BIGINT) AS good_records

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.operators import cleaning
+from ringback.operators import changedir, cleaning
 from ringback.sources import dumps, schemas
 from ringback.sources.schemas import CALL_COLUMNS
 
@@ -236,3 +236,13 @@ RELOADED_ROWS_SQL = f"""
 SELECT * FROM ({cleaning.LOAD_TYPED_CALLS_SQL})
 WHERE source_file IN (SELECT source_file FROM load_ledger)
 """
+
+# The call table after a scheduled load: existing rows plus the newly loaded ones.
+LOADED_CALL_TABLE_SQL = f"""(
+SELECT idp_recieved, calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code
+FROM call_records
+UNION ALL
+SELECT idp_recieved, calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code
+FROM ({LOADED_ROWS_SQL}))"""
+
+LOAD_AND_COUNT_SQL = changedir.flagged_count_sql(LOADED_CALL_TABLE_SQL)
