@@ -67,16 +67,6 @@ def time_part(split_seconds: int) -> Column:
     return F.coalesce(us - F.pmod(us, width), F.lit(_LAST_PART))
 
 
-def _known_pair_end(fn) -> Column:
-    """``least``/``greatest`` of the two numbers of rows already known to have both.
-
-    The ``coalesce`` changes no value; it tells the optimizer the key cannot be
-    NULL, so it adds no NULL filter to only one side of the join inside
-    :func:`with_previous`, and both sides keep sharing one shuffle.
-    """
-    return fn(F.coalesce(F.col("calling_number"), F.lit("")), F.coalesce(F.col("called_number"), F.lit("")))
-
-
 def pair_timeline(calls: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
     """Distinct calls between two different numbers, with their pair and the pair's previous call.
 
@@ -86,7 +76,9 @@ def pair_timeline(calls: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS)
     and self-calls are not part of any pair and are left out.
     """
     d = distinct_call_set(calls).where(is_pair_call())
-    d = d.withColumn("lo", _known_pair_end(F.least)).withColumn("hi", _known_pair_end(F.greatest))
+    d = d.withColumn("lo", F.least("calling_number", "called_number")).withColumn(
+        "hi", F.greatest("calling_number", "called_number")
+    )
     t = with_previous(
         d,
         keys=["lo", "hi"],
@@ -170,8 +162,7 @@ def changedir_flagged_compat(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, spli
     checked = F.when(
         key.isNull(), F.raise_error(F.lit("a reciprocal call has a number that is not an integer"))
     ).otherwise(key)
-    # NULL keys fail above; the coalesce only declares the key non-NULL (see _known_pair_end).
-    r = r.withColumn("group_num", F.coalesce(checked, F.lit(0.0)))
+    r = r.withColumn("group_num", checked)
     t = with_previous(r, ["group_num"], call_order(), time_part(split_seconds), "us", "prev_us")
     return with_ce_ts(t.where(gap_flag(F.col("us"), F.col("prev_us"), n))).select(*REPORT_COLUMNS)
 

@@ -20,8 +20,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _PART = "_part"
+_LAST_PART = 2**62
+
+
+def _with_group_keys(df: DataFrame, keys: Sequence[str], part: Column) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL internal copies of the group keys and of the part.
+
+    Each key becomes a value column with NULL replaced by a filler plus a flag
+    telling whether it was NULL, so NULL keys form their own group instead of
+    being dropped by the summary join.  Because the internal keys can never be
+    NULL, the optimizer adds no NULL filter to one side of that join only, and
+    both sides keep sharing one shuffle.
+    """
+    names = []
+    for i, k in enumerate(keys):
+        dt = df.schema[k].dataType
+        filler = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), filler)).withColumn(f"_n{i}", F.col(k).isNull())
+        names += [f"_k{i}", f"_n{i}"]
+    df = df.withColumn(_PART, F.coalesce(part.cast("long"), F.lit(_LAST_PART)))
+    return df, names
 
 
 def with_previous(
@@ -36,14 +57,14 @@ def with_previous(
     """Add column ``out``: ``value`` of the row just before each row within ``keys`` in ``order``.
 
     ``value`` must be the leading sort column (ascending, NULLs last) and ``part``
-    a non-NULL column that never decreases along ``order`` and is the same for
-    all rows whose ``value`` is NULL.  ``group_aggs`` maps new column names to
+    a column that never decreases along ``order``; rows whose ``value`` is NULL
+    must share the last part (a NULL part is the last part).  ``group_aggs`` maps new column names to
     ``(min|max, column)`` aggregates taken over the whole group, computed on
     the summary so no task sees a whole group.
     """
-    keys = list(keys)
     group_aggs = group_aggs or {}
-    x = df.withColumn(_PART, part).repartition(*keys, _PART)
+    x, keys = _with_group_keys(df, keys, part)
+    x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
     w_part = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,7 +93,7 @@ def with_previous(
     )
     return joined.withColumn(
         out, F.when(F.col("_first_in_part"), F.col("_prev_part_last")).otherwise(F.col("_prev_in_part"))
-    ).drop("_prev_in_part", "_first_in_part", "_prev_part_last", _PART)
+    ).drop("_prev_in_part", "_first_in_part", "_prev_part_last", _PART, *keys)
 
 
 def with_running_count(
@@ -86,12 +107,11 @@ def with_running_count(
     """Add column ``out``: the number of rows up to and including this one, within ``keys``
     in ``order``, for which ``flag`` is true.
 
-    With ``flag`` always true this is the 1-based row position.  ``part`` must be
-    non-NULL and never decrease along ``order``.
+    With ``flag`` always true this is the 1-based row position.  ``part`` must
+    never decrease along ``order`` (a NULL part is the last part).
     """
-    keys = list(keys)
-    x = df.withColumn(_PART, part).withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)))
-    x = x.repartition(*keys, _PART)
+    x, keys = _with_group_keys(df, keys, part)
+    x = x.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
@@ -111,7 +131,7 @@ def with_running_count(
     )
     joined = rows.drop("_part_total", "_first_in_part").join(parts, on=[*keys, _PART], how="inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_run_in_part")).cast("long")).drop(
-        "_run_in_part", "_offset", "_flag", _PART
+        "_run_in_part", "_offset", "_flag", _PART, *keys
     )
 
 
@@ -128,10 +148,10 @@ def with_next(
     This is an as-of lookup forward in time: rows that carry a value (for
     example end-of-call reports) are found for the rows before them (call
     setups) without pairing every row with every other row of its group.
-    ``part`` must be non-NULL and never decrease along ``order``.
+    ``part`` must never decrease along ``order`` (a NULL part is the last part).
     """
-    keys = list(keys)
-    x = df.withColumn(_PART, part).withColumn("_value", value).repartition(*keys, _PART)
+    x, keys = _with_group_keys(df, keys, part)
+    x = x.withColumn("_value", value).repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
     w_ahead = w_in.rowsBetween(0, Window.unboundedFollowing)
@@ -151,5 +171,5 @@ def with_next(
     )
     joined = rows.drop("_part_first", "_first_in_part").join(parts, on=[*keys, _PART], how="inner")
     return joined.withColumn(out, F.coalesce(F.col("_next_in_part"), F.col("_next_part_first"))).drop(
-        "_next_in_part", "_next_part_first", "_value", _PART
+        "_next_in_part", "_next_part_first", "_value", _PART, *keys
     )

@@ -48,7 +48,7 @@ class SetupDumpState:
         """All extracted lines so far with line numbers over each whole capture."""
         lines = self._read(spark, self.lines, _LINES).drop("batch_id").dropDuplicates(["capture_file", "frame_number"])
         part = F.col("frame_number") - F.pmod(F.col("frame_number"), F.lit(messages.FRAME_BLOCK))
-        n = with_running_count(lines, ["capture_file"], [F.col("frame_number").asc()], part, F.lit(True), "line_number")
+        n = with_running_count(lines, ["capture_file"], [F.col("frame_number").asc_nulls_last()], part, F.lit(True), "line_number")
         return n.select(F.concat("capture_file", F.lit(".txt")).alias("source_file"), "line_number", "value")
 
     def _write_complete(self, spark: SparkSession, complete: DataFrame, batch_id: int) -> None:
