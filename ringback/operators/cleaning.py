@@ -145,6 +145,33 @@ def ingest_counters_total(lines: DataFrame) -> DataFrame:
     ).select("files", *COUNTER_COLUMNS)
 
 
+def file_stats(lines: DataFrame, repair: bool = False) -> DataFrame:
+    """Per file, in one pass: the ingest counters plus ``failed_records`` and ``records``.
+
+    ``records`` counts the lines that become records (good lines, and with
+    ``repair`` the repaired surplus lines); ``failed_records`` those of them
+    with a value that does not fit its column type.
+    """
+    p = parsed_lines(lines)
+    fields = F.col("fields")
+    if repair:
+        fields = F.when(F.col("status") == fx.SURPLUS, fx.repair_fields(fields)).otherwise(fields)
+    p = p.withColumn("_record_fields", fields)
+    is_record = (F.size("_record_fields") == 6) & ~F.array_contains("_record_fields", "") & F.col("status").isin(
+        fx.GOOD, fx.SURPLUS
+    )
+
+    def rf(i: int) -> Column:
+        return F.get(F.col("_record_fields"), i)
+
+    failed = fx.epoch_fails(rf(0)) | fx.code_fails(rf(3)) | fx.code_fails(rf(4)) | fx.code_fails(rf(5))
+    return p.groupBy("source_file").agg(
+        *_counter_aggs(),
+        F.count_if(is_record).cast("long").alias("records"),
+        F.count_if(is_record & failed).cast("long").alias("failed_records"),
+    )
+
+
 def typed_records(lines: DataFrame, repair: bool = False) -> DataFrame:
     """Good lines typed for the call table, with ``failed`` true where a value does not fit."""
     g = good_lines(lines, repair)

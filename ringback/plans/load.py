@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ringback.operators import changedir, cleaning
 from ringback.sources import dumps, schemas
@@ -60,14 +61,24 @@ class CallStore:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Outcome of one load.  File-level detail is in the ledger and the rejects table."""
+    """Outcome of one load.  Per-file detail is in the ledger, counters and rejects tables."""
 
+    store: CallStore
     load_id: int
-    loaded_files: int
-    rejected_files: int
-    skipped_files: int
     missing_files: tuple[str, ...] = ()
 
+    def loaded_files(self, spark: SparkSession) -> DataFrame:
+        """Files this load added to the ledger."""
+        return read_ledger(spark, self.store).where(F.col("load_id") == self.load_id).select("source_file")
+
+    def rejected_files(self, spark: SparkSession) -> DataFrame:
+        """Files this load rejected, with the reason and record counts."""
+        return read_rejects(spark, self.store).where(F.col("load_id") == self.load_id).drop("load_id")
+
+    def counters(self, spark: SparkSession) -> DataFrame:
+        """Ingest counters of the files this load read."""
+        return read_counters(spark, self.store).where(F.col("load_id") == self.load_id).drop("load_id")
+
 
 _REJECT_SCHEMA = "source_file string, reason string, failed_records long, good_records long"
 
@@ -119,11 +130,30 @@ def seed_base_calls(calls: DataFrame, store: CallStore) -> None:
     )
 
 
+def _partition_ids(spark: SparkSession, path: str) -> list[int]:
+    """``load_id`` values present as partition folders under ``path`` (a listing, no job)."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("load_id="):
+            ids.append(int(name[len("load_id="):]))
+    return ids
+
+
 def next_load_id(spark: SparkSession, store: CallStore) -> int:
-    """One more than the largest load id in the ledger or the stored calls."""
+    """One more than the largest load id in the ledger or in any stored table.
+
+    Stored tables are checked too, so a load never writes into the folder of an
+    earlier load that crashed before its ledger rows.
+    """
     led = read_ledger(spark, store).agg(F.max("load_id")).first()[0] or 0
-    stored = read_stored_calls(spark, store).agg(F.max("load_id")).first()[0] or 0
-    return max(led, stored) + 1
+    stored = [i for path in (store.calls, store.counters, store.rejects) for i in _partition_ids(spark, path)]
+    return max([led, *stored]) + 1
 
 
 def load_dump_files(
@@ -136,11 +166,11 @@ def load_dump_files(
 ) -> LoadResult:
     """Load every dump file of ``lines`` that is not in the ledger (or is forced).
 
-    Steps: pick the files (ledger, ``force``), classify and type their lines,
-    reject files with a value that does not fit its type, write the accepted
-    rows under a new load id, write per-file counters and the rejected-file
-    report, and append one ledger row per accepted file last.  ``only``
-    restricts the load to the named files.
+    Steps: pick the files (ledger, ``force``); in one pass over their lines,
+    write per-file counters together with the number of records that fail
+    typing; report the files with such records as rejected; write the typed
+    rows of the other files under a new load id; append one ledger row per
+    accepted file last.  ``only`` restricts the load to the named files.
     """
     force = sorted(set(force))
     files = lines.select("source_file").distinct()
@@ -155,46 +185,52 @@ def load_dump_files(
     taken_lines = lines.join(take, on="source_file", how="left_semi")
     load_id = next_load_id(spark, store)
 
-    typed = cleaning.typed_records(taken_lines, repair)
-    rejected = cleaning.rejected_dump_files(taken_lines).withColumn("reason", F.lit("value does not fit its column type"))
-    accepted = cleaning.accepted_records(typed).select(*CALL_COLUMNS, "source_file")
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.withColumn("load_id", F.lit(load_id).cast("long"))
 
-    (
-        accepted.withColumn("load_id", F.lit(load_id).cast("long"))
-        .write.mode("append")
-        .partitionBy("load_id")
-        .parquet(store.calls)
+    tagged(cleaning.file_stats(taken_lines, repair)).write.mode("append").partitionBy("load_id").parquet(
+        store.counters
     )
-    (
-        cleaning.ingest_counters(taken_lines)
-        .withColumn("load_id", F.lit(load_id).cast("long"))
-        .write.mode("append")
-        .partitionBy("load_id")
-        .parquet(store.counters)
+    stats = read_counters(spark, store).where(F.col("load_id") == load_id)
+    rejected = stats.where(F.col("failed_records") > 0).select(
+        "source_file",
+        F.lit("value does not fit its column type").alias("reason"),
+        "failed_records",
+        F.col("records").alias("good_records"),
     )
-    (
-        rejected.select("source_file", "reason", "failed_records", "good_records")
-        .withColumn("load_id", F.lit(load_id).cast("long"))
-        .write.mode("append")
-        .partitionBy("load_id")
-        .parquet(store.rejects)
+    tagged(rejected).write.mode("append").partitionBy("load_id").parquet(store.rejects)
+    stored_rejects = read_rejects(spark, store).where(F.col("load_id") == load_id).select("source_file")
+
+    accepted = (
+        cleaning.typed_records(taken_lines, repair)
+        .join(stored_rejects, on="source_file", how="left_anti")
+        .select(*CALL_COLUMNS, "source_file")
     )
+    tagged(accepted).write.mode("append").partitionBy("load_id").parquet(store.calls)
+
     # The ledger rows go last: only after them do readers see the new rows.
-    stored_rejects = read_rejects(spark, store).where(F.col("load_id") == load_id).select("source_file")
-    ok_files = take.join(stored_rejects, on="source_file", how="left_anti")
+    ok_files = stats.select("source_file").join(stored_rejects, on="source_file", how="left_anti")
     now = dt.datetime.now(dt.timezone.utc)
     append_ledger(
         ok_files.select("source_file", F.lit(load_id).cast("long").alias("load_id"), F.lit(now).alias("loaded_at")),
         store,
     )
-    led = read_ledger(spark, store).where(F.col("load_id") == load_id)
-    counts = plan.agg(F.count_if(F.col("action") == "skip").alias("skipped")).first()
-    return LoadResult(
-        load_id=load_id,
-        loaded_files=led.count(),
-        rejected_files=stored_rejects.count(),
-        skipped_files=int(counts["skipped"]),
+    return LoadResult(store, load_id)
+
+
+def read_counters(spark: SparkSession, store: CallStore) -> DataFrame:
+    """Stored per-file counters of every load, with ``load_id``."""
+    schema = T.StructType(
+        schemas.COUNTERS.fields
+        + [
+            T.StructField("records", T.LongType()),
+            T.StructField("failed_records", T.LongType()),
+            T.StructField("load_id", T.LongType()),
+        ]
     )
+    if not _exists(spark, store.counters):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store.counters)
 
 
 def read_rejects(spark: SparkSession, store: CallStore) -> DataFrame:
@@ -218,9 +254,9 @@ def force_reload(spark: SparkSession, lines: DataFrame, store: CallStore, names:
     found = {r.source_file for r in present.collect()}
     missing = tuple(sorted(set(names) - found))
     if not found:
-        return LoadResult(0, 0, 0, 0, missing)
+        return LoadResult(store, 0, missing)
     res = load_dump_files(spark, lines, store, force=sorted(found), repair=repair, only=sorted(found))
-    return LoadResult(res.load_id, res.loaded_files, res.rejected_files, res.skipped_files, missing)
+    return LoadResult(store, res.load_id, missing)
 
 
 # ---------------------------------------------------------------------------

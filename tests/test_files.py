@@ -47,19 +47,24 @@ def test_load_once_add_reject_and_reload(spark, tmp_path):
     store = load.CallStore(str(tmp_path / "store"))
 
     first = load.load_dump_files(spark, dumps.scan_text_lines(spark, src), store)
-    assert (first.loaded_files, first.rejected_files) == (1, 1)
+    assert [r.source_file for r in first.loaded_files(spark).collect()] == ["a.txt"]
+    assert [tuple(r) for r in first.rejected_files(spark).collect()] == [
+        ("c.txt", "value does not fit its column type", 1, 2)
+    ]
     assert visible(spark, store).count() == 2
-    assert [r.source_file for r in load.read_rejects(spark, store).collect()] == ["c.txt"]
     assert {r.source_file for r in load.read_ledger(spark, store).collect()} == {"a.txt"}
+    counters = {r.source_file: r.good_record for r in first.counters(spark).collect()}
+    assert counters == {"a.txt": 2, "c.txt": 2}
 
     # A second run over the same folder loads nothing new; the rejected file is tried again and rejected.
     second = load.load_dump_files(spark, dumps.scan_text_lines(spark, src), store)
-    assert second.skipped_files == 1 and second.loaded_files == 0
+    assert second.loaded_files(spark).count() == 0
+    assert [r.source_file for r in second.rejected_files(spark).collect()] == ["c.txt"]
     assert visible(spark, store).count() == 2
 
     write_dump(src, "b.txt", GOOD_B)
     third = load.load_dump_files(spark, dumps.scan_text_lines(spark, src), store)
-    assert third.loaded_files == 1
+    assert [r.source_file for r in third.loaded_files(spark).collect()] == ["b.txt"]
     assert sorted(r.source_file for r in visible(spark, store).collect()) == ["a.txt", "a.txt", "b.txt", "b.txt"]
 
     # A forced reload, twice, replaces a file's rows instead of adding to them.
