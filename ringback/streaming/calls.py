@@ -2,18 +2,22 @@
 
 Flagged calls.  A new call can make an old pair reciprocal, or change which
 call precedes another, so no result is final and no watermark may drop rows.
-But a call only affects its own number pair: reciprocity and the time order
-are both per pair.  Each micro-batch therefore
-
-1. appends its rows to the accumulated call table (under its batch id, with
-   dynamic partition overwrite, so a replayed batch replaces itself);
-2. recomputes the flagged calls of the pairs it touched, from the accumulated
-   rows of those pairs only, and writes them with the batch id;
-3. records which pairs the batch touched.
-
-The current result is, for every pair, the flagged rows written by the latest
-batch that touched it.  Work per batch grows with the touched pairs' history,
-not with the whole table.
+Two facts bound the work of a micro-batch:
+
+* a call only affects its own number pair (reciprocity and time order are
+  per pair), and reciprocity never goes away once a pair has it;
+* whether a call is flagged depends only on the pair's calls in the N seconds
+  before it.  Cut time into buckets N seconds wide: a new call in bucket ``b``
+  can only change flags in buckets ``b`` and ``b + 1``, and recomputing bucket
+  ``a`` needs only the calls of buckets ``a - 1`` and ``a``.
+
+Each batch appends its rows and per-pair directions (under its batch id, with
+dynamic partition overwrite, so a replayed batch replaces itself), then
+recomputes the flagged calls of the buckets it affects: ``b`` and ``b + 1`` of
+each new call in a pair that was already reciprocal, and every bucket of a pair
+that became reciprocal in this batch.  The current result is, per
+``(pair, bucket)``, the rows written by the latest batch that touched it.  A
+hot pair costs each batch only the buckets its new calls fall in.
 
 Hourly volume.  Rows per hour use Spark's streaming aggregation; distinct
 callers per hour use streaming de-duplication of ``(hour, caller)`` followed by
@@ -29,9 +33,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ringback.functions.pairs import pair_hi, pair_lo
-from ringback.functions.timeconv import epoch_micros, utc_hour
+from ringback.functions.timeconv import MICROS_PER_SECOND, epoch_micros, utc_hour
 from ringback.operators import changedir
-from ringback.operators.calls import is_pair_call
+from ringback.operators.calls import distinct_call_set, is_pair_call, with_ce_ts
+from ringback.operators.ordered import with_previous
 from ringback.sources import schemas
 from ringback.sources.schemas import CALL_COLUMNS, REPORT_COLUMNS
 
@@ -39,9 +44,11 @@ from ringback.sources.schemas import CALL_COLUMNS, REPORT_COLUMNS
 class FlaggedCallState:
     """Folders of the incrementally maintained flagged-call result under ``root``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, n_seconds=changedir.DEFAULT_THRESHOLD):
         self.root = root.rstrip("/")
+        self.n_seconds = changedir.threshold_seconds(n_seconds)
         self.calls = f"{self.root}/calls"
+        self.pairs = f"{self.root}/pairs"
         self.flagged = f"{self.root}/flagged"
         self.touched = f"{self.root}/touched"
 
@@ -51,34 +58,39 @@ class FlaggedCallState:
         + [
             T.StructField("lo", T.StringType()),
             T.StructField("hi", T.StringType()),
+            T.StructField("bucket", T.LongType()),
             T.StructField("batch_id", T.LongType()),
         ]
     )
-    _TOUCHED = "lo string, hi string, batch_id long"
+    _TOUCHED = "lo string, hi string, bucket long, batch_id long"
+    _PAIRS = "lo string, hi string, fwd boolean, rev boolean, batch_id long"
 
     def _exists(self, spark: SparkSession, path: str) -> bool:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def _read(self, spark: SparkSession, path: str, schema) -> DataFrame:
+        if not self._exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
     def accumulated_calls(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(schemas.CALLS.fields + [T.StructField("batch_id", T.LongType())])
-        if not self._exists(spark, self.calls):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.calls)
+        return self._read(spark, self.calls, schema)
 
     def current_flagged(self, spark: SparkSession) -> DataFrame:
         """The flagged calls as of the last completed batch."""
-        if not self._exists(spark, self.touched):
-            return spark.createDataFrame([], T.StructType(self._FLAGGED.fields[:6]))
-        touched = spark.read.schema(self._TOUCHED).parquet(self.touched)
-        latest = touched.groupBy("lo", "hi").agg(F.max("batch_id").alias("batch_id"))
-        flagged = spark.read.schema(self._FLAGGED).parquet(self.flagged) if self._exists(
-            spark, self.flagged
-        ) else spark.createDataFrame([], self._FLAGGED)
-        return flagged.join(latest, on=["lo", "hi", "batch_id"], how="left_semi").select(*REPORT_COLUMNS)
-
-    def process_batch(self, batch: DataFrame, batch_id: int, n_seconds: int) -> None:
+        touched = self._read(spark, self.touched, self._TOUCHED)
+        latest = touched.groupBy("lo", "hi", "bucket").agg(F.max("batch_id").alias("batch_id"))
+        flagged = self._read(spark, self.flagged, self._FLAGGED)
+        return flagged.join(latest, on=["lo", "hi", "bucket", "batch_id"], how="left_semi").select(*REPORT_COLUMNS)
+
+    def _bucket(self) -> F.Column:
+        width = F.lit(self.n_seconds * MICROS_PER_SECOND)
+        return ((F.col("us") - F.pmod(F.col("us"), width)) / width).cast("long")
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
         def overwrite(df: DataFrame, path: str) -> None:
@@ -91,20 +103,65 @@ class FlaggedCallState:
             )
 
         overwrite(batch.select(*CALL_COLUMNS), self.calls)
-        touched = batch.where(is_pair_call()).select(pair_lo().alias("lo"), pair_hi().alias("hi")).distinct()
-        overwrite(touched, self.touched)
-        stored_touched = spark.read.schema(self._TOUCHED).parquet(self.touched).where(F.col("batch_id") == batch_id)
+        with_pair = batch.where(is_pair_call()).withColumn("lo", pair_lo()).withColumn("hi", pair_hi())
+        overwrite(
+            with_pair.groupBy("lo", "hi").agg(
+                F.max(F.col("calling_number") == F.col("lo")).alias("fwd"),
+                F.max(F.col("calling_number") == F.col("hi")).alias("rev"),
+            ),
+            self.pairs,
+        )
+        if self.n_seconds <= 0:
+            overwrite(spark.createDataFrame([], self._TOUCHED).drop("batch_id"), self.touched)
+            return
+
+        pairs = self._read(spark, self.pairs, self._PAIRS).where(F.col("batch_id") <= batch_id)
+
+        def reciprocal(df: DataFrame) -> DataFrame:
+            d = df.groupBy("lo", "hi").agg(F.max("fwd").alias("f"), F.max("rev").alias("r"))
+            return d.where(F.col("f") & F.col("r")).select("lo", "hi")
+
+        now = reciprocal(pairs)
+        newly = now.join(reciprocal(pairs.where(F.col("batch_id") < batch_id)), ["lo", "hi"], "left_anti")
+
         history = (
-            self.accumulated_calls(spark)
-            .where(F.col("batch_id") <= batch_id)
-            .where(is_pair_call())
+            distinct_call_set(self.accumulated_calls(spark).where(F.col("batch_id") <= batch_id))
+            .where(is_pair_call() & F.col("us").isNotNull())
             .withColumn("lo", pair_lo())
             .withColumn("hi", pair_hi())
-            .join(stored_touched.drop("batch_id"), on=["lo", "hi"], how="left_semi")
-            .select(*CALL_COLUMNS)
+            .withColumn("bucket", self._bucket())
+        )
+        new_buckets = (
+            with_pair.select("lo", "hi", epoch_micros("idp_recieved").alias("us"))
+            .where(F.col("us").isNotNull())
+            .select("lo", "hi", self._bucket().alias("bucket"))
+            .join(now, ["lo", "hi"], "left_semi")
+            .join(newly, ["lo", "hi"], "left_anti")
+            .distinct()
+        )
+        affected = (
+            new_buckets.select("lo", "hi", F.explode(F.array("bucket", F.col("bucket") + 1)).alias("bucket"))
+            .unionByName(history.join(newly, ["lo", "hi"], "left_semi").select("lo", "hi", "bucket"))
+            .distinct()
+        )
+        overwrite(affected, self.touched)
+        stored = self._read(spark, self.touched, self._TOUCHED).where(F.col("batch_id") == batch_id).drop("batch_id")
+        needed = stored.unionByName(stored.withColumn("bucket", F.col("bucket") - 1)).distinct()
+        context = history.join(needed, ["lo", "hi", "bucket"], "left_semi").drop("bucket")
+        timed = with_previous(
+            context,
+            ["lo", "hi"],
+            changedir.call_order(),
+            changedir.time_part(changedir.DEFAULT_SPLIT_SECONDS),
+            "us",
+            "prev_us",
+        )
+        flagged = (
+            timed.where(changedir.gap_flag(F.col("us"), F.col("prev_us"), self.n_seconds))
+            .withColumn("bucket", self._bucket())
+            .join(stored, ["lo", "hi", "bucket"], "left_semi")
         )
-        flagged = changedir.changedir_flagged(history, n_seconds)
-        overwrite(flagged.withColumn("lo", pair_lo()).withColumn("hi", pair_hi()), self.flagged)
+        overwrite(with_ce_ts(flagged).select(*REPORT_COLUMNS, "lo", "hi", "bucket"), self.flagged)
 
 
 def start_flagged_stream(
@@ -112,14 +169,12 @@ def start_flagged_stream(
     calls_stream: DataFrame,
     state: FlaggedCallState,
     checkpoint: str,
-    n_seconds=changedir.DEFAULT_THRESHOLD,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``state`` current while ``calls_stream`` (six call columns) delivers rows."""
-    n = changedir.threshold_seconds(n_seconds)
+    """Keep ``state`` (which holds the threshold N) current while ``calls_stream`` delivers rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        state.process_batch(batch, batch_id, n)
+        state.process_batch(batch, batch_id)
 
     writer = calls_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
