@@ -57,6 +57,14 @@ def call_order() -> list[Column]:
     return [F.col("us").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in OTHER_COLUMNS]
 
 
+def call_order_key() -> Column:
+    """One sortable value per call that orders calls exactly as :func:`call_order` does."""
+    parts = [F.col("us"), F.col("calling_number"), F.col("called_number")]
+    for c in OTHER_COLUMNS[2:]:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
 def time_part(split_seconds: int) -> Column:
     """Time slice of a call (its start in epoch microseconds), non-decreasing in time.
 
@@ -71,8 +79,9 @@ def pair_timeline(calls: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS)
     """Distinct calls between two different numbers, with their pair and the pair's previous call.
 
     Columns: ``us`` (epoch microseconds), the five other call columns, ``lo``,
-    ``hi``, ``prev_us`` (time of the pair's previous call, either direction) and
-    ``reciprocal`` (the pair has calls both ways).  Calls with a missing number
+    ``hi``, ``prev_us`` (time of the pair's previous call, either direction),
+    ``prev_calling_number`` (who placed that call) and ``reciprocal`` (the pair
+    has calls both ways).  Calls with a missing number
     and self-calls are not part of any pair and are left out.
     """
     d = distinct_call_set(calls).where(is_pair_call())
@@ -87,6 +96,8 @@ def pair_timeline(calls: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS)
         value="us",
         out="prev_us",
         group_aggs={"_min_caller": ("min", "calling_number"), "_max_caller": ("max", "calling_number")},
+        carry=["calling_number"],
+        order_key=call_order_key(),
     )
     return t.withColumn("reciprocal", F.col("_min_caller") != F.col("_max_caller")).drop("_min_caller", "_max_caller")
 
@@ -244,6 +255,45 @@ def flag_chains(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEF
     )
 
 
+def callback_directions(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Reciprocal-pair calls that have a previous call, split by that call's direction.
+
+    ``direction`` is ``reverse`` when the previous call of the pair went the
+    other way (a true call-back) and ``same`` when the same number called
+    again.  Per direction: ``calls`` and ``flagged`` (within N seconds).  The
+    detection rule does not look at direction; this shows how many flags are
+    call-backs and how many are repeats.
+    """
+    a = annotated_calls(calls, n_seconds, split_seconds).where(F.col("prev_calling_number").isNotNull())
+    direction = F.when(F.col("prev_calling_number") == F.col("calling_number"), F.lit("same")).otherwise(
+        F.lit("reverse")
+    )
+    return a.groupBy(direction.alias("direction")).agg(
+        F.count(F.lit(1)).cast("long").alias("calls"),
+        F.count_if(F.col("deny_period")).cast("long").alias("flagged"),
+    )
+
+
+def hot_pairs(calls: DataFrame, share: float = 0.01) -> DataFrame:
+    """Number pairs (self-calls included) holding more than ``share`` of all distinct calls.
+
+    These are the groups the ordered window has to split; the total is a
+    one-row aggregate, so no pair list passes through the driver.
+    """
+    d = distinct_call_set(calls)
+    per = (
+        d.where(F.col("calling_number").isNotNull() & F.col("called_number").isNotNull())
+        .groupBy(pair_lo().alias("lo"), pair_hi().alias("hi"))
+        .agg(F.count(F.lit(1)).cast("long").alias("calls"))
+    )
+    total = d.agg(F.count(F.lit(1)).alias("total"))
+    return (
+        per.crossJoin(F.broadcast(total))
+        .where(F.col("calls") > F.lit(float(share)) * F.col("total"))
+        .select("lo", "hi", "calls", (F.col("calls") / F.col("total")).alias("share"))
+    )
+
+
 def _pair_rows(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("calling_number").isNotNull() & F.col("called_number").isNotNull()).select(
         "*", pair_lo().alias("lo"), pair_hi().alias("hi")
@@ -494,3 +544,23 @@ per AS (SELECT calling_number, CAST(count(*) AS BIGINT) AS calls,
 SELECT CAST(row_number() OVER (ORDER BY calls DESC, calling_number) AS INTEGER) AS rank, calling_number, calls, callees
 FROM per ORDER BY calls DESC, calling_number LIMIT 20
 """
+
+CALLBACK_DIRECTIONS_SQL = _ANNOTATED_CTE + """,
+p AS (
+  SELECT *, lag(calling_number) OVER (
+      PARTITION BY least(calling_number, called_number), greatest(calling_number, called_number)
+      ORDER BY us NULLS LAST, calling_number NULLS LAST, called_number NULLS LAST,
+               event_type_bscm NULLS LAST, service_key NULLS LAST, ext_basic_service_code NULLS LAST) AS prev_caller
+  FROM a)
+SELECT CASE WHEN prev_caller = calling_number THEN 'same' ELSE 'reverse' END AS direction,
+       CAST(count(*) AS BIGINT) AS calls, CAST(count(*) FILTER (WHERE deny_period) AS BIGINT) AS flagged
+FROM p WHERE prev_caller IS NOT NULL GROUP BY 1
+"""
+
+HOT_PAIRS_SQL = f"""
+WITH d AS ({_DISTINCT_US_SQL})
+SELECT least(calling_number, called_number) AS lo, greatest(calling_number, called_number) AS hi,
+       CAST(count(*) AS BIGINT) AS calls, count(*) / (SELECT count(*) FROM d) AS share
+FROM d WHERE calling_number IS NOT NULL AND called_number IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 0.01 * (SELECT count(*) FROM d)
+"""

@@ -53,16 +53,26 @@ def with_previous(
     value: str,
     out: str,
     group_aggs: dict[str, tuple[str, str]] | None = None,
+    carry: Sequence[str] = (),
+    order_key: Column | None = None,
 ) -> DataFrame:
     """Add column ``out``: ``value`` of the row just before each row within ``keys`` in ``order``.
 
     ``value`` must be the leading sort column (ascending, NULLs last) and ``part``
     a column that never decreases along ``order``; rows whose ``value`` is NULL
-    must share the last part (a NULL part is the last part).  ``group_aggs`` maps new column names to
-    ``(min|max, column)`` aggregates taken over the whole group, computed on
-    the summary so no task sees a whole group.
+    must share the last part (a NULL part is the last part).  ``group_aggs`` maps
+    new column names to ``(min|max, column)`` aggregates taken over the whole
+    group, computed on the summary so no task sees a whole group.
+
+    ``carry`` names further columns whose previous-row values are wanted, as
+    ``prev_<name>``; they need ``order_key``, one sortable value per row that
+    orders rows exactly as ``order`` does (so the last row of a part is the one
+    with the largest key).
     """
     group_aggs = group_aggs or {}
+    carry = list(carry)
+    if carry and order_key is None:
+        raise ValueError("carrying columns needs an order_key")
     x, keys = _with_group_keys(df, keys, part)
     x = x.repartition(*keys, _PART)
 
@@ -75,25 +85,40 @@ def with_previous(
     )
     for name, (fn, col) in group_aggs.items():
         rows = rows.withColumn(f"_p_{name}", getattr(F, fn)(col).over(w_part))
+    for i, c in enumerate(carry):
+        rows = rows.withColumn(f"_pc{i}", F.lag(c).over(w_in)).withColumn(
+            f"_lc{i}", F.max_by(c, order_key).over(w_part)
+        )
+    carried_last = [f"_lc{i}" for i in range(len(carry))]
 
     # One summary row per part, taken from the same shuffled rows so the
     # shuffle is shared by both sides of the join below.
     w_parts = Window.partitionBy(*keys).orderBy(_PART)
     w_group = w_parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parts = rows.where(F.col("_first_in_part")).select(
-        *keys, _PART, "_last_in_part", *[f"_p_{name}" for name in group_aggs]
+        *keys, _PART, "_last_in_part", *[f"_p_{name}" for name in group_aggs], *carried_last
     )
     parts = parts.withColumn("_prev_part_last", F.lag("_last_in_part").over(w_parts))
+    for i in range(len(carry)):
+        parts = parts.withColumn(f"_ppc{i}", F.lag(f"_lc{i}").over(w_parts))
     for name, (fn, _col) in group_aggs.items():
         parts = parts.withColumn(name, getattr(F, fn)(f"_p_{name}").over(w_group))
-    parts = parts.select(*keys, _PART, "_prev_part_last", *group_aggs.keys()).repartition(*keys, _PART)
+    carried_prev = [f"_ppc{i}" for i in range(len(carry))]
+    parts = parts.select(*keys, _PART, "_prev_part_last", *carried_prev, *group_aggs.keys()).repartition(
+        *keys, _PART
+    )
 
-    joined = rows.drop("_last_in_part", *[f"_p_{name}" for name in group_aggs]).join(
+    joined = rows.drop("_last_in_part", *[f"_p_{name}" for name in group_aggs], *carried_last).join(
         parts, on=[*keys, _PART], how="inner"
     )
-    return joined.withColumn(
-        out, F.when(F.col("_first_in_part"), F.col("_prev_part_last")).otherwise(F.col("_prev_in_part"))
-    ).drop("_prev_in_part", "_first_in_part", "_prev_part_last", _PART, *keys)
+    first = F.col("_first_in_part")
+    joined = joined.withColumn(out, F.when(first, F.col("_prev_part_last")).otherwise(F.col("_prev_in_part")))
+    for i, c in enumerate(carry):
+        joined = joined.withColumn(f"prev_{c}", F.when(first, F.col(f"_ppc{i}")).otherwise(F.col(f"_pc{i}")))
+    return joined.drop(
+        "_prev_in_part", "_first_in_part", "_prev_part_last", _PART, *keys, *carried_prev,
+        *[f"_pc{i}" for i in range(len(carry))],
+    )
 
 
 def with_running_count(

@@ -91,6 +91,14 @@ def flag_chains(spark: SparkSession, base_dir: str, n_seconds=changedir.DEFAULT_
     return changedir.flag_chains(_calls(spark, base_dir), n_seconds)
 
 
+def callback_directions(spark: SparkSession, base_dir: str, n_seconds=changedir.DEFAULT_THRESHOLD) -> DataFrame:
+    return changedir.callback_directions(_calls(spark, base_dir), n_seconds)
+
+
+def hot_pairs(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    return changedir.hot_pairs(_calls(spark, base_dir), share)
+
+
 def reciprocal_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return changedir.reciprocal_pairs(_calls(spark, base_dir))
 

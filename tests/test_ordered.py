@@ -40,6 +40,18 @@ def test_previous_matches_plain_window(spark, rows, width):
     assert got == want
 
 
+@SETTINGS
+@given(rows_strategy, st.sampled_from([1, 2, 100]))
+def test_carried_columns_match_plain_window(spark, rows, width):
+    df = _df(spark, rows)
+    key = F.struct(F.col("t"), F.col("id"))
+    out = with_previous(df, ["k"], _order(), _part(width), "t", "prev", carry=["v", "id"], order_key=key)
+    got = {r.id: (r.prev_v, r.prev_id) for r in out.collect()}
+    w = Window.partitionBy("k").orderBy(*_order())
+    want = {r.id: (r.pv, r.pi) for r in df.select("id", F.lag("v").over(w).alias("pv"), F.lag("id").over(w).alias("pi")).collect()}
+    assert got == want
+
+
 @SETTINGS
 @given(rows_strategy, st.sampled_from([1, 3, 100]))
 def test_running_count_matches_plain_window(spark, rows, width):
