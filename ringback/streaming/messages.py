@@ -3,11 +3,14 @@
 A capture's messages may arrive over several micro-batches, so line numbers
 (positions in frame order over the whole capture) are only final once the
 capture is complete.  Each batch appends its call-setup lines, keyed by
-capture and frame, to a state table.  A capture counts as complete once a
-later batch brings no message of it after it had some (captures are written
-one after another), and any capture still open is completed when the stream is
-finalised.  Completed captures are numbered over all their lines and written as
-one dump file each, exactly once.
+capture and frame, to a state table and records each capture's latest frame
+time.  A capture counts as complete once the stream has seen messages more
+than ``grace_seconds`` newer than the capture's last frame (an event-time
+watermark per capture); captures still open when the stream ends are completed
+by :meth:`SetupDumpState.finalise`.  Completed captures are numbered over all
+their lines and written as one dump file each.  Should a message of a written
+capture still arrive, the capture is written again in that batch's folder, and
+the latest version is the one recorded in the ``done`` table.
 """
 
 from __future__ import annotations
@@ -22,13 +25,16 @@ from ringback.plans.files import write_named_text_files
 from ringback.sources import schemas
 
 _LINES = "capture_file string, frame_number long, value string, batch_id long"
-_SEEN = "capture_file string, batch_id long"
+_SEEN = "capture_file string, last_time double, batch_id long"
 _DONE = "capture_file string, batch_id long"
 
+DEFAULT_GRACE_SECONDS = 3600
+
 
 class SetupDumpState:
-    def __init__(self, root: str):
+    def __init__(self, root: str, grace_seconds: float = DEFAULT_GRACE_SECONDS):
         self.root = root.rstrip("/")
+        self.grace_seconds = float(grace_seconds)
         self.lines = f"{self.root}/lines"
         self.seen = f"{self.root}/seen"
         self.done = f"{self.root}/done"
@@ -48,21 +54,28 @@ class SetupDumpState:
         """All extracted lines so far with line numbers over each whole capture."""
         lines = self._read(spark, self.lines, _LINES).drop("batch_id").dropDuplicates(["capture_file", "frame_number"])
         part = F.col("frame_number") - F.pmod(F.col("frame_number"), F.lit(messages.FRAME_BLOCK))
-        n = with_running_count(lines, ["capture_file"], [F.col("frame_number").asc_nulls_last()], part, F.lit(True), "line_number")
+        n = with_running_count(
+            lines, ["capture_file"], [F.col("frame_number").asc_nulls_last()], part, F.lit(True), "line_number"
+        )
         return n.select(F.concat("capture_file", F.lit(".txt")).alias("source_file"), "line_number", "value")
 
-    def _write_complete(self, spark: SparkSession, complete: DataFrame, batch_id: int) -> None:
-        """Write dump files of the captures in ``complete`` and record them as done."""
-        if complete.isEmpty():
+    def written_dumps(self, spark: SparkSession) -> DataFrame:
+        """Latest written version of each capture's dump: ``capture_file``, ``folder``."""
+        done = self._read(spark, self.done, _DONE).groupBy("capture_file").agg(F.max("batch_id").alias("b"))
+        return done.select("capture_file", F.concat(F.lit(f"{self.dumps}/batch-"), F.col("b").cast("string")).alias("folder"))
+
+    def _write(self, spark: SparkSession, captures: DataFrame, batch_id: int) -> None:
+        """Write dump files of ``captures`` under this batch and record them as done."""
+        if captures.isEmpty():
             return
         numbered = self.numbered_lines(spark).join(
-            complete.select(F.concat("capture_file", F.lit(".txt")).alias("source_file")), "source_file", "left_semi"
+            captures.select(F.concat(F.col("capture_file"), F.lit(".txt")).alias("source_file")), "source_file", "left_semi"
         )
         out = f"{self.dumps}/batch-{batch_id}"
         if not self._exists(spark, out):
             write_named_text_files(numbered, out, "source_file", ["line_number"], "value")
         (
-            complete.select("capture_file")
+            captures.select("capture_file")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -84,20 +97,25 @@ class SetupDumpState:
 
         setups = messages.filter_call_setup(batch)
         overwrite(setups.select("capture_file", "frame_number", messages.dump_value(setups).alias("value")), self.lines)
-        overwrite(batch.select("capture_file").distinct(), self.seen)
-        seen = self._read(spark, self.seen, _SEEN)
-        now = seen.where(F.col("batch_id") == batch_id).select("capture_file")
-        before = seen.where(F.col("batch_id") < batch_id).select("capture_file").distinct()
-        done = self._read(spark, self.done, _DONE).select("capture_file")
-        complete = before.join(now, "capture_file", "left_anti").join(done, "capture_file", "left_anti")
-        self._write_complete(spark, complete, batch_id)
+        overwrite(batch.groupBy("capture_file").agg(F.max("frame_time_epoch").alias("last_time")), self.seen)
+
+        seen = self._read(spark, self.seen, _SEEN).where(F.col("batch_id") <= batch_id)
+        last = seen.groupBy("capture_file").agg(F.max("last_time").alias("last_time"))
+        horizon = seen.agg((F.max("last_time") - F.lit(self.grace_seconds)).alias("horizon"))
+        done = self._read(spark, self.done, _DONE).where(F.col("batch_id") < batch_id).select("capture_file").distinct()
+        closed = last.crossJoin(F.broadcast(horizon)).where(F.col("last_time") < F.col("horizon")).select("capture_file")
+        newly_closed = closed.join(done, "capture_file", "left_anti")
+        touched_done = seen.where(F.col("batch_id") == batch_id).select("capture_file").join(done, "capture_file", "left_semi")
+        self._write(spark, newly_closed.unionByName(touched_done).distinct(), batch_id)
 
     def finalise(self, spark: SparkSession) -> None:
         """Complete every capture still open (call when the stream has ended)."""
-        seen = self._read(spark, self.seen, _SEEN).select("capture_file").distinct()
-        done = self._read(spark, self.done, _DONE).select("capture_file")
-        last = self._read(spark, self.seen, _SEEN).agg(F.max("batch_id")).first()[0]
-        self._write_complete(spark, seen.join(done, "capture_file", "left_anti"), (last or 0) + 1)
+        seen = self._read(spark, self.seen, _SEEN)
+        last_batch = seen.agg(F.max("batch_id")).first()[0]
+        open_captures = seen.select("capture_file").distinct().join(
+            self._read(spark, self.done, _DONE).select("capture_file"), "capture_file", "left_anti"
+        )
+        self._write(spark, open_captures, (last_batch or 0) + 1)
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:

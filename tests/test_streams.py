@@ -3,8 +3,10 @@
 import os
 
 from ringback.operators import changedir
+from ringback.operators import messages as message_ops
 from ringback.sources import schemas
 from ringback.streaming import calls as call_streams
+from ringback.streaming import messages as message_streams
 
 A, B, C = "79160000001", "79260000002", "79030000003"
 T0 = 1700000000.0
@@ -56,3 +58,37 @@ def test_hourly_volume_counts_late_rows(spark, tmp_path):
         "2023-11-14T23:00:00": (1, 1),
         "2023-11-15T22:00:00": (2, 2),
     }
+
+
+def _message(capture, frame, t, setup=True):
+    return (
+        capture, frame, t, ["79160000001"], None, ["89260000002"], [2], [2], [0 if setup else 44], None, [17],
+        ["1234567890123"], None, None,
+    )
+
+
+def test_setup_extraction_writes_each_capture_completely(spark, tmp_path):
+    # Made-up captures: c1 spans the first two batches, c2 starts later, and one c1 frame arrives late.
+    batches = [
+        [_message("c1.pcap", 1, T0), _message("c1.pcap", 2, T0 + 1, setup=False)],
+        [_message("c1.pcap", 4, T0 + 2), _message("c2.pcap", 1, T0 + 7200)],
+        [_message("c2.pcap", 2, T0 + 7201), _message("c1.pcap", 3, T0 + 1.5)],
+    ]
+    watch, ck = str(tmp_path / "watch"), str(tmp_path / "ck")
+    state = message_streams.SetupDumpState(str(tmp_path / "state"), grace_seconds=3600)
+    everything = []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schemas.SIGNAL_MESSAGES).coalesce(1).write.parquet(os.path.join(watch, f"b{i}"))
+        everything += batch
+        stream = message_streams.message_stream(spark, os.path.join(watch, "*"))
+        message_streams.start_setup_extraction(spark, stream, state, ck).awaitTermination()
+    state.finalise(spark)
+
+    want = message_ops.extract_call_setup_dumps(spark.createDataFrame(everything, schemas.SIGNAL_MESSAGES))
+    want_files = {}
+    for r in want.orderBy("source_file", "line_number").collect():
+        want_files.setdefault(r.source_file, []).append(r.value)
+    for r in state.written_dumps(spark).collect():
+        with open(os.path.join(r.folder.replace("file:", ""), f"{r.capture_file}.txt")) as f:
+            assert f.read().splitlines() == want_files[f"{r.capture_file}.txt"]
+    assert {r.capture_file for r in state.written_dumps(spark).collect()} == {"c1.pcap", "c2.pcap"}
