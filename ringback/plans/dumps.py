@@ -26,46 +26,57 @@ def scan_dump_dir(
 
 
 def split_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dump line with its comma-separated fields."""
     return cleaning.split_fields(_lines(spark, base_dir))
 
 
 def classify_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dump line with its validation status."""
     return cleaning.classify_lines(_lines(spark, base_dir))
 
 
 def repair_surplus_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of seven or eight fields, repaired and validated again."""
     return cleaning.repair_surplus_fields(_lines(spark, base_dir))
 
 
 def normalize_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct raw number of the good lines with its normal form and outcome."""
     return cleaning.normalize_numbers(_lines(spark, base_dir))
 
 
 def clean_records(spark: SparkSession, base_dir: str, repair: bool = False) -> DataFrame:
+    """Each good line as a clean record with both numbers normalised."""
     return cleaning.clean_records(_lines(spark, base_dir), repair)
 
 
 def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dump file: the data-quality counters of a load."""
     return cleaning.ingest_counters(_lines(spark, base_dir))
 
 
 def ingest_counters_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-run totals of the data-quality counters."""
     return cleaning.ingest_counters_total(_lines(spark, base_dir))
 
 
 def load_typed_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean records typed for the call table, all or nothing per file."""
     return cleaning.load_typed_calls(_lines(spark, base_dir))
 
 
 def rejected_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dump files a load would reject, with failing and good record counts."""
     return cleaning.rejected_dump_files(_lines(spark, base_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dump line that does not become a call, with the reason."""
     return cleaning.quarantine_bad_lines(_lines(spark, base_dir))
 
 
 def bad_numbers_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw numbers that become the malformed-number stand-in, with where they occur."""
     return cleaning.bad_numbers_list(_lines(spark, base_dir))
 
 
@@ -75,10 +86,12 @@ def load_once(spark: SparkSession, base_dir: str, force: Iterable[str] = ()) ->
 
 
 def ledger_latest_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current load state per file from the ledger."""
     return dumps.ledger_latest_loads(tables.load_ledger(spark, base_dir))
 
 
 def pending_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dump files in the directory still waiting to be loaded, with their line counts."""
     return dumps.pending_dump_files(
         tables.dump_files(spark, base_dir), tables.load_ledger(spark, base_dir), _lines(spark, base_dir)
     )
