@@ -35,14 +35,15 @@ def _with_group_keys(df: DataFrame, keys: Sequence[str], part: Column) -> tuple[
     NULL, the optimizer adds no NULL filter to one side of that join only, and
     both sides keep sharing one shuffle.
     """
-    names = []
+    names, cols = [], []
+    schema = df.schema
     for i, k in enumerate(keys):
-        dt = df.schema[k].dataType
+        dt = schema[k].dataType
         filler = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
-        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), filler)).withColumn(f"_n{i}", F.col(k).isNull())
+        cols += [F.coalesce(F.col(k), filler).alias(f"_k{i}"), F.col(k).isNull().alias(f"_n{i}")]
         names += [f"_k{i}", f"_n{i}"]
-    df = df.withColumn(_PART, F.coalesce(part.cast("long"), F.lit(_LAST_PART)))
-    return df, names
+    cols.append(F.coalesce(part.cast("long"), F.lit(_LAST_PART)).alias(_PART))
+    return df.select("*", *cols), names
 
 
 def with_previous(
@@ -73,51 +74,47 @@ def with_previous(
     carry = list(carry)
     if carry and order_key is None:
         raise ValueError("carrying columns needs an order_key")
+    original = df.columns
     x, keys = _with_group_keys(df, keys, part)
     x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
     w_part = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (
-        x.withColumn("_prev_in_part", F.lag(value).over(w_in))
-        .withColumn("_first_in_part", F.lag(F.lit(1)).over(w_in).isNull())
-        .withColumn("_last_in_part", F.max(value).over(w_part))
+    n = len(carry)
+    rows = x.select(
+        "*",
+        F.lag(value).over(w_in).alias("_prev_in_part"),
+        F.lag(F.lit(1)).over(w_in).isNull().alias("_first_in_part"),
+        F.max(value).over(w_part).alias("_last_in_part"),
+        *[getattr(F, fn)(col).over(w_part).alias(f"_p_{name}") for name, (fn, col) in group_aggs.items()],
+        *[F.lag(c).over(w_in).alias(f"_pc{i}") for i, c in enumerate(carry)],
+        *[F.max_by(c, order_key).over(w_part).alias(f"_lc{i}") for i, c in enumerate(carry)],
     )
-    for name, (fn, col) in group_aggs.items():
-        rows = rows.withColumn(f"_p_{name}", getattr(F, fn)(col).over(w_part))
-    for i, c in enumerate(carry):
-        rows = rows.withColumn(f"_pc{i}", F.lag(c).over(w_in)).withColumn(
-            f"_lc{i}", F.max_by(c, order_key).over(w_part)
-        )
-    carried_last = [f"_lc{i}" for i in range(len(carry))]
 
     # One summary row per part, taken from the same shuffled rows so the
     # shuffle is shared by both sides of the join below.
     w_parts = Window.partitionBy(*keys).orderBy(_PART)
     w_group = w_parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = rows.where(F.col("_first_in_part")).select(
-        *keys, _PART, "_last_in_part", *[f"_p_{name}" for name in group_aggs], *carried_last
-    )
-    parts = parts.withColumn("_prev_part_last", F.lag("_last_in_part").over(w_parts))
-    for i in range(len(carry)):
-        parts = parts.withColumn(f"_ppc{i}", F.lag(f"_lc{i}").over(w_parts))
-    for name, (fn, _col) in group_aggs.items():
-        parts = parts.withColumn(name, getattr(F, fn)(f"_p_{name}").over(w_group))
-    carried_prev = [f"_ppc{i}" for i in range(len(carry))]
-    parts = parts.select(*keys, _PART, "_prev_part_last", *carried_prev, *group_aggs.keys()).repartition(
-        *keys, _PART
+    parts = (
+        rows.where(F.col("_first_in_part"))
+        .select(
+            *keys,
+            _PART,
+            F.lag("_last_in_part").over(w_parts).alias("_prev_part_last"),
+            *[F.lag(f"_lc{i}").over(w_parts).alias(f"_ppc{i}") for i in range(n)],
+            *[getattr(F, fn)(f"_p_{name}").over(w_group).alias(name) for name, (fn, _c) in group_aggs.items()],
+        )
+        .repartition(*keys, _PART)
     )
 
-    joined = rows.drop("_last_in_part", *[f"_p_{name}" for name in group_aggs], *carried_last).join(
-        parts, on=[*keys, _PART], how="inner"
-    )
+    left = rows.select(*original, *keys, _PART, "_prev_in_part", "_first_in_part", *[f"_pc{i}" for i in range(n)])
+    joined = left.join(parts, on=[*keys, _PART], how="inner")
     first = F.col("_first_in_part")
-    joined = joined.withColumn(out, F.when(first, F.col("_prev_part_last")).otherwise(F.col("_prev_in_part")))
-    for i, c in enumerate(carry):
-        joined = joined.withColumn(f"prev_{c}", F.when(first, F.col(f"_ppc{i}")).otherwise(F.col(f"_pc{i}")))
-    return joined.drop(
-        "_prev_in_part", "_first_in_part", "_prev_part_last", _PART, *keys, *carried_prev,
-        *[f"_pc{i}" for i in range(len(carry))],
+    return joined.select(
+        *original,
+        F.when(first, F.col("_prev_part_last")).otherwise(F.col("_prev_in_part")).alias(out),
+        *[F.when(first, F.col(f"_ppc{i}")).otherwise(F.col(f"_pc{i}")).alias(f"prev_{c}") for i, c in enumerate(carry)],
+        *group_aggs.keys(),
     )
 
 
@@ -135,29 +132,25 @@ def with_running_count(
     With ``flag`` always true this is the 1-based row position.  ``part`` must
     never decrease along ``order`` (a NULL part is the last part).
     """
-    x, keys = _with_group_keys(df, keys, part)
-    x = x.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).repartition(*keys, _PART)
+    original = df.columns
+    x, keys = _with_group_keys(df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))), keys, part)
+    x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    w_part = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (
-        x.withColumn("_run_in_part", F.sum("_flag").over(w_run))
-        .withColumn("_part_total", F.sum("_flag").over(w_part))
-        .withColumn("_first_in_part", F.lag(F.lit(1)).over(w_in).isNull())
+    rows = x.select(
+        "*",
+        F.sum("_flag").over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias("_run_in_part"),
+        F.sum("_flag").over(w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_part_total"),
+        F.lag(F.lit(1)).over(w_in).isNull().alias("_first_in_part"),
     )
     w_before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         rows.where(F.col("_first_in_part"))
-        .select(*keys, _PART, "_part_total")
-        .withColumn("_offset", F.coalesce(F.sum("_part_total").over(w_before), F.lit(0)))
-        .select(*keys, _PART, "_offset")
+        .select(*keys, _PART, F.coalesce(F.sum("_part_total").over(w_before), F.lit(0)).alias("_offset"))
         .repartition(*keys, _PART)
     )
-    joined = rows.drop("_part_total", "_first_in_part").join(parts, on=[*keys, _PART], how="inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_run_in_part")).cast("long")).drop(
-        "_run_in_part", "_offset", "_flag", _PART, *keys
-    )
+    joined = rows.select(*original, *keys, _PART, "_run_in_part").join(parts, on=[*keys, _PART], how="inner")
+    return joined.select(*original, (F.col("_offset") + F.col("_run_in_part")).cast("long").alias(out))
 
 
 def with_next(
@@ -175,26 +168,24 @@ def with_next(
     setups) without pairing every row with every other row of its group.
     ``part`` must never decrease along ``order`` (a NULL part is the last part).
     """
-    x, keys = _with_group_keys(df, keys, part)
-    x = x.withColumn("_value", value).repartition(*keys, _PART)
+    original = df.columns
+    x, keys = _with_group_keys(df.withColumn("_value", value), keys, part)
+    x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
-    w_ahead = w_in.rowsBetween(0, Window.unboundedFollowing)
-    w_part = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (
-        x.withColumn("_next_in_part", F.first("_value", ignorenulls=True).over(w_ahead))
-        .withColumn("_part_first", F.first("_value", ignorenulls=True).over(w_part))
-        .withColumn("_first_in_part", F.lag(F.lit(1)).over(w_in).isNull())
+    rows = x.select(
+        "*",
+        F.first("_value", ignorenulls=True).over(w_in.rowsBetween(0, Window.unboundedFollowing)).alias("_next_in_part"),
+        F.first("_value", ignorenulls=True)
+        .over(w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("_part_first"),
+        F.lag(F.lit(1)).over(w_in).isNull().alias("_first_in_part"),
     )
     w_later = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
     parts = (
         rows.where(F.col("_first_in_part"))
-        .select(*keys, _PART, "_part_first")
-        .withColumn("_next_part_first", F.first("_part_first", ignorenulls=True).over(w_later))
-        .select(*keys, _PART, "_next_part_first")
+        .select(*keys, _PART, F.first("_part_first", ignorenulls=True).over(w_later).alias("_next_part_first"))
         .repartition(*keys, _PART)
     )
-    joined = rows.drop("_part_first", "_first_in_part").join(parts, on=[*keys, _PART], how="inner")
-    return joined.withColumn(out, F.coalesce(F.col("_next_in_part"), F.col("_next_part_first"))).drop(
-        "_next_in_part", "_next_part_first", "_value", _PART, *keys
-    )
+    joined = rows.select(*original, *keys, _PART, "_next_in_part").join(parts, on=[*keys, _PART], how="inner")
+    return joined.select(*original, F.coalesce(F.col("_next_in_part"), F.col("_next_part_first")).alias(out))
