@@ -179,3 +179,14 @@ def test_compat_fails_on_non_integer_numbers(spark):
     df = spark.createDataFrame([(T0 + 0.0, "7900000A001", B, 2, 2, 17), (T0 + 1.0, B, "7900000A001", 2, 2, 17)], schemas.CALLS)
     with pytest.raises(Exception):
         cd.changedir_flagged_compat(df).collect()
+
+
+def test_adding_calls_never_removes_a_flag(spark, calls):
+    before = set(_keys(cd.changedir_flagged(calls)))
+    # Made-up extra calls at new instants, one of them between two calls of the pair A-B.
+    extra = spark.createDataFrame(
+        [(float(T0 + 1000), A, B, 2, 2, 17), (float(T0 + 95000), C, D, 2, 2, 17), (float(T0 + 7), D, A, 2, 2, 17)],
+        schemas.CALLS,
+    )
+    after = set(_keys(cd.changedir_flagged(calls.unionByName(extra))))
+    assert before <= after

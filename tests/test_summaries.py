@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ringback.operators import approx, changedir, rings
+from ringback.operators import approx, changedir, cleaning, rings
 from ringback.sources import schemas, tables
 from tests.oracle import duckdb_rows
 
@@ -118,3 +118,14 @@ def test_flag_chains_cover_flagged_calls(calls_sf):
     totals = chains.agg(F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("chains")).collect()[0]
     flagged = changedir.changedir_count(calls_sf).collect()[0].flagged
     assert totals.calls - totals.chains == flagged
+
+
+def test_counter_laws_on_the_dump_lines(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        lines = tables.dump_lines(spark, os.path.join(data_dir, scale))
+        total = lines.count()
+        for r in cleaning.ingest_counters(lines).collect():
+            assert r.normalized_numbers + r.no_need_normalization + r.bad_numbers == 2 * r.good_record
+            assert r.bad_release_code == 0
+        t = cleaning.ingest_counters_total(lines).collect()[0]
+        assert t.good_record + t.bad_record_too_short + t.bad_record_too_long + t.surplus_fields == total
