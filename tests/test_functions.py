@@ -164,3 +164,14 @@ def test_epoch_dump_text():
     assert epoch_text_value(1700000000.0) == "1700000000.000000000"
     assert epoch_text_value(float("nan")) is None
     assert math.isclose(float(epoch_text_value(0.1)), 0.1)
+
+
+def test_times_print_in_utc_whatever_the_session_zone(spark):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        df = spark.createDataFrame([(1700000060.0,)], "x double").select(F.timestamp_micros(epoch_micros("x")).alias("t"))
+        assert df.select(report_time_text("t").alias("s")).collect()[0].s == "2023-11-14 22:14:20+00:00"
+    finally:
+        spark.conf.set(key, before)
