@@ -112,8 +112,11 @@ def test_clean_records_and_repair(spark):
     assert len(repaired) == 5
     assert "1700000300.000000000,79160000001,79260000002,2,2,17" in repaired
     assert "1700000360.000000000,79160000001,79260000002,2,2,17" in repaired
-    # Repair never changes the counters.
-    assert cleaning.ingest_counters(lines).collect() == cleaning.ingest_counters(lines).collect()
+    # Repair changes which lines become records, never the counters.
+    with_repair = cleaning.file_stats(lines, repair=True).collect()[0].asDict()
+    without = cleaning.file_stats(lines, repair=False).collect()[0].asDict()
+    assert with_repair.pop("records") == 5 and without.pop("records") == 3
+    assert with_repair == without
 
 
 def test_split_keeps_inner_spaces_and_no_break_space(spark):
@@ -125,6 +128,7 @@ def test_split_keeps_inner_spaces_and_no_break_space(spark):
 
 
 def test_typing_rejects_whole_file(spark):
+    # Made-up dump lines: b.txt has a service key that does not fit a smallint.
     ok = [("1700000000.5,79160000001,79260000002,2,2,17", "a.txt"), ("\\N,79160000001,79260000002,\\N,2,17", "a.txt")]
     bad = [("1700000000.5,79160000001,79260000002,2,2,17", "b.txt"), ("1700000001,79160000001,79260000002,2,40000,17", "b.txt")]
     lines = spark.createDataFrame(ok + bad, "value string, source_file string")
