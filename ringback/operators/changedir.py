@@ -499,7 +499,7 @@ c AS (
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain
   FROM a)
 SELECT lo, hi, make_timestamp(min(us)) AS start_ts, make_timestamp(max(us)) AS end_ts,
-       CAST(count(*) AS BIGINT) AS calls, (max(us) - min(us)) / 1000000.0 AS seconds
+       CAST(count(*) AS BIGINT) AS calls, CAST(max(us) - min(us) AS DOUBLE) / 1000000.0 AS seconds
 FROM c GROUP BY lo, hi, chain HAVING count(*) FILTER (WHERE deny_period) > 0
 """
 
