@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringback.operators.changedir import reciprocal_pairs
+from ringback.session import checkpoint_root
 
 MAX_ROUNDS = 64
 
@@ -26,8 +27,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _require_checkpoint_dir(df: DataFrame) -> None:
+    # Fails with a clear message when the cluster names no shared checkpoint folder.
+    checkpoint_root(df.sparkSession)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the smallest node of its component: ``(node, label)``."""
+    _require_checkpoint_dir(edges)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
