@@ -190,3 +190,20 @@ def test_adding_calls_never_removes_a_flag(spark, calls):
     )
     after = set(_keys(cd.changedir_flagged(calls.unionByName(extra))))
     assert before <= after
+
+
+def test_hot_pair_is_spread_over_tasks(spark):
+    # A made-up hot pair: 6000 calls alternating direction, one every 7 seconds (about 700 minutes).
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = [(T0 + 7.0 * i, A if i % 2 else B, B if i % 2 else A, 2, 2, 17) for i in range(6000)]
+        df = spark.createDataFrame(rows, schemas.CALLS)
+        a = cd.annotated_calls(df, 1800)
+        sizes = [r["count"] for r in a.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 6000
+        assert max(sizes) < 6000 / 2
+        assert cd.changedir_count(df).first()["flagged"] == 5999
+    finally:
+        spark.conf.set(key, before)

@@ -141,3 +141,16 @@ def test_named_text_files(spark, tmp_path):
     assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["x y%1.txt", "z.txt"]
     with open(os.path.join(out, "x y%1.txt")) as f:
         assert f.read() == "first\nsecond\n"
+
+
+def test_list_dump_dir_takes_finished_dumps_only(spark, tmp_path):
+    folder = tmp_path / "incoming"
+    (folder / "retry").mkdir(parents=True)
+    for name in ["a.txt", "b.txt", ".a.txt", "c.txt.part", "d.pcap", "_tmp.txt"]:
+        (folder / name).write_text("")
+    (folder / "retry" / "e.txt").write_text("")
+    listing = dumps.list_dump_dir(spark, str(folder), suffix=".txt")
+    taken = dumps.scan_dump_dir(listing, directory=str(folder))
+    assert sorted(r.source_file for r in taken.collect()) == ["a.txt", "b.txt"]
+    with pytest.raises(dumps.NoInputFiles):
+        dumps.scan_dump_dir(listing, directory=str(folder), suffix=".csv")
