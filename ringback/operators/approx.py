@@ -55,19 +55,41 @@ def gap_quantiles(calls: DataFrame, probabilities: Iterable[float] = DEFAULT_PRO
     )
 
 
-def top_callers(calls: DataFrame, share: float = 0.01) -> DataFrame:
+# Items tracked by the frequent-items sketch; count estimates are within about
+# 3.5 / TRACKED_ITEMS of the total (0.035%).
+TRACKED_ITEMS = 10_000
+
+
+def top_callers(calls: DataFrame, share: float = 0.01, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Numbers placing more than ``share`` of all calls (rows with a caller, repeats counted).
 
-    Counts are combined per partition before the shuffle, so the shuffle moves
-    one row per number and partition; the total is a one-row aggregate.
+    One pass: every partition builds a frequent-items sketch (``approx_top_k``)
+    and only the sketches are merged, so no per-number rows are shuffled.
+    Numbers above ``share`` are always returned (numbers between half of it and
+    ``share`` may be); counts are estimates within about 3.5 / ``tracked`` of
+    the total.  A share too small for the sketch to hold every candidate is
+    answered exactly with a grouped count instead.
     """
     share = float(share)
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
     c = calls.where(F.col("calling_number").isNotNull())
-    per = c.groupBy("calling_number").agg(F.count(F.lit(1)).cast("long").alias("calls"))
-    total = c.agg(F.count(F.lit(1)).alias("total"))
-    return per.crossJoin(F.broadcast(total)).where(F.col("calls") > F.lit(share) * F.col("total")).select(
-        "calling_number", "calls"
+    cut = 0.75 * share
+    k = int(1 / cut) + 1
+    if 4 * k > tracked:
+        per = c.groupBy("calling_number").agg(F.count(F.lit(1)).cast("long").alias("calls"))
+        total = c.agg(F.count(F.lit(1)).alias("total"))
+        return per.crossJoin(F.broadcast(total)).where(F.col("calls") > F.lit(share) * F.col("total")).select(
+            "calling_number", "calls"
+        )
+    sketch = c.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(calling_number, {k}, {int(tracked)})").alias("top"),
+    )
+    items = sketch.select("total", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("calling_number"), F.col("t.count").cast("long").alias("calls"), "total"
     )
+    return items.where(F.col("calls") > F.lit(cut) * F.col("total")).select("calling_number", "calls")
 
 
 def changedir_count(calls: DataFrame, n_seconds=changedir.DEFAULT_THRESHOLD) -> DataFrame:
@@ -129,11 +151,3 @@ def learn_callback_threshold(calls: DataFrame) -> DataFrame:
         (F.col("quick") / F.col("gaps")).alias("quick_share"),
     )
 
-
-# Reference SQL (DuckDB dialect): numbers placing more than 1% of the rows with a caller.
-HEAVY_CALLERS_SQL = """
-SELECT calling_number, CAST(count(*) AS BIGINT) AS calls
-FROM call_records WHERE calling_number IS NOT NULL
-GROUP BY calling_number
-HAVING count(*) > 0.01 * (SELECT count(*) FROM call_records WHERE calling_number IS NOT NULL)
-"""

@@ -48,6 +48,27 @@ def test_heavy_callers(spark):
     df = spark.createDataFrame(rows, schemas.CALLS)
     got = {r.calling_number: r.calls for r in approx.top_callers(df, 0.01).collect()}
     assert got == {"78005550100": 200}
+    # A share too small for the sketch is answered exactly.
+    exact = {r.calling_number: r.calls for r in approx.top_callers(df, 0.0001).collect()}
+    assert exact["78005550100"] == 200 and len(exact) == 201
+
+
+def test_heavy_callers_bounds(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    calls = tables.call_records(spark, base)
+    # sf0.1 has more distinct callers than the sketch tracks, so the counts are genuine estimates.
+    got = {r.calling_number: r.calls for r in approx.top_callers(calls, 0.01).collect()}
+    exact = {
+        r.calling_number: r.n
+        for r in calls.where(F.col("calling_number").isNotNull()).groupBy("calling_number").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    total = sum(exact.values())
+    for number, n in exact.items():
+        if n > 0.01 * total:
+            assert number in got
+    for number, est in got.items():
+        assert exact[number] >= 0.005 * total
+        assert abs(est - exact[number]) <= 0.001 * total
 
 
 def union_find_rings(pairs):
