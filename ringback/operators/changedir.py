@@ -294,6 +294,18 @@ def hot_pairs(calls: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def service_code_mix(calls: DataFrame) -> DataFrame:
+    """Distinct calls per UTC day and code combination, to spot feeds that change their codes.
+
+    One row per (day, event type, service key, basic service code) with distinct
+    calls; calls without a time form the NULL day, NULL codes their own group.
+    """
+    d = distinct_call_set(calls)
+    return d.groupBy(
+        utc_date("us").alias("day"), "event_type_bscm", "service_key", "ext_basic_service_code"
+    ).agg(F.count(F.lit(1)).cast("long").alias("calls"))
+
+
 def _pair_rows(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("calling_number").isNotNull() & F.col("called_number").isNotNull()).select(
         "*", pair_lo().alias("lo"), pair_hi().alias("hi")
@@ -564,3 +576,9 @@ SELECT least(calling_number, called_number) AS lo, greatest(calling_number, call
 FROM d WHERE calling_number IS NOT NULL AND called_number IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) > 0.01 * (SELECT count(*) FROM d)
 """
+
+SERVICE_CODE_MIX_SQL = f"""
+SELECT CAST(make_timestamp(us) AS DATE) AS day, event_type_bscm, service_key, ext_basic_service_code,
+       CAST(count(*) AS BIGINT) AS calls
+FROM ({_DISTINCT_US_SQL}) GROUP BY ALL
+"""
