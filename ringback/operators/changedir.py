@@ -294,6 +294,31 @@ def hot_pairs(calls: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+# Bins per power of ten in the gap histogram.
+GAP_BINS_PER_DECADE = 10
+
+
+def gap_histogram(calls: DataFrame, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Gaps between successive calls of reciprocal pairs, binned on a log scale.
+
+    Bin ``b`` holds gaps ``g`` (seconds) with ``10^(b/10) <= g < 10^((b+1)/10)``;
+    gaps of zero (two calls at one instant) get their own bin with bounds 0.
+    Columns: ``lower`` and ``upper`` in seconds and ``gaps``.  This is the table
+    to read before choosing N.
+    """
+    t = pair_timeline(calls, split_seconds).where(F.col("reciprocal") & F.col("prev_us").isNotNull())
+    t = t.where(F.col("us").isNotNull())
+    gap = (F.col("us") - F.col("prev_us")) / F.lit(float(MICROS_PER_SECOND))
+    b = F.when(gap > 0, F.floor(F.log10(gap) * F.lit(GAP_BINS_PER_DECADE)))
+    h = t.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).cast("long").alias("gaps"))
+    per = F.lit(float(GAP_BINS_PER_DECADE))
+    return h.select(
+        F.when(F.col("bin").isNull(), F.lit(0.0)).otherwise(F.pow(F.lit(10.0), F.col("bin") / per)).alias("lower"),
+        F.when(F.col("bin").isNull(), F.lit(0.0)).otherwise(F.pow(F.lit(10.0), (F.col("bin") + 1) / per)).alias("upper"),
+        "gaps",
+    )
+
+
 def service_code_mix(calls: DataFrame) -> DataFrame:
     """Distinct calls per UTC day and code combination, to spot feeds that change their codes.
 
@@ -582,3 +607,12 @@ SELECT CAST(make_timestamp(us) AS DATE) AS day, event_type_bscm, service_key, ex
        CAST(count(*) AS BIGINT) AS calls
 FROM ({_DISTINCT_US_SQL}) GROUP BY ALL
 """
+
+GAP_HISTOGRAM_SQL = _ANNOTATED_CTE + """
+SELECT CASE WHEN bin IS NULL THEN 0.0 ELSE pow(10.0, bin / 10.0) END AS lower,
+       CASE WHEN bin IS NULL THEN 0.0 ELSE pow(10.0, (bin + 1) / 10.0) END AS upper,
+       CAST(count(*) AS BIGINT) AS gaps
+FROM (SELECT CASE WHEN us - prev_us > 0 THEN floor(log10((us - prev_us) / 1000000.0) * 10) END AS bin
+      FROM a WHERE prev_us IS NOT NULL AND us IS NOT NULL)
+GROUP BY bin
+"""

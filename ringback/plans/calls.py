@@ -118,6 +118,11 @@ def hot_pairs(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFr
     return changedir.hot_pairs(_calls(spark, base_dir), share)
 
 
+def gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps between successive calls of reciprocal pairs, binned on a log scale."""
+    return changedir.gap_histogram(_calls(spark, base_dir))
+
+
 def service_code_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct calls per UTC day and code combination."""
     return changedir.service_code_mix(_calls(spark, base_dir))
