@@ -203,6 +203,26 @@ def load_typed_calls(lines: DataFrame) -> DataFrame:
     return accepted_records(typed_records(lines)).select(*CALL_COLUMNS, "source_file")
 
 
+def late_dump_lines(lines: DataFrame, hours: float = 1.0) -> DataFrame:
+    """Good lines whose capture time is more than ``hours`` older than their file's median time.
+
+    Such lines come from replayed or delayed captures.  The per-file median is
+    a mergeable quantile sketch (``percentile_approx``), so a very large file
+    is summarised by partial aggregation, not in one task.  Columns:
+    ``source_file``, ``value``, ``idp_recieved`` and ``behind_seconds``.
+    """
+    t = typed_records(lines).where(F.col("idp_recieved").isNotNull())
+    medians = t.groupBy("source_file").agg(
+        F.percentile_approx("idp_recieved", 0.5, 10_000).alias("_median")
+    )
+    behind = F.col("_median") - F.col("idp_recieved")
+    return (
+        t.join(medians, on="source_file")
+        .where(behind > F.lit(float(hours) * 3600.0))
+        .select("source_file", "value", "idp_recieved", behind.alias("behind_seconds"))
+    )
+
+
 def rejected_dump_files(lines: DataFrame) -> DataFrame:
     """Files a load would reject: failing records and good records per file."""
     t = typed_records(lines)

@@ -65,6 +65,11 @@ def load_typed_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.load_typed_calls(_lines(spark, base_dir))
 
 
+def late_dump_lines(spark: SparkSession, base_dir: str, hours: float = 1.0) -> DataFrame:
+    """Good dump lines more than ``hours`` older than their file's median capture time."""
+    return cleaning.late_dump_lines(_lines(spark, base_dir), hours)
+
+
 def rejected_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dump files a load would reject, with failing and good record counts."""
     return cleaning.rejected_dump_files(_lines(spark, base_dir))

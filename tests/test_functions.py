@@ -179,3 +179,13 @@ def test_times_print_in_utc_whatever_the_session_zone(spark):
         assert df.select(report_time_text("t").alias("s")).collect()[0].s == "2023-11-14 22:14:20+00:00"
     finally:
         spark.conf.set(key, before)
+
+
+def test_late_dump_lines(spark):
+    # Made-up file: five lines a minute apart and one a day older.
+    t0 = 1700000000
+    values = [f"{t0 + 60 * i}.000000000,79160000001,79260000002,2,2,17" for i in range(5)]
+    values.append(f"{t0 - 86400}.000000000,79160000001,79260000002,2,2,17")
+    late = cleaning.late_dump_lines(_lines(spark, values)).collect()
+    # The median of the six times is the third smallest, t0 + 60.
+    assert [(r.value, r.behind_seconds) for r in late] == [(values[-1], 86400.0 + 60.0)]
