@@ -233,6 +233,33 @@ def rejected_dump_files(lines: DataFrame) -> DataFrame:
     return g.where(F.col("failed_records") > 0)
 
 
+def quarantined_lines(lines: DataFrame, rejected: DataFrame, repair: bool = False) -> DataFrame:
+    """Lines that give no call, given the rejected files (``source_file``), with the reason.
+
+    Reasons: the line status for lines that do not become records; ``type_error``
+    for a record whose own fields fail typing; ``file_rejected`` for the other
+    records of a rejected file.
+    """
+    p = parsed_lines(lines)
+    if repair:
+        repaired = fx.repair_fields(F.col("fields"))
+        p = p.withColumn(
+            "status",
+            F.when(
+                (F.col("status") == fx.SURPLUS) & ~F.array_contains(repaired, ""), F.lit(fx.GOOD)
+            ).otherwise(F.col("status")),
+        )
+    bad = p.where(F.col("status") != fx.GOOD).select("source_file", "value", F.col("status").alias("reason"))
+    held = typed_records(lines, repair).join(rejected.select("source_file"), on="source_file", how="left_semi")
+    return bad.unionByName(
+        held.select(
+            "source_file",
+            "value",
+            F.when(F.col("failed"), F.lit("type_error")).otherwise(F.lit("file_rejected")).alias("reason"),
+        )
+    )
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that does not become a call, with the reason.
 

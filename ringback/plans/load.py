@@ -8,6 +8,7 @@ Storage layout under one folder (any Hadoop file system):
 * ``ledger/``    one row per file per load: ``source_file, load_id, loaded_at``.
 * ``counters/``  per-file data-quality counters, partitioned by ``load_id``.
 * ``rejects/``   files a load rejected, with the reason, partitioned by ``load_id``.
+* ``quarantine/`` every line a load read that gave no call, with the reason, partitioned by ``load_id``.
 
 A load writes its rows into a fresh ``load_id`` partition first and appends
 its ledger rows last.  Readers keep a dump file's rows only from the file's
@@ -58,6 +59,10 @@ class CallStore:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -79,6 +84,10 @@ class LoadResult:
         """Ingest counters of the files this load read."""
         return read_counters(spark, self.store).where(F.col("load_id") == self.load_id).drop("load_id")
 
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """Lines this load read that gave no call, with the reason."""
+        return read_quarantine(spark, self.store).where(F.col("load_id") == self.load_id).drop("load_id")
+
 
 _REJECT_SCHEMA = "source_file string, reason string, failed_records long, good_records long"
 
@@ -169,8 +178,9 @@ def load_dump_files(
     Steps: pick the files (ledger, ``force``); in one pass over their lines,
     write per-file counters together with the number of records that fail
     typing; report the files with such records as rejected; write the typed
-    rows of the other files under a new load id; append one ledger row per
-    accepted file last.  ``only`` restricts the load to the named files.
+    rows of the other files under a new load id and set aside every line that
+    gives no call, with the reason; append one ledger row per accepted file
+    last.  ``only`` restricts the load to the named files.
     """
     force = sorted(set(force))
     files = lines.select("source_file").distinct()
@@ -207,6 +217,9 @@ def load_dump_files(
         .select(*CALL_COLUMNS, "source_file")
     )
     tagged(accepted).write.mode("append").partitionBy("load_id").parquet(store.calls)
+    tagged(cleaning.quarantined_lines(taken_lines, stored_rejects, repair)).write.mode("append").partitionBy(
+        "load_id"
+    ).parquet(store.quarantine)
 
     # The ledger rows go last: only after them do readers see the new rows.
     ok_files = stats.select("source_file").join(stored_rejects, on="source_file", how="left_anti")
@@ -233,6 +246,14 @@ def read_counters(spark: SparkSession, store: CallStore) -> DataFrame:
     return spark.read.schema(schema).parquet(store.counters)
 
 
+def read_quarantine(spark: SparkSession, store: CallStore) -> DataFrame:
+    """Quarantined lines of every load: ``source_file, value, reason, load_id``."""
+    schema = "source_file string, value string, reason string, load_id long"
+    if not _exists(spark, store.quarantine):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store.quarantine)
+
+
 def read_rejects(spark: SparkSession, store: CallStore) -> DataFrame:
     if not _exists(spark, store.rejects):
         return spark.createDataFrame([], _REJECT_SCHEMA + ", load_id long")

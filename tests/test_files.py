@@ -55,6 +55,8 @@ def test_load_once_add_reject_and_reload(spark, tmp_path):
     assert {r.source_file for r in load.read_ledger(spark, store).collect()} == {"a.txt"}
     counters = {r.source_file: r.good_record for r in first.counters(spark).collect()}
     assert counters == {"a.txt": 2, "c.txt": 2}
+    held = sorted((r.source_file, r.reason) for r in first.quarantined(spark).collect())
+    assert held == [("a.txt", "too_long"), ("a.txt", "too_short"), ("c.txt", "file_rejected"), ("c.txt", "type_error")]
 
     # A second run over the same folder loads nothing new; the rejected file is tried again and rejected.
     second = load.load_dump_files(spark, dumps.scan_text_lines(spark, src), store)
