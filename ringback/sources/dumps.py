@@ -69,16 +69,15 @@ def list_dump_dir(spark: SparkSession, directory: str, suffix: str = DEFAULT_SUF
     )
 
 
-def scan_text_lines(spark: SparkSession, folder: str, suffix: str | None = None) -> DataFrame:
-    """Read every dump file in ``folder`` line by line: ``(value, source_file)``.
+def scan_text_lines(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    """Read every dump file directly in ``folder`` line by line: ``(value, source_file)``.
 
-    Lines are split on LF only, so a trailing CR, surrounding spaces and blank
-    lines are kept exactly.  ``source_file`` is the file name without folder.
+    Only files whose name ends with ``suffix`` are read, subfolders are not
+    entered, and names starting with ``.`` or ``_`` are skipped.  Lines are
+    split on LF only, so a trailing CR, surrounding spaces and blank lines are
+    kept exactly.  ``source_file`` is the file name without folder.
     """
-    reader = spark.read.option("lineSep", "\n").option("wholetext", "false")
-    if suffix:
-        reader = reader.option("pathGlobFilter", f"*{suffix}")
-    df = reader.text(folder)
+    df = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*{suffix}")
     return df.select("value", F.col("_metadata.file_name").alias("source_file"))
 
 

@@ -36,6 +36,8 @@ def test_scan_text_lines_keeps_bytes(spark, tmp_path):
     # Made-up lines: trailing CR, surrounding spaces, a blank line and a no-break space.
     lines = ["a,b\r", "  c ", "", " d"]
     write_dump(str(tmp_path), "x.txt", lines)
+    write_dump(str(tmp_path), "x.txt.part", ["unfinished"])
+    write_dump(str(tmp_path / "retry"), "y.txt", ["in a subfolder"])
     got = [(r.value, r.source_file) for r in dumps.scan_text_lines(spark, str(tmp_path)).collect()]
     assert sorted(got) == sorted((v, "x.txt") for v in lines)
 
