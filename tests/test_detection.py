@@ -207,3 +207,16 @@ def test_hot_pair_is_spread_over_tasks(spark):
         assert cd.changedir_count(df).first()["flagged"] == 5999
     finally:
         spark.conf.set(key, before)
+
+
+def test_pair_reports_on_hand_worked_calls(calls):
+    pairs = {(r.lo, r.hi): (r.lo_to_hi, r.hi_to_lo) for r in cd.reciprocal_pairs(calls).collect()}
+    assert pairs == {(A, B): (2, 4), (C, D): (2, 1), (S, A): (1, 1), (P0, P3): (1, 1), (P1, P2): (1, 1)}
+    collisions = [(r.n_pairs, r.pairs) for r in cd.group_num_collisions(calls).collect()]
+    assert collisions == [(2, [f"{P0}-{P3}", f"{P1}-{P2}"])]
+    summary = {(r.lo, r.hi): (r.rows, r.distinct, r.directions, r.self, r.reciprocal) for r in cd.pair_call_summary(calls).collect()}
+    assert summary[(A, B)] == (6, 5, 2, False, True)
+    assert summary[(C, A)] == (2, 2, 1, False, False)
+    assert summary[(D, D)] == (2, 2, 1, True, False)
+    per_pair = {(r.lo, r.hi): (r.calls, r.flagged) for r in cd.flagged_per_pair(calls).collect()}
+    assert per_pair[(A, B)] == (5, 3) and per_pair[(C, D)] == (3, 1) and per_pair[(P1, P2)] == (2, 0)
