@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators import changedir, cleaning
 from ringback.operators.calls import distinct_calls
-from ringback.plans import exports, files, load
+from ringback.plans import exports, files, layout, load
 from ringback.sources import dumps, schemas
 from ringback.streaming import ingest
 
@@ -158,3 +158,18 @@ def test_list_dump_dir_takes_finished_dumps_only(spark, tmp_path):
     assert sorted(r.source_file for r in taken.collect()) == ["a.txt", "b.txt"]
     with pytest.raises(dumps.NoInputFiles):
         dumps.scan_dump_dir(listing, directory=str(folder), suffix=".csv")
+
+
+def test_cluster_by_pair_writes_analysed_table(spark, tmp_path):
+    # Made-up calls: one hot pair and a few others, plus a row with a missing number.
+    rows = [(1700000000.0 + i, "79160000001", "79260000002", 2, 2, 17) for i in range(300)]
+    rows += [(1700000000.0, "79030000003", "79850000004", 2, 2, 17), (1700000001.0, None, "79850000004", 2, 2, 17)]
+    calls = spark.createDataFrame(rows, schemas.CALLS)
+    path = str(tmp_path / "by_pair")
+    table = layout.cluster_by_pair(spark, calls, "calls_by_pair_test", path, files=4)
+    assert table.count() == 302
+    assert table.where("lo IS NULL").count() == 1
+    stats = [r for r in spark.sql("DESCRIBE TABLE EXTENDED calls_by_pair_test").collect() if r.col_name == "Statistics"]
+    assert stats and "302 rows" in stats[0].data_type
+    data_files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(data_files) > 1
