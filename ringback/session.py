@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` work: a local session that names no folder gets a new temporary one.
+
+    On a cluster the folder must be shared by all machines, so there it has to be set.
+    """
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
