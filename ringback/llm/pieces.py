@@ -27,11 +27,6 @@ def solid_ends(data: np.ndarray) -> np.ndarray:
     return solid & ~wide_space
 
 
-def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of ranges given by start and size, one after the other."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
-
-
 class PieceTokenizer:
     """Encodes columns of texts; special tokens written out in a text are ordinary text."""
 
@@ -91,4 +86,4 @@ class PieceTokenizer:
         at = np.searchsorted(self.keys, keys)[which]
         sizes = self.size[at]
         before = np.r_[0, np.cumsum(sizes)]
-        return self.ids[_ragged(self.first[at], sizes)], before[np.searchsorted(starts, texts.offsets)]
+        return self.ids[T.ragged(self.first[at], sizes)], before[np.searchsorted(starts, texts.offsets)]

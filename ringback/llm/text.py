@@ -154,3 +154,23 @@ def cover_spans(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         return starts, starts
     new = np.r_[True, np.diff(starts) > size]
     return starts[new], starts[np.r_[new[1:], True]] + size
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of ranges given by start and size, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def joined_words(texts: Texts, words: Words, keep: np.ndarray) -> list[str]:
+    """The kept words of each text, unchanged, with one space between."""
+    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep]
+    before = np.r_[0, np.cumsum(sizes + 1)]
+    data = np.r_[texts.data, np.uint8(0x20)][ragged(starts, sizes + 1)]
+    data[before[1:] - 1] = 0x20
+    cuts = before[np.r_[0, np.cumsum(keep)][words.offsets]]
+    return [bytes(data[a : max(a, b - 1)]).decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def signed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as the 64-bit integers that Spark has."""
+    return hashes.view(np.int64)
