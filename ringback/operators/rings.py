@@ -1,15 +1,7 @@
-"""Rings of numbers connected through reciprocal calling (connected components).
+"""Rings of numbers connected through reciprocal calling.
 
-Nodes are numbers; an edge joins the two numbers of a reciprocal pair.  The
-ring of a number is the smallest number (byte order) of its component.
-
-Components are found by min-label propagation with pointer jumping, as a loop
-of Spark jobs: each round every node takes the smallest label among itself and
-its neighbours, and then the label of its label.  The loop ends when no label
-changes; the number of rounds grows with the logarithm of the component
-diameter.  Each round's labels are written with ``checkpoint()`` into the
-session's checkpoint folder, which cuts the lineage, so a lost executor only
-recomputes the current round.
+Nodes are numbers; an edge joins the two numbers of a reciprocal pair.  The ring of a
+number is the smallest number (byte order) of its connected component.
 """
 
 from __future__ import annotations
@@ -18,58 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringback.operators.changedir import reciprocal_pairs
-from ringback.session import checkpoint_root
-
-MAX_ROUNDS = 64
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def _require_checkpoint_dir(df: DataFrame) -> None:
-    # Fails with a clear message when the cluster names no shared checkpoint folder.
-    checkpoint_root(df.sparkSession)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node of ``edges(a, b)`` with the smallest node of its component: ``(node, label)``."""
-    _require_checkpoint_dir(edges)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    adj = _checkpointed(both.distinct())
-    labels = adj.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("node"), "label"
-    )
-    labels = _checkpointed(labels)
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        nbr = (
-            adj.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), on="dst")
-            .groupBy("src")
-            .agg(F.min("nl").alias("nl"))
-        )
-        step = labels.join(nbr.select(F.col("src").alias("node"), "nl"), on="node", how="left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the label.
-        jumped = (
-            step.alias("s")
-            .join(step.select(F.col("node").alias("ln"), F.col("label").alias("ll")), F.col("s.label") == F.col("ln"), "left")
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        )
-        jumped = _checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node").where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return jumped
-        labels = jumped
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+from ringback.operators.components import connected_components
 
 
 def reciprocal_call_rings(calls: DataFrame) -> DataFrame:
     """Every number in a reciprocal pair with its ``ring`` (smallest member) and ``ring_size``."""
     edges = reciprocal_pairs(calls).select(F.col("lo").alias("a"), F.col("hi").alias("b"))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("ring_size"))
+    labels = connected_components(edges).checkpoint()
+    # A stored table of sizes lets the join split a giant ring over several tasks.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("ring_size")).checkpoint()
     return labels.join(sizes, on="label").select(F.col("node").alias("number"), F.col("label").alias("ring"), "ring_size")
