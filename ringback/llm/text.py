@@ -138,12 +138,12 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``size`` bytes of text each, so that memory does not follow the batch size."""
+def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text and at most ``rows`` texts, so that memory does not follow the batch size."""
     ends = texts_of(column).offsets
     row = 0
     while row < len(column):
-        upto = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
+        upto = min(row + rows, max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1))
         yield row, upto
         row = upto
 
