@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm import contamination, language, mixing, quality, token_store
+from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, token_store
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -61,3 +61,20 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, and whether it is good enough to keep."""
     scored = quality.score_quality(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth embedding."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages an earlier one has, and a digest of the rest."""
+    done = passages.remove_repeated_passages(documents(spark, base_dir))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share 90 percent of their three-word shingles."""
+    return jaccard.near_duplicates(documents(spark, base_dir), n=3, percent=90).withColumnRenamed("n_ngrams", "n_shingles")
