@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, token_store
+from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, substrings, token_store
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -78,3 +78,9 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents that share 90 percent of their three-word shingles."""
     return jaccard.near_duplicates(documents(spark, base_dir), n=3, percent=90).withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many bytes of each document lie in strings that occur elsewhere, and a digest of the rest."""
+    done = substrings.remove_repeated_substrings(documents(spark, base_dir))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

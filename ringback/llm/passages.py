@@ -68,15 +68,6 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _notes(T.window_hashes(words.hashes, at, ANCHOR), np.repeat(docs[a:b], sizes)[at], earliest_only=False)
 
 
-def _member(values: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each value is in the list of its owner (lists are null, or in any order)."""
-    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
-    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    sizes = np.where(lists.is_null().to_numpy(zero_copy_only=False), 0, sizes)
-    salt = T.mix(np.arange(len(lists), dtype=np.uint64) + np.uint64(1))
-    return np.isin(values ^ salt[owner], listed ^ np.repeat(salt, sizes))
-
-
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -85,7 +76,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = T.texts_of(part["text"]).words(T.CASED_WORDS)
             owner = np.repeat(np.arange(b - a), np.diff(words.offsets))
             at = words.window_starts(ANCHOR)
-            shared = at[_member(T.window_hashes(words.hashes, at, ANCHOR), owner[at], part["found"])]
+            shared = at[T.member(T.window_hashes(words.hashes, at, ANCHOR), owner[at], part["found"])]
             # A window that holds a shared anchor begins at most WINDOW - ANCHOR words before it.
             near = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(near, np.maximum(shared - (WINDOW - ANCHOR), words.offsets[owner[shared]]), 1)
@@ -104,7 +95,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(b - a), np.diff(words.offsets))
             some = np.flatnonzero(~part["found"].is_null().to_numpy(zero_copy_only=False)[owner]) if part["found"].null_count < b - a else np.zeros(0, np.int64)
             starts = np.intersect1d(words.window_starts(WINDOW), some, assume_unique=True)
-            starts = starts[_member(T.window_hashes(words.hashes, starts, WINDOW), owner[starts], part["found"])]
+            starts = starts[T.member(T.window_hashes(words.hashes, starts, WINDOW), owner[starts], part["found"])]
             gone = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(gone, starts, 1)
             np.add.at(gone, starts + WINDOW, -1)

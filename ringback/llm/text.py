@@ -174,3 +174,12 @@ def joined_words(texts: Texts, words: Words, keep: np.ndarray) -> list[str]:
 def signed(hashes: np.ndarray) -> np.ndarray:
     """Hashes as the 64-bit integers that Spark has."""
     return hashes.view(np.int64)
+
+
+def member(values: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each value is in the list of its owner (lists are null, or in any order)."""
+    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
+    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    sizes = np.where(lists.is_null().to_numpy(zero_copy_only=False), 0, sizes)
+    salt = mix(np.arange(len(lists), dtype=np.uint64) + np.uint64(1))
+    return np.isin(values ^ salt[owner], listed ^ np.repeat(salt, sizes))
