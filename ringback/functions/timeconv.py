@@ -24,13 +24,14 @@ def _col(c) -> Column:
 def epoch_micros(epoch) -> Column:
     """Epoch seconds (double) to epoch microseconds (bigint), rounded half to even.
 
-    NULL, NaN and infinite inputs give NULL.
+    NULL, NaN and infinite inputs give NULL.  A finite time beyond the range of
+    timestamps overflows and fails the query.
     """
     x = _col(epoch)
     whole = F.floor(x)
     frac_us = F.rint((x - whole) * F.lit(float(MICROS_PER_SECOND))).cast("long")
     us = whole.cast("long") * F.lit(MICROS_PER_SECOND) + frac_us
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(1e13)), us)
+    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), us)
 
 
 def epoch_to_timestamp(epoch) -> Column:

@@ -67,8 +67,7 @@ def top_callers(calls: DataFrame, share: float = 0.01, tracked: int = TRACKED_IT
     and only the sketches are merged, so no per-number rows are shuffled.
     Numbers above ``share`` are always returned (numbers between half of it and
     ``share`` may be); counts are estimates within about 3.5 / ``tracked`` of
-    the total.  A share too small for the sketch to hold every candidate is
-    answered exactly with a grouped count instead.
+    the total.  A smaller ``share`` makes the sketch track more items.
     """
     share = float(share)
     if not 0 < share <= 1:
@@ -76,12 +75,9 @@ def top_callers(calls: DataFrame, share: float = 0.01, tracked: int = TRACKED_IT
     c = calls.where(F.col("calling_number").isNotNull())
     cut = 0.75 * share
     k = int(1 / cut) + 1
-    if 4 * k > tracked:
-        per = c.groupBy("calling_number").agg(F.count(F.lit(1)).cast("long").alias("calls"))
-        total = c.agg(F.count(F.lit(1)).alias("total"))
-        return per.crossJoin(F.broadcast(total)).where(F.col("calls") > F.lit(share) * F.col("total")).select(
-            "calling_number", "calls"
-        )
+    tracked = max(int(tracked), 4 * k)
+    if tracked > 1_000_000:
+        raise ValueError("share is too small for a sketch; count the callers exactly instead")
     sketch = c.agg(
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(calling_number, {k}, {int(tracked)})").alias("top"),
@@ -115,10 +111,12 @@ def learn_callback_threshold(calls: DataFrame) -> DataFrame:
     fixed number of bins, so the search runs on a bounded table.
 
     One row: ``n_seconds`` (the learned N, whole seconds), ``gaps``,
-    ``quick`` (gaps below N) and ``quick_share``.
+    ``quick`` (gaps below N) and ``quick_share``.  Gaps of zero seconds count as
+    quick but have no place on a log scale.  When the gaps give no threshold, N,
+    ``quick`` and ``quick_share`` are NULL.
     """
-    g = reciprocal_gaps(calls).where(F.col("gap_seconds") > 0)
-    b = g.select(F.floor(F.log10("gap_seconds") / F.lit(_LOG_BIN)).cast("long").alias("bin"))
+    g = reciprocal_gaps(calls).where(F.col("gap_seconds").isNotNull())
+    b = g.where(F.col("gap_seconds") > 0).select(F.floor(F.log10("gap_seconds") / F.lit(_LOG_BIN)).cast("long").alias("bin"))
     hist = b.groupBy("bin").agg(F.count(F.lit(1)).cast("double").alias("n"))
     w_all = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_run = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -138,16 +136,16 @@ def learn_callback_threshold(calls: DataFrame) -> DataFrame:
     best = h.where(F.col("between").isNotNull()).orderBy(F.col("between").desc(), F.col("bin").asc()).limit(1)
     # The cut lies midway (on the log scale) between the last bin below and the next bin above.
     edge = F.pow(F.lit(10.0), (F.col("bin") + F.lit(1) + F.col("next_bin")) / F.lit(2.0) * F.lit(_LOG_BIN))
-    chosen = best.select(F.greatest(F.lit(1), F.ceil(edge)).cast("long").alias("n_seconds"))
+    chosen = best.agg(F.first(F.greatest(F.lit(1), F.ceil(edge))).cast("long").alias("n_seconds"))  # one row, even without a threshold
     counts = g.crossJoin(F.broadcast(chosen)).agg(
-        F.first("n_seconds").alias("n_seconds"),
+        F.max("n_seconds").alias("n_seconds"),
         F.count(F.lit(1)).cast("long").alias("gaps"),
         F.count_if(F.col("gap_seconds") < F.col("n_seconds")).cast("long").alias("quick"),
     )
     return counts.select(
         F.col("n_seconds").cast("int").alias("n_seconds"),
         "gaps",
-        "quick",
-        (F.col("quick") / F.col("gaps")).alias("quick_share"),
+        F.when(F.col("n_seconds").isNotNull(), F.col("quick")).alias("quick"),
+        F.when(F.col("n_seconds").isNotNull(), F.col("quick") / F.col("gaps")).alias("quick_share"),
     )
 

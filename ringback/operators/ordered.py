@@ -173,18 +173,21 @@ def with_next(
     x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
+    # Running backwards, the last value so far is the next one: each row is visited once.
+    w_back = Window.partitionBy(*keys, _PART).orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_place", F.row_number().over(w_in))
     rows = x.select(
         "*",
-        F.first("_value", ignorenulls=True).over(w_in.rowsBetween(0, Window.unboundedFollowing)).alias("_next_in_part"),
+        F.last("_value", ignorenulls=True).over(w_back).alias("_next_in_part"),
         F.first("_value", ignorenulls=True)
         .over(w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("_part_first"),
-        F.lag(F.lit(1)).over(w_in).isNull().alias("_first_in_part"),
+        (F.col("_place") == 1).alias("_first_in_part"),
     )
-    w_later = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    w_later = Window.partitionBy(*keys).orderBy(F.desc(_PART)).rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         rows.where(F.col("_first_in_part"))
-        .select(*keys, _PART, F.first("_part_first", ignorenulls=True).over(w_later).alias("_next_part_first"))
+        .select(*keys, _PART, F.last("_part_first", ignorenulls=True).over(w_later).alias("_next_part_first"))
         .repartition(*keys, _PART)
     )
     joined = rows.select(*original, *keys, _PART, "_next_in_part").join(parts, on=[*keys, _PART], how="inner")

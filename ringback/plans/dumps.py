@@ -100,3 +100,8 @@ def pending_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return dumps.pending_dump_files(
         tables.dump_files(spark, base_dir), tables.load_ledger(spark, base_dir), _lines(spark, base_dir)
     )
+
+
+def orphan_load_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows of loads that broke off before the ledger named them, for clean-up."""
+    return dumps.orphan_load_rows(tables.stored_calls(spark, base_dir), tables.load_ledger(spark, base_dir))

@@ -118,9 +118,8 @@ def read_stored_calls(spark: SparkSession, store: CallStore) -> DataFrame:
 def read_call_table(spark: SparkSession, store: CallStore, with_source: bool = False) -> DataFrame:
     """The current call table: base rows plus each dump file's rows from its latest load."""
     stored = read_stored_calls(spark, store)
-    latest = dumps.ledger_latest_loads(read_ledger(spark, store)).select(
-        "source_file", F.col("last_load_id").alias("load_id")
-    )
+    # Load ids only ever grow; clocks of different machines may disagree.
+    latest = read_ledger(spark, store).groupBy("source_file").agg(F.max("load_id").alias("load_id"))
     from_dumps = stored.join(latest, on=["source_file", "load_id"], how="left_semi")
     base = stored.where(F.col("source_file").isNull())
     rows = from_dumps.unionByName(base)

@@ -161,3 +161,14 @@ FROM ({DUMP_DIR_ENTRIES_SQL}) e LEFT JOIN dump_lines d ON d.source_file = e.sour
 WHERE e.source_file NOT IN (SELECT source_file FROM load_ledger)
 GROUP BY e.source_file, e.arrived_at
 """
+
+
+def orphan_load_rows(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Stored call rows whose load never reached the ledger for their file, as a crashed load leaves them."""
+    return stored.join(ledger.select("source_file", "load_id").distinct(), ["source_file", "load_id"], "left_anti").select(*stored.columns)
+
+
+ORPHAN_ROWS_SQL = """
+SELECT * FROM stored_calls s
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.source_file = s.source_file AND l.load_id = s.load_id)
+"""

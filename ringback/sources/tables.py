@@ -46,3 +46,8 @@ def load_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def signal_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "signal_messages")
+
+
+def stored_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The call store: each call row with the dump file and the load that wrote it."""
+    return spark.read.schema(schemas.LOADED_CALLS).parquet(table_path(base_dir, "stored_calls"))

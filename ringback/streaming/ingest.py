@@ -24,9 +24,9 @@ from ringback.plans import load
 from ringback.sources.schemas import COUNTERS
 
 
-def dump_line_stream(spark: SparkSession, watch_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files arriving in ``watch_dir``: ``(value, source_file)``."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+def dump_line_stream(spark: SparkSession, watch_dir: str, max_files_per_batch: int | None = None, suffix: str = ".txt") -> DataFrame:
+    """The lines of finished dumps, named ``*suffix``, arriving in ``watch_dir``: ``(value, source_file)``."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", f"*{suffix}")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     return reader.load(watch_dir).select("value", F.col("_metadata.file_name").alias("source_file"))

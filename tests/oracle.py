@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["call_records", "dump_lines", "dump_files", "load_ledger", "signal_messages"]
+TABLES = ["call_records", "dump_lines", "dump_files", "load_ledger", "stored_calls", "signal_messages"]
 
 
 def _norm(v):

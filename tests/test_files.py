@@ -173,3 +173,32 @@ def test_cluster_by_pair_writes_analysed_table(spark, tmp_path):
     assert stats and "302 rows" in stats[0].data_type
     data_files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert len(data_files) > 1
+
+
+def test_stream_takes_finished_dumps_only(spark, tmp_path):
+    # Made-up folder with an unfinished and an undecoded file next to a dump.
+    from ringback.streaming.ingest import dump_line_stream
+
+    watch = tmp_path / "incoming"
+    watch.mkdir()
+    for name in ("a.txt", "a.txt.part", "x.pcap"):
+        (watch / name).write_text("one\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    dump_line_stream(spark, str(watch)).writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("one", "a.txt")]
+
+
+def test_current_load_has_the_largest_id_whatever_the_clock_says(spark, tmp_path):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from ringback.plans import load
+
+    store = load.CallStore(str(tmp_path / "store"))
+    lines = spark.createDataFrame([("1772500000.5,79000000001,79000000002,2,1,17", "f.txt")], "value string, source_file string")
+    load.load_dump_files(spark, lines, store)
+    ahead = load.read_ledger(spark, store).withColumn("loaded_at", F.lit(datetime.datetime(2100, 1, 1)))
+    load.append_ledger(ahead, store)
+    load.force_reload(spark, lines, store, ["f.txt"])
+    assert load.read_call_table(spark, store).count() == 1

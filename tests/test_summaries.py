@@ -48,7 +48,7 @@ def test_heavy_callers(spark):
     df = spark.createDataFrame(rows, schemas.CALLS)
     got = {r.calling_number: r.calls for r in approx.top_callers(df, 0.01).collect()}
     assert got == {"78005550100": 200}
-    # A share too small for the sketch is answered exactly.
+    # A small share makes the sketch track more items than there are callers here, so it is exact.
     exact = {r.calling_number: r.calls for r in approx.top_callers(df, 0.0001).collect()}
     assert exact["78005550100"] == 200 and len(exact) == 201
 
@@ -150,3 +150,11 @@ def test_counter_laws_on_the_dump_lines(spark, data_dir):
             assert r.bad_release_code == 0
         t = cleaning.ingest_counters_total(lines).collect()[0]
         assert t.good_record + t.bad_record_too_short + t.bad_record_too_long + t.surplus_fields == total
+
+
+def test_learned_threshold_without_a_choice_keeps_the_gap_count(spark):
+    schema = "idp_recieved double, calling_number string, called_number string, event_type_bscm short, service_key short, ext_basic_service_code short"
+    call = lambda t, a, b: (float(t), a, b, 2, 1, 17)
+    for calls, gaps in (([], 0), ([call(0, "a", "b"), call(60, "b", "a")], 1), ([call(5, "a", "b"), call(5, "b", "a")], 1)):
+        r = approx.learn_callback_threshold(spark.createDataFrame(calls, schema)).first()
+        assert (r.n_seconds, r.gaps, r.quick, r.quick_share) == (None, gaps, None, None)
