@@ -70,23 +70,34 @@ def _notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes around each shared anchor, once where several places here have the same.
+
+    Such places are repeats already: each gets a row without bytes that holds its stretch (place, before),
+    and the row with the bytes belongs to no text.
+    """
     for batch in batches:
         for a, b in T.slices(batch["text"]):
             part = batch.slice(a, b - a)
             texts = T.texts_of(part["text"])
             hashes, places, starts, ends = anchors(texts)
             owner = np.searchsorted(texts.offsets, places, "right") - 1
-            shared = T.member(hashes, owner, part["found"])
+            shared = np.flatnonzero(T.member(hashes, owner, part["found"]))
+            shared = shared[np.argsort(places[shared])]
             hashes, places, starts, ends, owner = (x[shared] for x in (hashes, places, starts, ends, owner))
-            offsets = np.r_[0, np.cumsum(ends - starts)].astype(np.int32)
-            data = texts.data[T.ragged(starts, ends - starts)]
+            around = T.span_hashes(texts.data, starts, ends, T.ALL_BYTES) ^ T.mix((places - starts).astype(np.uint64))
+            _, one, which, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+            sure = np.flatnonzero(count[which] > 1)
+            rows, begin = part["row_id"].to_numpy(zero_copy_only=False)[owner], texts.offsets[owner]
+            own = T.mix(around[sure] ^ rows[sure].view(np.uint64))
+            offsets = np.r_[0, np.cumsum((ends - starts)[one]), np.full(len(sure), (ends - starts)[one].sum())].astype(np.int32)
+            data = texts.data[T.ragged(starts[one], (ends - starts)[one])]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(T.signed(hashes)),
-                    pa.array(part["row_id"].to_numpy(zero_copy_only=False)[owner]),
-                    pa.array((places - texts.offsets[owner]).astype(np.int32)),
-                    pa.array((places - starts).astype(np.int32)),
-                    pa.BinaryArray.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
+                    pa.array(T.signed(np.r_[hashes[one], own])),
+                    pa.array(np.r_[rows[one], rows[sure]], mask=np.r_[count > 1, np.zeros(len(sure), bool)]),
+                    pa.array(np.r_[(places - begin)[one], (starts - begin)[sure]].astype(np.int32)),
+                    pa.array(np.r_[(places - starts)[one], (ends - begin)[sure]].astype(np.int32)),
+                    pa.BinaryArray.from_buffers(pa.binary(), len(one) + len(sure), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
                 ],
                 ["key", "row_id", "place", "before", "around"],
             )
@@ -130,13 +141,15 @@ def maximal_repeats(befores: list[bytes], afters: list[bytes], length: int = LEN
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def spans(group: dict[tuple[int, bytes], list[tuple[int, int]]]) -> Iterator[tuple[int, int, int]]:
+    def spans(group: dict[tuple[int, bytes], list[tuple[int | None, int]]]) -> Iterator[tuple[int, int, int]]:
         kinds = list(group)
-        alone = any(len(places) == 1 for places in group.values())
+        alone = any(len(places) == 1 and places[0][0] is not None for places in group.values())
         repeats = maximal_repeats([x[:k][::-1] for k, x in kinds], [x[k:] for k, x in kinds]) if alone and len(kinds) > 1 else [[]] * len(kinds)
         for (before, around), own in zip(kinds, repeats):
             places = group[before, around]
             for row, place in places:
+                if row is None:
+                    continue
                 if len(places) > 1:
                     yield row, place - before, place - before + len(around)
                 else:
@@ -149,6 +162,9 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     key, group, out = None, defaultdict(list), []
     for batch in batches:
         for k, row, place, before, around in zip(*(c.to_pylist() for c in batch.columns)):
+            if not around:
+                out.append((row, place, before))
+                continue
             if k != key:
                 out += spans(group)
                 key, group = k, defaultdict(list)
@@ -197,5 +213,5 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     asked = shared.groupBy("row_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
     contexts = known.join(asked, "row_id").select("row_id", "text", "found").mapInArrow(_contexts, "key long, row_id long, place int, before int, around binary")
     spans = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(_spans, "row_id long, start int, end int")
-    gone = spans.distinct().groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    gone = spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return docs.join(gone, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
