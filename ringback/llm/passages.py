@@ -27,7 +27,7 @@ WINDOW = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of these
 ANCHOR = WINDOW - PERIOD + 1
-NOTES = "key long, doc_id long, found long, sure boolean"
+NOTES = "key long, doc_id long, found long"
 
 
 def _notes(values: np.ndarray, docs: np.ndarray, earliest_only: bool) -> pa.RecordBatch:
@@ -50,9 +50,8 @@ def _notes(values: np.ndarray, docs: np.ndarray, earliest_only: bool) -> pa.Reco
             pa.array(T.signed(np.r_[values[ask], own[sure]])),
             pa.array(np.r_[docs[ask], docs[sure]]),
             pa.array(T.signed(np.r_[values[ask], values[sure]]), mask=np.r_[np.ones(len(ask), bool), np.zeros(int(sure.sum()), bool)]),
-            pa.array(np.r_[np.zeros(len(ask), bool), np.ones(int(sure.sum()), bool)]),
         ],
-        ["key", "doc_id", "found", "sure"],
+        ["key", "doc_id", "found"],
     )
 
 
@@ -117,11 +116,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    known = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= 2 * WINDOW - 1))
     same = Window.partitionBy("key")
-    anchors = known.mapInArrow(_anchors, NOTES).withColumn("n", F.count("*").over(same)).where("sure or n > 1")
+    anchors = known.mapInArrow(_anchors, NOTES).withColumn("n", F.count("*").over(same)).where("found is not null or n > 1")
     asked = anchors.groupBy("doc_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
     windows = known.join(asked, "doc_id").select("doc_id", "text", "found").mapInArrow(_windows, NOTES)
-    later = windows.withColumn("first", F.min("doc_id").over(same)).where("sure or doc_id > first")
+    later = windows.withColumn("first", F.min("doc_id").over(same)).where("found is not null or doc_id > first")
     gone = later.groupBy("doc_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_removed, "doc_id long, n_words long, n_removed long, kept string")
