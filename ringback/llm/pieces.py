@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from ringback.llm import text as T
 
-CACHED_PIECES = 3_000_000
+CACHED_PIECES = 2_000_000
 JOINED_BYTES = 1 << 20
 
 
@@ -39,7 +39,7 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,17 +73,19 @@ class PieceTokenizer:
         starts = np.flatnonzero(cut)
         ends = np.r_[starts[1:], len(data)]
         keys, one, which = np.unique(T.span_hashes(data, starts, ends, T.ALL_BYTES), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True)
+        place = np.searchsorted(self.keys, keys)
+        new = np.r_[self.keys, np.uint64(0)][place] != keys
         if new.any():
             if len(self.keys) + new.sum() > CACHED_PIECES and len(self.keys):
                 self._forget()
-                new[:] = True
+                place[:], new[:] = 0, True
             ids, sizes = self._encode(data, starts[one[new]], ends[one[new]])
             first = len(self.ids) + np.cumsum(sizes) - sizes
-            order = np.argsort(np.r_[self.keys, keys[new]], kind="stable")
-            self.keys, self.first, self.size = (np.r_[a, b][order] for a, b in ((self.keys, keys[new]), (self.first, first), (self.size, sizes)))
+            self.keys, self.first, self.size = (
+                np.insert(old, place[new], more) for old, more in ((self.keys, keys[new]), (self.first, first), (self.size, sizes))
+            )
             self.ids = np.r_[self.ids, ids]
         at = np.searchsorted(self.keys, keys)[which]
-        sizes = self.size[at]
+        sizes = self.size[at].astype(np.int64)
         before = np.r_[0, np.cumsum(sizes)]
         return self.ids[T.ragged(self.first[at], sizes)], before[np.searchsorted(starts, texts.offsets)]
