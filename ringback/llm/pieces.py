@@ -1,7 +1,8 @@
 """Tokenise many texts with a byte-level BPE tokenizer, each different piece of text once.
 
 Such a tokenizer never merges across the step from a visible character to white
-space, so a text can be cut there and the pieces encoded on their own.  Words repeat a
+space or from a letter to a punctuation mark, so a text can be cut there and the pieces
+encoded on their own.  Words repeat a
 lot: a piece met before in this process is looked up by its 64-bit hash instead of
 being encoded again.  The ids equal those of encoding the whole text.
 """
@@ -27,6 +28,15 @@ def solid_ends(data: np.ndarray) -> np.ndarray:
     return solid & ~wide_space
 
 
+def letter_ends(data: np.ndarray) -> np.ndarray:
+    """Bytes that surely end a letter: ASCII ones and those of the Latin-1 supplement."""
+    lower = data | 0x20
+    return (lower >= 0x61) & (lower <= 0x7A) & (data < 0x80) | (np.roll(data, 1) == 0xC3) & (data >= 0x80) & (data != 0x97) & (data != 0xB7)
+
+
+MARKS = np.isin(np.arange(256), [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])
+
+
 class PieceTokenizer:
     """Encodes columns of texts; special tokens written out in a text are ordinary text."""
 
@@ -68,7 +78,7 @@ class PieceTokenizer:
         data = texts.data
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts.offsets), np.int64)
-        cut = ((data == 0x20) | (data == 0x0A)) & np.roll(solid_ends(data), 1)
+        cut = ((data == 0x20) | (data == 0x0A)) & np.roll(solid_ends(data), 1) | MARKS[data] & np.roll(letter_ends(data), 1)
         cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.r_[starts[1:], len(data)]
