@@ -16,7 +16,7 @@ import pyarrow as pa
 from ringback.llm import text as T
 
 CACHED_PIECES = 2_000_000
-JOINED_BYTES = 1 << 20
+JOINED_BYTES = 1 << 8
 
 
 def solid_ends(data: np.ndarray) -> np.ndarray:
@@ -36,31 +36,32 @@ class PieceTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter for each byte
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their number for each piece; pieces that keep apart when joined are encoded as one text."""
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, first, size): ids of all pieces, and where those of each piece begin and how many they are."""
         joins = (data[starts] <= 0x20) & solid_ends(data)[ends - 1]
-        sizes, found = np.zeros(len(starts), np.int64), [np.zeros(0, np.uint32)] * len(starts)
-        alone = np.flatnonzero(~joins)
-        texts = [bytes(data[starts[i] : ends[i]]).decode("utf-8", "replace") for i in alone]
-        for i, e in zip(alone, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            found[i] = np.array(e.ids, np.uint32)
-        joined = np.flatnonzero(joins)
-        group = np.cumsum(ends[joined] - starts[joined]) // JOINED_BYTES
-        for part in np.split(joined, np.flatnonzero(np.diff(group)) + 1) if len(joined) else []:
-            texts = [bytes(data[starts[i] : ends[i]]).decode("utf-8", "replace") for i in part]
-            places = np.cumsum([0, *map(len, texts)])
-            e = self.tokenizer.encode("".join(texts), add_special_tokens=False)
-            owner = np.searchsorted(places, np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids)), "right") - 1
-            for i, ids in zip(part, np.split(np.array(e.ids, np.uint32), np.searchsorted(owner, np.arange(1, len(part))))):
-                found[i] = ids
-        sizes[:] = [len(x) for x in found]
-        return np.concatenate([*found, np.zeros(0, np.uint32)]), sizes
+        order = np.argsort(joins, kind="stable")
+        raw = data.tobytes()
+        pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[order].tolist(), ends[order].tolist())]
+        until = np.cumsum([len(piece.encode()) for piece in pieces])
+        # Pieces that keep apart when joined are encoded as short texts, the others alone.
+        alone = len(pieces) - int(joins.sum())
+        cuts = [*range(alone), *(alone + np.flatnonzero(np.diff(until[alone:] // JOINED_BYTES, prepend=-1))).tolist(), len(pieces)]
+        texts = ["".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        # Every id stands for a fixed number of bytes, so the bytes tell whose it is.
+        last = np.searchsorted(np.cumsum(self.id_bytes[ids]), until, "right")
+        first, size = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        first[order], size[order] = np.r_[0, last[:-1]], np.diff(last, prepend=0)
+        return ids, first, size
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of all texts; a null text has no ids."""
@@ -79,8 +80,8 @@ class PieceTokenizer:
             if len(self.keys) + new.sum() > CACHED_PIECES and len(self.keys):
                 self._forget()
                 place[:], new[:] = 0, True
-            ids, sizes = self._encode(data, starts[one[new]], ends[one[new]])
-            first = len(self.ids) + np.cumsum(sizes) - sizes
+            ids, first, sizes = self._encode(data, starts[one[new]], ends[one[new]])
+            first += len(self.ids)
             self.keys, self.first, self.size = (
                 np.insert(old, place[new], more) for old, more in ((self.keys, keys[new]), (self.first, first), (self.size, sizes))
             )
