@@ -9,12 +9,17 @@ than ``grace_seconds`` newer than the capture's last frame (an event-time
 watermark per capture); captures still open when the stream ends are completed
 by :meth:`SetupDumpState.finalise`.  Completed captures are numbered over all
 their lines and written as one dump file each.  Should a message of a written
-capture still arrive, the capture is written again in that batch's folder, and
-the latest version is the one recorded in the ``done`` table.
+capture still arrive, the capture is written again.
+
+Every attempt writes into a folder of its own and is recorded in the ``done``
+table only when its files are in place, so a crash in between leaves files that
+no record names, and the replayed batch writes them anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +31,8 @@ from ringback.sources import schemas
 
 _LINES = "capture_file string, frame_number long, value string, batch_id long"
 _SEEN = "capture_file string, last_time double, batch_id long"
-_DONE = "capture_file string, batch_id long"
+# Steps order the records: batch b has step 2b, and an end of the stream after it 2b + 1.
+_DONE = "capture_file string, folder string, step long"
 
 DEFAULT_GRACE_SECONDS = 3600
 
@@ -50,36 +56,40 @@ class SetupDumpState:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
-    def numbered_lines(self, spark: SparkSession) -> DataFrame:
-        """All extracted lines so far with line numbers over each whole capture."""
-        lines = self._read(spark, self.lines, _LINES).drop("batch_id").dropDuplicates(["capture_file", "frame_number"])
+    def numbered_lines(self, spark: SparkSession, captures: DataFrame | None = None) -> DataFrame:
+        """Extracted lines so far, of ``captures`` or of all, with line numbers over each whole capture."""
+        lines = self._read(spark, self.lines, _LINES).drop("batch_id")
+        if captures is not None:
+            lines = lines.join(captures, "capture_file", "left_semi")
         part = F.col("frame_number") - F.pmod(F.col("frame_number"), F.lit(messages.FRAME_BLOCK))
         n = with_running_count(
-            lines, ["capture_file"], [F.col("frame_number").asc_nulls_last()], part, F.lit(True), "line_number"
+            lines.dropDuplicates(["capture_file", "frame_number"]),
+            ["capture_file"],
+            [F.col("frame_number").asc_nulls_last()],
+            part,
+            F.lit(True),
+            "line_number",
         )
         return n.select(F.concat("capture_file", F.lit(".txt")).alias("source_file"), "line_number", "value")
 
     def written_dumps(self, spark: SparkSession) -> DataFrame:
-        """Latest written version of each capture's dump: ``capture_file``, ``folder``."""
-        done = self._read(spark, self.done, _DONE).groupBy("capture_file").agg(F.max("batch_id").alias("b"))
-        return done.select("capture_file", F.concat(F.lit(f"{self.dumps}/batch-"), F.col("b").cast("string")).alias("folder"))
+        """Where the latest dump of each capture is: ``capture_file``, ``folder``.  One without call setups has none."""
+        latest = self._read(spark, self.done, _DONE).groupBy("capture_file").agg(F.max_by("folder", "step").alias("folder"))
+        return latest.where(F.col("folder").isNotNull())
 
-    def _write(self, spark: SparkSession, captures: DataFrame, batch_id: int) -> None:
-        """Write dump files of ``captures`` under this batch and record them as done."""
+    def _write(self, spark: SparkSession, captures: DataFrame, step: int) -> None:
+        """Write dump files of ``captures`` into a new folder, then record them as done."""
         if captures.isEmpty():
             return
-        numbered = self.numbered_lines(spark).join(
-            captures.select(F.concat(F.col("capture_file"), F.lit(".txt")).alias("source_file")), "source_file", "left_semi"
-        )
-        out = f"{self.dumps}/batch-{batch_id}"
-        if not self._exists(spark, out):
-            write_named_text_files(numbered, out, "source_file", ["line_number"], "value")
+        out = f"{self.dumps}/{uuid.uuid4().hex}"
+        write_named_text_files(self.numbered_lines(spark, captures), out, "source_file", ["line_number"], "value")
+        with_lines = self._read(spark, self.lines, _LINES).select("capture_file").distinct().withColumn("folder", F.lit(out))
         (
-            captures.select("capture_file")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            captures.join(with_lines, "capture_file", "left")
+            .select("capture_file", "folder", F.lit(step).cast("long").alias("step"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("step")
             .parquet(self.done)
         )
 
@@ -102,20 +112,20 @@ class SetupDumpState:
         seen = self._read(spark, self.seen, _SEEN).where(F.col("batch_id") <= batch_id)
         last = seen.groupBy("capture_file").agg(F.max("last_time").alias("last_time"))
         horizon = seen.agg((F.max("last_time") - F.lit(self.grace_seconds)).alias("horizon"))
-        done = self._read(spark, self.done, _DONE).where(F.col("batch_id") < batch_id).select("capture_file").distinct()
+        done = self._read(spark, self.done, _DONE).where(F.col("step") < 2 * batch_id).select("capture_file").distinct()
         closed = last.crossJoin(F.broadcast(horizon)).where(F.col("last_time") < F.col("horizon")).select("capture_file")
         newly_closed = closed.join(done, "capture_file", "left_anti")
         touched_done = seen.where(F.col("batch_id") == batch_id).select("capture_file").join(done, "capture_file", "left_semi")
-        self._write(spark, newly_closed.unionByName(touched_done).distinct(), batch_id)
+        self._write(spark, newly_closed.unionByName(touched_done).distinct(), 2 * batch_id)
 
     def finalise(self, spark: SparkSession) -> None:
-        """Complete every capture still open (call when the stream has ended)."""
+        """Complete every capture still open (call when the stream has ended; it may go on afterwards)."""
         seen = self._read(spark, self.seen, _SEEN)
         last_batch = seen.agg(F.max("batch_id")).first()[0]
         open_captures = seen.select("capture_file").distinct().join(
             self._read(spark, self.done, _DONE).select("capture_file"), "capture_file", "left_anti"
         )
-        self._write(spark, open_captures, (last_batch or 0) + 1)
+        self._write(spark, open_captures, 2 * (last_batch or 0) + 1)
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:

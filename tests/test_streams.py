@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from ringback.operators import changedir
 from ringback.operators import messages as message_ops
 from ringback.sources import schemas
@@ -84,11 +86,49 @@ def test_setup_extraction_writes_each_capture_completely(spark, tmp_path):
         message_streams.start_setup_extraction(spark, stream, state, ck).awaitTermination()
     state.finalise(spark)
 
-    want = message_ops.extract_call_setup_dumps(spark.createDataFrame(everything, schemas.SIGNAL_MESSAGES))
-    want_files = {}
-    for r in want.orderBy("source_file", "line_number").collect():
-        want_files.setdefault(r.source_file, []).append(r.value)
+    assert set(_written_dumps(spark, state)) == {"c1.pcap", "c2.pcap"}
+    _check_dumps(spark, state, everything)
+
+
+def _written_dumps(spark, state):
+    """Lines of every recorded dump file; fails if one is not there."""
+    found = {}
     for r in state.written_dumps(spark).collect():
         with open(os.path.join(r.folder.replace("file:", ""), f"{r.capture_file}.txt")) as f:
-            assert f.read().splitlines() == want_files[f"{r.capture_file}.txt"]
-    assert {r.capture_file for r in state.written_dumps(spark).collect()} == {"c1.pcap", "c2.pcap"}
+            found[r.capture_file] = f.read().splitlines()
+    return found
+
+
+def _check_dumps(spark, state, rows):
+    """The recorded dumps are those of the batch job over all messages."""
+    want = {}
+    lines = message_ops.extract_call_setup_dumps(spark.createDataFrame(rows, schemas.SIGNAL_MESSAGES))
+    for r in lines.orderBy("source_file", "line_number").collect():
+        want.setdefault(r.source_file.removesuffix(".txt"), []).append(r.value)
+    assert _written_dumps(spark, state) == want
+
+
+def test_setup_extraction_survives_a_crash_and_goes_on_after_its_end(spark, tmp_path, monkeypatch):
+    # Made-up captures; c0 has no call setup, so it has no dump.
+    first = [_message("c0.pcap", 1, T0, setup=False), _message("c1.pcap", 1, T0), _message("c2.pcap", 1, T0 + 7200)]
+    second = [_message("c2.pcap", 2, T0 + 7201), _message("c3.pcap", 1, T0 + 7202)]
+    third = [_message("c4.pcap", 1, T0 + 20000)]
+    state = message_streams.SetupDumpState(str(tmp_path / "state"), grace_seconds=3600)
+
+    def crash(lines, out, *_):
+        spark.range(1).write.parquet(out)
+        raise RuntimeError("stopped while writing")
+
+    with monkeypatch.context() as m:
+        m.setattr(message_streams, "write_named_text_files", crash)
+        with pytest.raises(RuntimeError):
+            state.process_batch(spark.createDataFrame(first, schemas.SIGNAL_MESSAGES), 0)
+    assert _written_dumps(spark, state) == {}
+    state.process_batch(spark.createDataFrame(first, schemas.SIGNAL_MESSAGES), 0)
+    assert set(_written_dumps(spark, state)) == {"c1.pcap"}
+    state.finalise(spark)
+    _check_dumps(spark, state, first)
+    for i, batch in enumerate((second, third), 1):
+        state.process_batch(spark.createDataFrame(batch, schemas.SIGNAL_MESSAGES), i)
+    state.finalise(spark)
+    _check_dumps(spark, state, first + second + third)
