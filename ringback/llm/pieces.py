@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from ringback.llm import text as T
 
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 4_000_000
 JOINED_BYTES = 1 << 8
 
 

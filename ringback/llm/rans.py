@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 256
+LANES = 2048
 SEGMENT = LANES * 128
 PRECISION = 20
 LOW = np.uint64(1 << 31)

@@ -2,7 +2,7 @@
 
 A store is a folder with two Parquet tables.  ``frequencies`` holds how often each id
 occurs in the whole corpus.  ``blocks`` holds the ids of all documents in ascending
-order of their ids, some 260,000 to a block, coded as :mod:`ringback.llm.rans` says,
+order of their ids, some 520,000 to a block, coded as :mod:`ringback.llm.rans` says,
 with the place of the block in the corpus, its documents and a checksum.
 """
 
@@ -22,7 +22,7 @@ from ringback.llm import text as T
 from ringback.llm.pieces import PieceTokenizer
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 19
 RAW = "part int, block int, start long, doc_ids array<long>, sizes array<long>, n_tokens long, ids binary"
 CODED = "part int, block int, start long, n_tokens long, doc_ids array<long>, sizes array<long>, words binary, states binary, places binary, crc32 long"
 _tokenizers: dict[str, PieceTokenizer] = {}
