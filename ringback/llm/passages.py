@@ -69,6 +69,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(batch["found"].is_valid())
+        if not batch.num_rows:
+            continue
         docs = batch["doc_id"].to_numpy(zero_copy_only=False)
         for a, b in T.slices(batch["text"]):
             part = batch.slice(a, b - a)
@@ -120,7 +123,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("key")
     anchors = known.mapInArrow(_anchors, NOTES).withColumn("n", F.count("*").over(same)).where("found is not null or n > 1")
     asked = anchors.groupBy("doc_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
-    windows = known.join(asked, "doc_id").select("doc_id", "text", "found").mapInArrow(_windows, NOTES)
+    # Both joins with the texts are left joins of the same rows, so that Spark shuffles the texts only once.
+    windows = docs.join(asked, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_windows, NOTES)
     later = windows.withColumn("first", F.min("doc_id").over(same)).where("found is not null or doc_id > first")
     gone = later.groupBy("doc_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_removed, "doc_id long, n_words long, n_removed long, kept string")

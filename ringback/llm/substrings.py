@@ -76,6 +76,9 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     and the row with the bytes belongs to no text.
     """
     for batch in batches:
+        batch = batch.filter(batch["found"].is_valid())
+        if not batch.num_rows:
+            continue
         for a, b in T.slices(batch["text"]):
             part = batch.slice(a, b - a)
             texts = T.texts_of(part["text"])
@@ -211,7 +214,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     notes = known.mapInArrow(_notes, "key long, row_id long, found long")
     shared = notes.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("found is not null or n > 1")
     asked = shared.groupBy("row_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
-    contexts = known.join(asked, "row_id").select("row_id", "text", "found").mapInArrow(_contexts, "key long, row_id long, place int, before int, around binary")
+    # Both joins with the texts are left joins of the same rows, so that Spark shuffles the texts only once.
+    contexts = docs.join(asked, "row_id", "left").select("doc_id", "row_id", "text", "found").mapInArrow(_contexts, "key long, row_id long, place int, before int, around binary")
     spans = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(_spans, "row_id long, start int, end int")
     gone = spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return docs.join(gone, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
