@@ -49,13 +49,19 @@ class PieceTokenizer:
         """(ids, first, size): ids of all pieces, and where those of each piece begin and how many they are."""
         joins = (data[starts] <= 0x20) & solid_ends(data)[ends - 1]
         order = np.argsort(joins, kind="stable")
-        raw = data.tobytes()
-        pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[order].tolist(), ends[order].tolist())]
-        until = np.cumsum([len(piece.encode()) for piece in pieces])
+        sizes = (ends - starts)[order]
+        raw = data[T.ragged(starts[order], sizes)].tobytes()
+        until = np.cumsum(sizes)
+        try:
+            raw.decode()
+        except UnicodeDecodeError:  # broken characters are read as U+FFFD
+            pieces = [raw[a:b].decode("utf-8", "replace").encode() for a, b in zip((until - sizes).tolist(), until.tolist())]
+            raw, until = b"".join(pieces), np.cumsum([*map(len, pieces)])
         # Pieces that keep apart when joined are encoded as short texts, the others alone.
-        alone = len(pieces) - int(joins.sum())
-        cuts = [*range(alone), *(alone + np.flatnonzero(np.diff(until[alone:] // JOINED_BYTES, prepend=-1))).tolist(), len(pieces)]
-        texts = ["".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        last = until // JOINED_BYTES != np.r_[until[1:] // JOINED_BYTES, -1]
+        last[: len(until) - int(joins.sum())] = True
+        cuts = [0, *until[last].tolist()]
+        texts = [raw[a:b].decode() for a, b in zip(cuts, cuts[1:])]
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         # Every id stands for a fixed number of bytes, so the bytes tell whose it is.
         last = np.searchsorted(np.cumsum(self.id_bytes[ids]), until, "right")

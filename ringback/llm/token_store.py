@@ -23,7 +23,7 @@ from ringback.llm.pieces import PieceTokenizer
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
 BLOCK_TOKENS = 1 << 19
-RAW = "part int, block int, start long, doc_ids array<long>, sizes array<long>, n_tokens long, ids binary"
+RAW = "part int, block int, start long, doc_ids array<long>, sizes array<long>, n_tokens long, ids binary, used array<long>, uses array<long>"
 CODED = "part int, block int, start long, n_tokens long, doc_ids array<long>, sizes array<long>, words binary, states binary, places binary, crc32 long"
 _tokenizers: dict[str, PieceTokenizer] = {}
 
@@ -40,17 +40,23 @@ def _tokenize(path: str, end_id: int):
             _tokenizers[path] = PieceTokenizer(path)
         tokenizer = _tokenizers[path]
         part, block, start, docs, sizes, held = TaskContext.get().partitionId(), 0, 0, [], [], []
+        counts = np.zeros(max(len(tokenizer.id_bytes), end_id + 1), np.int64)
 
-        def packed() -> pa.RecordBatch:
+        def packed(**more) -> pa.RecordBatch:
             ids = np.concatenate(held)
-            return _batch([{"part": part, "block": block, "start": start, "doc_ids": docs, "sizes": sizes, "n_tokens": len(ids), "ids": ids.astype("<u4" if ids.max() >> 16 else "<u2").tobytes()}], RAW)
+            packed_ids = ids.astype("<u4" if ids.max() >> 16 else "<u2").tobytes()
+            return _batch([{"part": part, "block": block, "start": start, "doc_ids": docs, "sizes": sizes, "n_tokens": len(ids), "ids": packed_ids} | more], RAW)
 
         for batch in batches:
             names, column = batch["doc_id"].to_pylist(), batch["text"]
             for a, b in T.slices(column):
                 ids, offsets = tokenizer.encode(column.slice(a, b - a))
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                counts += np.bincount(ids, minlength=len(counts))
                 while a < b:
+                    if sum(map(len, held)) >= BLOCK_TOKENS:
+                        yield packed()
+                        block, start, docs, sizes, held = block + 1, start + sum(map(len, held)), [], [], []
                     i = len(offsets) - 1 - (b - a)
                     room = BLOCK_TOKENS - sum(map(len, held))
                     upto = min(len(offsets) - 1, max(i + 1, int(np.searchsorted(offsets, offsets[i] + room))))
@@ -58,11 +64,9 @@ def _tokenize(path: str, end_id: int):
                     docs += names[a : a + upto - i]
                     sizes += np.diff(offsets[i : upto + 1]).tolist()
                     a += upto - i
-                    if sum(map(len, held)) >= BLOCK_TOKENS:
-                        yield packed()
-                        block, start, docs, sizes, held = block + 1, start + sum(map(len, held)), [], [], []
-        if held:
-            yield packed()
+        if held:  # the last block of a task also says how often the task met each id
+            used = np.flatnonzero(counts)
+            yield packed(used=used.tolist(), uses=counts[used].tolist())
 
     return run
 
@@ -71,17 +75,6 @@ def _ids(row: dict) -> np.ndarray:
     return np.frombuffer(row["ids"], "<u2" if len(row["ids"]) == 2 * row["n_tokens"] else "<u4")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            own = np.bincount(_ids(row), minlength=len(total))
-            own[: len(total)] += total
-            total = own
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
-
-
 def _encode(counts, begins):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rans.Frequencies.of(counts.value)
@@ -136,13 +129,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int = 0
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(_tokenize(tokenizer_path, end_id), RAW).write.option("compression", "zstd").parquet(raw)
     blocks = spark.read.schema(RAW).parquet(raw)
-    counts = blocks.select("n_tokens", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = blocks.select(F.explode(F.arrays_zip("used", "uses")).alias("c")).groupBy(F.col("c.used").alias("id")).agg(F.sum("c.uses").alias("n"))
     counts.coalesce(1).write.parquet(f"{out}/frequencies")
     # One number for each task that tokenised: where its first block begins in the corpus.
     sizes = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).toPandas().sort_values("part")
     begins = dict(zip(sizes["part"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
     encode = _encode(_frequencies(spark, out), spark.sparkContext.broadcast(begins))
-    blocks.mapInArrow(encode, CODED).write.option("compression", "uncompressed").parquet(f"{out}/blocks")
+    blocks.drop("used", "uses").mapInArrow(encode, CODED).write.option("compression", "uncompressed").parquet(f"{out}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
