@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from ringback.llm import text as T
@@ -79,7 +80,11 @@ class PieceTokenizer:
         cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.r_[starts[1:], len(data)]
-        keys, one, which = np.unique(T.span_hashes(data, starts, ends, T.ALL_BYTES), return_index=True, return_inverse=True)
+        which, keys = pd.factorize(T.span_hashes(data, starts, ends, T.ALL_BYTES))
+        one = np.zeros(len(keys), np.int64)
+        one[which] = np.arange(len(which))
+        order = np.argsort(keys)
+        keys, one = keys[order], one[order]
         place = np.searchsorted(self.keys, keys)
         new = np.r_[self.keys, np.uint64(0)][place] != keys
         if new.any():
@@ -92,7 +97,9 @@ class PieceTokenizer:
                 np.insert(old, place[new], more) for old, more in ((self.keys, keys[new]), (self.first, first), (self.size, sizes))
             )
             self.ids = np.r_[self.ids, ids]
-        at = np.searchsorted(self.keys, keys)[which]
+        at = np.zeros(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys)
+        at = at[which]
         sizes = self.size[at].astype(np.int64)
         before = np.r_[0, np.cumsum(sizes)]
         return self.ids[T.ragged(self.first[at], sizes)], before[np.searchsorted(starts, texts.offsets)]

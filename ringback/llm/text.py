@@ -58,15 +58,16 @@ POWERS = _powers(BASE, BLOCK + 1)
 INVERSES = _powers(pow(BASE, -1, 2**64), BLOCK + 1)
 
 
-def _sums(symbols: np.ndarray, points: np.ndarray, table: np.ndarray | None) -> np.ndarray:
-    """For each of the sorted ``points`` p, the sum of symbol[i] * BASE**i over i < p."""
-    out = np.zeros(len(points), np.uint64)
+def _sums(symbols: np.ndarray, table: np.ndarray | None, *points: np.ndarray) -> list[np.ndarray]:
+    """For each p in each of the sorted arrays ``points``, the sum of symbol[i] * BASE**i over i < p."""
+    out = [np.zeros(len(p), np.uint64) for p in points]
     carry, scale = np.zeros(1, np.uint64), np.ones(1, np.uint64)
     for b in range(0, len(symbols), BLOCK):
         part = symbols[b : b + BLOCK]
         s = np.cumsum((part if table is None else table[part]) * POWERS[: len(part)])
-        lo, hi = np.searchsorted(points, (b, b + len(part)), "right")
-        out[lo:hi] = carry + scale * s[points[lo:hi] - b - 1]
+        for p, sums in zip(points, out):
+            lo, hi = np.searchsorted(p, (b, b + len(part)), "right")
+            sums[lo:hi] = carry + scale * s[p[lo:hi] - b - 1]
         carry, scale = carry + scale * s[-1:], scale * POWERS[BLOCK:]
     return out
 
@@ -76,8 +77,8 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, table
     if not len(starts):
         return np.zeros(0, np.uint64)
     far = _powers(int(INVERSES[BLOCK]), int(starts[-1]) // BLOCK + 2)
-    sums = _sums(symbols, ends, table) - _sums(symbols, starts, table)
-    return mix(sums * INVERSES[starts % BLOCK] * far[starts // BLOCK])
+    before, upto = _sums(symbols, table, starts, ends)
+    return mix((upto - before) * INVERSES[starts % BLOCK] * far[starts // BLOCK])
 
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
