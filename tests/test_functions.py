@@ -1,12 +1,13 @@
 """Hand-worked cases for number normalisation, release causes, line parsing and time text."""
 
-import math
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringback.functions import fields as fx
-from ringback.functions.dumptext import epoch_text_value
+from ringback.functions.dumptext import epoch_text
 from ringback.functions.numbers import normalize_number, normalize_outcome
 from ringback.functions.release import release_cause_code, release_status
 from ringback.functions.timeconv import epoch_micros, report_time_text
@@ -163,11 +164,15 @@ def test_report_time_text(spark):
     assert got == ["2023-11-14 22:14:20+00:00", "2023-11-14 23:15:19.500000+00:00"]
 
 
-def test_epoch_dump_text():
-    assert epoch_text_value(1772409615.2563915) == "1772409615.256391500"
-    assert epoch_text_value(1700000000.0) == "1700000000.000000000"
-    assert epoch_text_value(float("nan")) is None
-    assert math.isclose(float(epoch_text_value(0.1)), 0.1)
+def test_epoch_dump_text(spark):
+    rng = random.Random(4)
+    times = [1772409615.2563915, 1700000000.0, 0.1, 5e-10, 1.5e-9, 0.0, -12.75, 2.0**33 + 0.1, 1e13 + 0.3, 1e17]
+    times += [rng.uniform(1.2e9, 2.1e9) for _ in range(20_000)] + [round(rng.uniform(0, 2.1e9), rng.randrange(8)) for _ in range(5_000)]
+    got = spark.createDataFrame([(x,) for x in times], "x double").select("x", epoch_text("x").alias("s")).collect()
+    assert {r.x: r.s for r in got} == {x: format(Decimal(repr(x)).quantize(Decimal("1e-9"), ROUND_HALF_EVEN), "f") for x in times}
+    assert got[0].s == "1772409615.256391500"
+    odd = spark.createDataFrame([(None,), (float("nan"),), (float("inf"),), (-float("inf"),), (1e30,)], "x double")
+    assert [r.s for r in odd.select(epoch_text("x").alias("s")).collect()] == [None] * 5
 
 
 def test_times_print_in_utc_whatever_the_session_zone(spark):
