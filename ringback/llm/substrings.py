@@ -25,27 +25,37 @@ from ringback.session import ensure_checkpoint_dir
 
 LENGTH = 200
 GRAM = 32
-PLACES = 24
+PLACES = 20
 
 
 def anchors(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, places, starts, ends): anchors, and the stretch of all 200-byte strings each stands for."""
-    n = len(texts.data)
-    left = np.repeat(texts.offsets[1:], np.diff(texts.offsets)) - np.arange(n)
-    valid = np.flatnonzero(left >= LENGTH)
-    if not len(valid):
-        return (np.zeros(0, np.uint64),) + (valid,) * 3
-    at = np.arange(n - GRAM + 1)
-    hashes = T.span_hashes(texts.data, at, at + GRAM, T.ALL_BYTES)
-    low = hashes >> np.uint64(PLACES) << np.uint64(PLACES) | at.astype(np.uint64)
-    span, width = 1, LENGTH - GRAM + 1
-    while span < width:  # the lowest of ever longer runs; ties go to the first
-        step = min(span, width - span)
-        low = np.minimum(low[:-step], low[step:])
-        span += step
-    _, first, count = np.unique(low[valid], return_index=True, return_counts=True)
-    first, places = valid[first], (low[valid[first]] & np.uint64((1 << PLACES) - 1)).astype(np.int64)
-    return hashes[places], places, first, first + count - 1 + LENGTH
+    """(hashes, places, starts, ends): anchors in order, and the stretch of all 200-byte strings each stands for.
+
+    The strings are taken in blocks that overlap by all but one of their bytes, so that places within a block
+    fit into ``PLACES`` bits however long a text is.
+    """
+    none = np.zeros(0, np.int64)
+    found, stride = [(none.view(np.uint64), none, none, none)], (1 << PLACES) - LENGTH + 1
+    for begin in range(0, len(texts.data) - LENGTH + 1, stride):
+        data = texts.data[begin : begin + (1 << PLACES)]
+        at = np.arange(len(data) - GRAM + 1)
+        hashes = T.span_hashes(data, at, at + GRAM, T.ALL_BYTES)
+        low = hashes >> np.uint64(PLACES) << np.uint64(PLACES) | at.astype(np.uint64)
+        span, width = 1, LENGTH - GRAM + 1
+        while span < width:  # the lowest of ever longer runs; ties go to the first
+            step = min(span, width - span)
+            low = np.minimum(low[:-step], low[step:])
+            span += step
+        left = np.repeat(texts.offsets[1:], np.diff(np.clip(texts.offsets, begin, begin + len(low)))) - np.arange(begin, begin + len(low))
+        valid = np.flatnonzero(left >= LENGTH)
+        places = (low[valid] & np.uint64((1 << PLACES) - 1)).astype(np.int64)
+        new = places[1:] != places[:-1]
+        first, last = np.r_[True, new][: len(valid)], np.r_[new, True][: len(valid)]
+        found.append((hashes[places[first]], begin + places[first], begin + valid[first], begin + valid[last]))
+    hashes, places, first, last = map(np.concatenate, zip(*found))
+    new = places[1:] != places[:-1]  # strings on both sides of a block's end can have the same anchor
+    begins, ends = np.r_[True, new][: len(places)], np.r_[new, True][: len(places)]
+    return hashes[begins], places[begins], first[begins], last[ends] + LENGTH
 
 
 def _notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +95,6 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, places, starts, ends = anchors(texts)
             owner = np.searchsorted(texts.offsets, places, "right") - 1
             shared = np.flatnonzero(T.member(hashes, owner, part["found"]))
-            shared = shared[np.argsort(places[shared])]
             hashes, places, starts, ends, owner = (x[shared] for x in (hashes, places, starts, ends, owner))
             around = T.span_hashes(texts.data, starts, ends, T.ALL_BYTES) ^ T.mix((places - starts).astype(np.uint64))
             _, one, which, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)

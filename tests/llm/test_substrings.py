@@ -1,6 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from ringback.llm import substrings as S
+from ringback.llm import text as T
 
 
 def brute_force(docs):
@@ -33,6 +36,19 @@ def test_matches_brute_force(spark):
         assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == brute_force(docs)
 
 
+def test_anchors_do_not_depend_on_the_length_of_a_text(monkeypatch):
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh \n", k=S.LENGTH))
+    long = "".join(rng.choices("abcdefgh \n", k=6000)) + passage
+    texts = T.texts_of(pa.array(["x" + passage, "", "ab " * 700, long, "short"]))
+    whole = [x.tolist() for x in S.anchors(texts)]
+    monkeypatch.setattr(S, "PLACES", 9)
+    hashes, places, starts, ends = found = [x.tolist() for x in S.anchors(texts)]
+    assert found == whole
+    of = lambda start: next((h, p - start) for h, p, a, b in zip(hashes, places, starts, ends) if a <= start and start + S.LENGTH <= b)
+    assert of(1) == of(int(texts.offsets[4]) - S.LENGTH)
+
+
 def test_prefix_intervals_are_the_tree_of_shared_beginnings():
     assert sorted(S.prefix_intervals([2, 5, 5, 1])) == [(1, 0, 4), (2, 0, 3), (5, 1, 3)]
     assert list(S.prefix_intervals([0, 0])) == []
