@@ -2,8 +2,8 @@
 
 Each source gets a repetition rate, its target size over its present size.  A document
 appears as often as a Poisson variable with that mean says; the variable is read off a
-hash of the document's id, so the same run always gives the same mix, and no document
-needs to know of any other.  The copies are then put in a random global order.
+hash of the document's id, or of its text if it has none, so the same run always gives
+the same mix, and no document needs to know of any other.  The copies are then put in a random global order.
 """
 
 from __future__ import annotations
@@ -49,22 +49,27 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, total_bytes: int | Non
     return both.crossJoin(F.broadcast(sums)).select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
+def _draw(seed: int, *more: str) -> Column:
+    """A hash of each row's id and ``more``.  Null ids and empty lists add nothing to it: only rows without an id add their text."""
+    return F.xxhash64(F.lit(seed), "doc_id", *more, F.filter(F.array("text"), lambda _: F.col("doc_id").isNull()))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, total_bytes: int | None = None, seed: int = 17) -> DataFrame:
     """Copies of ``docs`` in random order, sources in proportion to ``weights`` (source, weight), plus ``copy`` from 1.
 
     Sizes count in bytes of text.  A null source is a source of its own; one that has no text at all gets
-    no copies, as does one without a weight.  Rows with equal ids get the same number of copies.  A
-    column already named ``copy`` is replaced.
+    no copies, as does one without a weight.  Rows with equal ids get the same number of copies, as do
+    rows without an id that have equal texts.  A column already named ``copy`` is replaced.
     """
     table = repetition_rates(docs, weights, total_bytes).select(F.col("source").alias("_source"), _poisson_steps(F.col("rate")).alias("_steps"))
     if table.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
     else:
         table = table.checkpoint()  # a plain table on this side lets Spark split the hot sources of the other
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    chance = (F.shiftrightunsigned(_draw(seed), 11) + 0.5) / float(1 << 53)
     copies = F.size(F.filter("_steps", lambda s: s <= chance))
     drawn = docs.drop("copy").join(table, F.col("source").eqNullSafe(F.col("_source")))
     drawn = drawn.withColumn("_copies", copies).where("_copies > 0").drop("_source", "_steps")
     drawn = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+    order = _draw(seed + 1, "copy")
     return drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")

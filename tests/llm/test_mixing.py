@@ -40,3 +40,10 @@ def test_odd_rows(spark):
     assert M.mix_sources(docs, weights).count() == 0
     assert M.mix_sources(docs.limit(0), weights).columns == ["doc_id", "text", "source", "copy"]
     assert {r.source for r in M.smoothed_weights(docs).collect()} == {"s", None}
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.format_string("%04d", "id").alias("text"), F.when(F.col("id") < 1000, "a").otherwise("b").alias("source"))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    counts = {r.source: r["count"] for r in M.mix_sources(docs, weights).groupBy("source").count().collect()}
+    assert 400 < counts["a"] < 600 and 1350 < counts["b"] < 1650
