@@ -54,6 +54,11 @@ def _draw(seed: int, *more: str) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", *more, F.filter(F.array("text"), lambda _: F.col("doc_id").isNull()))
 
 
+def random_place(seed: int = 17) -> Column:
+    """What :func:`mix_sources` sorts its rows by, to bring them in random order again later."""
+    return _draw(seed + 1, "copy")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, total_bytes: int | None = None, seed: int = 17) -> DataFrame:
     """Copies of ``docs`` in random order, sources in proportion to ``weights`` (source, weight), plus ``copy`` from 1.
 
@@ -71,5 +76,4 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_bytes: int | None = N
     drawn = docs.drop("copy").join(table, F.col("source").eqNullSafe(F.col("_source")))
     drawn = drawn.withColumn("_copies", copies).where("_copies > 0").drop("_source", "_steps")
     drawn = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
-    order = _draw(seed + 1, "copy")
-    return drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return drawn.withColumn("_order", random_place(seed)).repartition("_order").sortWithinPartitions("_order").drop("_order")

@@ -2,7 +2,7 @@
 
 A store is a folder with two Parquet tables.  ``frequencies`` holds how often each id
 occurs in the whole corpus.  ``blocks`` holds the ids of all documents in ascending
-order of their ids, some 520,000 to a block, coded as :mod:`ringback.llm.rans` says,
+order of their ids or of a given column, some 520,000 to a block, coded as :mod:`ringback.llm.rans` says,
 with the place of the block in the corpus, its documents and a checksum.
 """
 
@@ -117,16 +117,19 @@ def _frequencies(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(counts)
 
 
-def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int = 0) -> None:
+def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int = 0, order: str | None = None) -> None:
     """Tokenise whole texts of ``docs`` (doc_id, text) into a new store at ``out``.
 
     Each document ends with ``end_id``; a null or empty text is that id alone.  Documents go by
-    ascending id, a null id first, and rows with equal ids by text.
+    ascending id, a null id first, and rows with equal ids by text; if ``order`` names a column, they go by that first.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     raw = new_work_dir(spark, "tokens")
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    columns, keys = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text")], ["doc_id", "text"]
+    if order is not None:
+        columns, keys = [*columns, F.col(order).alias("_order")], ["_order", *keys]
+    ordered = docs.select(*columns).repartitionByRange(keys[0]).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(_tokenize(tokenizer_path, end_id), RAW).write.option("compression", "zstd").parquet(raw)
     blocks = spark.read.schema(RAW).parquet(raw)
     counts = blocks.select(F.explode(F.arrays_zip("used", "uses")).alias("c")).groupBy(F.col("c.used").alias("id")).agg(F.sum("c.uses").alias("n"))
