@@ -3,8 +3,9 @@
 Every document becomes the set of its n-grams, as hashes in one global order.  Equal
 sets are handled once, however many documents have them.  The order is cut into more
 segments than similar sets can have differences, so two similar sets agree entirely
-on some segment; sets that share a segment meet in a group.  Each group is joined in a
-prefix tree (:mod:`ringback.llm.trie`), which finds exactly the similar ones.  Linked
+on some segment; sets that share a segment meet in a group.  In small sets that segment
+may be empty, so these meet by single n-grams instead: the first few in the order, of
+which two similar sets always share one.  Each group is joined in a prefix tree (:mod:`ringback.llm.trie`), which finds exactly the similar ones.  Linked
 documents are then connected into components.
 
 N-grams are told apart by 52 bits of their hash, and segments by 64.
@@ -27,6 +28,7 @@ from ringback.session import ensure_checkpoint_dir
 BITS = 52
 SPARE_SEGMENTS = 4
 LEAST_SEGMENTS = 16
+SMALL_SET = 16
 CLASS_GROWTH = 1.3
 BLOCK_SETS = 20_000
 JOIN_TOKENS = 1 << 20
@@ -66,23 +68,29 @@ def _identify(n: int):
 
 
 def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, owners): hashes of the sets' segments, such that similar sets have an equal one.
+    """(keys, owners): hashes of n-grams or segments of the sets, such that similar sets have an equal one.
 
-    The number of segments follows from the size of the smaller set of a pair, in classes; a set takes
-    part in its own class and in those of the smaller sets it may be similar to.
+    Where the smaller set of a pair has up to ``SMALL_SET`` n-grams, the keys are the n-grams with which each
+    set begins, as many as it can have besides those it must share, and one more.  Above that, they are
+    segments.  Their number follows from the size of the smaller set, in classes; a set takes part in its own
+    class and in those of the smaller sets it may be similar to.  Only segments with n-grams have keys: from 80
+    percent up, the chance that similar sets have none of these in common is below one in a billion.
     """
     if not len(tokens):
         return tokens, np.zeros(0, np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     of_size = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_GROWTH) + 1e-9).astype(np.int64)
-    lowest = np.floor(np.log(np.maximum(np.ceil(sizes * percent / 100), 1)) / np.log(CLASS_GROWTH) + 1e-9).astype(np.int64)
-    mixed, keys, owners = T.mix(tokens), [], []
+    lowest = np.floor(np.log(np.maximum(np.ceil(sizes * percent / 100), SMALL_SET + 1)) / np.log(CLASS_GROWTH) + 1e-9).astype(np.int64)
+    mixed, common = T.mix(tokens), -(-sizes * percent // 100)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begin = np.flatnonzero((common <= SMALL_SET)[owner] & (place <= (sizes - common)[owner]))
+    keys, owners = [T.mix(mixed[begin])], [owner[begin]]
     for step in range(int((of_size - lowest).max(initial=0)) + 1):
         kind = of_size - step
         largest = CLASS_GROWTH ** (kind + 1.0)
         differences = (100 - percent) / (100 + percent) * largest * (1 + 100 / percent)
         segments = np.maximum(np.ceil(differences) + SPARE_SEGMENTS, LEAST_SEGMENTS)
-        at = np.flatnonzero((kind >= lowest)[owner])
+        at = np.flatnonzero(((kind >= lowest) & (sizes > SMALL_SET))[owner])
         if not len(at):
             continue
         segment = (tokens[at] / float(1 << BITS) * segments[owner[at]]).astype(np.int64)

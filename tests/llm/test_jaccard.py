@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ringback.llm import jaccard as J
@@ -50,6 +51,17 @@ def test_matches_brute_force(spark, monkeypatch, n, percent, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({x for *_, x in expected})
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_small_similar_sets_share_a_key_wherever_their_ngrams_lie(percent):
+    rng = random.Random(4)
+    for small in range(1, J.SMALL_SET + 1):
+        for large in range(small, small * 100 // percent + 1):
+            both = rng.sample(range(10_000), large)  # all in the first segment
+            sets = [sorted(both), sorted(both[:small])]
+            keys, owners = J.segment_keys(np.array(sum(sets, []), np.uint64), np.array([large, small]), percent)
+            assert {*keys[owners == 0].tolist()} & {*keys[owners == 1].tolist()}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "d"), (3, "a b c"), (3, "zz"), (1, "zz")], "doc_id long, text string")
     assert sorted(map(str, (tuple(r) for r in J.near_duplicates(docs).collect()))) == sorted(map(str, [(None, 1, 3), (None, 1, None), (3, 1, 3), (3, 1, 1), (1, 1, 1)]))
