@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, substrings, token_store
+from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, substrings, token_store, wordpieces
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 
 
@@ -84,3 +85,15 @@ def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many bytes of each document lie in strings that occur elsewhere, and a digest of the rest."""
     done = substrings.remove_repeated_substrings(documents(spark, base_dir))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, with digests of the ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    done = wordpieces.encode_and_decode(documents(spark, base_dir), model)
+    return done.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -9,6 +9,7 @@ being encoded again.  The ids equal those of encoding the whole text.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -28,23 +29,60 @@ def solid_ends(data: np.ndarray) -> np.ndarray:
     return solid & ~wide_space
 
 
+class IdTable:
+    """Token ids of pieces of text by the pieces' 64-bit hashes; emptied when it holds too many."""
+
+    def __init__(self, limit: int = CACHED_PIECES):
+        self.limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def look_up(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, before): the ids of all pieces in order, and where those of each piece begin (and the end).
+
+        ``encode`` gets the places of pieces not met before, one of each, and returns all their ids,
+        where those of each piece begin and how many they are.
+        """
+        which, keys = pd.factorize(hashes)
+        one = np.zeros(len(keys), np.int64)
+        one[which] = np.arange(len(which))
+        order = np.argsort(keys)
+        keys, one = keys[order], one[order]
+        place = np.searchsorted(self.keys, keys)
+        new = np.r_[self.keys, np.uint64(0)][place] != keys
+        new |= place == len(self.keys)
+        if new.any():
+            if len(self.keys) + new.sum() > self.limit and len(self.keys):
+                self._forget()
+                place[:], new[:] = 0, True
+            ids, first, sizes = encode(one[new])
+            first += len(self.ids)
+            self.keys, self.first, self.size = (
+                np.insert(old, place[new], more) for old, more in ((self.keys, keys[new]), (self.first, first), (self.size, sizes))
+            )
+            self.ids = np.r_[self.ids, ids]
+        at = np.zeros(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys)
+        at = at[which]
+        sizes = self.size[at].astype(np.int64)
+        return self.ids[T.ragged(self.first[at], sizes)], np.r_[0, np.cumsum(sizes)]
+
+
 class PieceTokenizer:
-    """Encodes columns of texts; special tokens written out in a text are ordinary text."""
+    """Encodes columns of texts as the library does, special tokens written out in a text included."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter for each byte
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.table = IdTable()
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, first, size): ids of all pieces, and where those of each piece begin and how many they are."""
@@ -80,26 +118,6 @@ class PieceTokenizer:
         cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.r_[starts[1:], len(data)]
-        which, keys = pd.factorize(T.span_hashes(data, starts, ends, T.ALL_BYTES))
-        one = np.zeros(len(keys), np.int64)
-        one[which] = np.arange(len(which))
-        order = np.argsort(keys)
-        keys, one = keys[order], one[order]
-        place = np.searchsorted(self.keys, keys)
-        new = np.r_[self.keys, np.uint64(0)][place] != keys
-        if new.any():
-            if len(self.keys) + new.sum() > CACHED_PIECES and len(self.keys):
-                self._forget()
-                place[:], new[:] = 0, True
-            ids, first, sizes = self._encode(data, starts[one[new]], ends[one[new]])
-            first += len(self.ids)
-            self.keys, self.first, self.size = (
-                np.insert(old, place[new], more) for old, more in ((self.keys, keys[new]), (self.first, first), (self.size, sizes))
-            )
-            self.ids = np.r_[self.ids, ids]
-        at = np.zeros(len(keys), np.int64)
-        at[order] = np.searchsorted(self.keys, keys)
-        at = at[which]
-        sizes = self.size[at].astype(np.int64)
-        before = np.r_[0, np.cumsum(sizes)]
-        return self.ids[T.ragged(self.first[at], sizes)], before[np.searchsorted(starts, texts.offsets)]
+        hashes = T.span_hashes(data, starts, ends, T.ALL_BYTES)
+        ids, before = self.table.look_up(hashes, lambda one: self._encode(data, starts[one], ends[one]))
+        return ids, before[np.searchsorted(starts, texts.offsets)]
