@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm import contamination, jaccard, language, mixing, neighbours, passages, quality, substrings, token_store, wordpieces
+from ringback.llm import collocations, contamination, jaccard, language, mixing, neighbours, passages, quality, substrings, token_store, wordpieces
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,3 +97,8 @@ def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, base_dir))
