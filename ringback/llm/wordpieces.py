@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from ringback.llm import text as T
 from ringback.llm.pieces import IdTable
@@ -24,6 +24,7 @@ from ringback.llm.pieces import IdTable
 MARK = "▁"
 PROBE = "  a Ａ ﬁ  b "
 DECODED_AT_ONCE = 1 << 18
+KEPT_WORDS = 1_000_000
 
 
 def marked_words(texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +55,7 @@ class WordEncoder:
             raise ValueError(f"the model {path} changes characters or has pieces that reach across spaces, so its texts cannot be cut into words")
         self.marker = self.model.piece_to_id(MARK)
         self.marked = np.array([p.startswith(MARK) for p in pieces])
-        self.table = IdTable()
+        self.table = IdTable(KEPT_WORDS)
 
     def _segment(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         raw, begins = data[T.ragged(starts, ends - starts)].tobytes(), np.r_[0, np.cumsum(ends - starts)].tolist()
@@ -95,21 +96,6 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_text(text: Column | str, model_file: str) -> Column:
-    """Ids of every whole text, with the end id; ``model_file`` must be readable on every machine."""
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = encoder(model_file)
-        for column in batches:
-            found = [words.encode(column.slice(a, b - a)) for a, b in T.slices(column)]
-            sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(offsets) for _, offsets in found)])
-            ids = np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in found)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(ids.view(np.int32)))
-
-    return encode(text)
-
-
 def decode_ids(ids: Column | str, model_file: str) -> Column:
     """The text of every list of ids; null for null."""
 
@@ -124,10 +110,25 @@ def decode_ids(ids: Column | str, model_file: str) -> Column:
     return decode(ids)
 
 
+def _encode_and_decode(model_file: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(model_file)
+        for batch in batches:
+            text = batch.column("text")
+            for a, b in T.slices(text):
+                ids, offsets = words.encode(text.slice(a, b - a))
+                decoded = [words.decode(ids[i:j]) for i, j in zip(offsets, offsets[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+
+    return run
+
+
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs`` (doc_id, text): its ids with the end id, and their text.
 
-    A null text counts as empty.  Repeated rows and rows without an id each give one row; an empty table gives none.
+    ``model_file`` must be readable on every machine.  A null text counts as empty.  Repeated rows and rows
+    without an id each give one row; an empty table gives none.
     """
-    encoded = docs.select("doc_id", encode_text("text", model_file).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids("ids", model_file))
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(_encode_and_decode(model_file), f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, decoded string")

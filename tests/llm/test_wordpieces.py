@@ -66,6 +66,8 @@ def test_every_row_of_a_table(spark, library):
     expected = [(i, library.encode(t or "", add_eos=True), t or "") for i, t, _ in rows]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
     assert W.encode_and_decode(docs.limit(0), PATH).count() == 0
+    stored = spark.createDataFrame([(library.encode("Hello  there"),), (None,), ([],)], "ids array<int>")
+    assert [r[0] for r in stored.select(W.decode_ids("ids", PATH)).collect()] == ["Hello  there", None, ""]
 
 
 def test_models_that_cannot_be_cut_are_refused(monkeypatch):
