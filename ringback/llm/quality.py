@@ -8,83 +8,24 @@ few rules that matter, and these are compiled into one Spark column expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from ringback.llm import text as T
-from ringback.session import ensure_checkpoint_dir
+from ringback.llm.statistics import STATISTICS, text_statistics
+from ringback.session import ensure_checkpoint_dir, new_work_dir
 
-STATISTICS = ("bytes", "word_bytes", "distinct_words", "repeats", "capitals", "digits", "spaces", "marks", "symbols", "beyond_ascii", "lines", "distinct_lines")
-LINES = T.byte_table(b"\n\r", lower=False)
 TRAINING_ROWS = 50_000
 TREES = 20
 DEPTH = 3
 PENALTY = 0.001
 
 
-def _flags(chars: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(chars))
-
-
-CLASSES = {
-    "capitals": _flags(range(0x41, 0x5B)),
-    "digits": _flags(range(0x30, 0x3A)),
-    "spaces": _flags(T.SPACES),
-    "marks": _flags(b".,;:!?'\"()-"),
-    "symbols": _flags(b"#$%&*+/<=>@[\\]^_`{|}~"),
-    "beyond_ascii": _flags(range(0x80, 0x100)),
-}
-
-
-def _distinct(words: T.Words) -> np.ndarray:
-    """Share of different words in each text; 1 without words."""
-    sizes = np.diff(words.offsets)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((words.hashes, owner))
-    h, o = words.hashes[order], owner[order]
-    new = np.ones(len(h), bool)
-    new[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
-    return np.where(sizes, np.bincount(o[new], minlength=len(sizes)) / np.maximum(sizes, 1), 1.0)
-
-
-def statistics_of(column: pa.Array) -> np.ndarray:
-    """One row of :data:`STATISTICS` for each text: sizes, and shares of its bytes, words or lines."""
-    texts = T.texts_of(column)
-    words, lines = texts.words(T.LOWER_WORDS), texts.words(LINES)
-    size, n_words = np.diff(texts.offsets), np.diff(words.offsets)
-    before = {k: np.r_[0, np.cumsum(flags[texts.data])] for k, flags in CLASSES.items()}
-    share = {k: np.diff(c[texts.offsets]) / np.maximum(size, 1) for k, c in before.items()}
-    same = np.zeros(len(words.hashes) + 1, np.int64)
-    same[2:] = np.cumsum(words.hashes[1:] == words.hashes[:-1])
-    own = {
-        "bytes": np.log2(size + 1),
-        "word_bytes": size * (1 - share["spaces"]) / np.maximum(n_words, 1),
-        "distinct_words": _distinct(words),
-        "repeats": (same[words.offsets[1:]] - same[np.minimum(words.offsets[:-1] + 1, words.offsets[1:])]) / np.maximum(n_words, 1),
-        "lines": np.diff(lines.offsets) / np.maximum(n_words, 1),
-        "distinct_lines": _distinct(lines),
-    }
-    return np.column_stack([(own | share)[k] for k in STATISTICS])
-
-
-@F.arrow_udf(ArrayType(DoubleType()))
-def text_statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """:data:`STATISTICS` of every whole text; a null counts as an empty text."""
-    for column in batches:
-        parts = [statistics_of(column.slice(a, b - a)) for a, b in T.slices(column)]
-        flat = np.concatenate([p.ravel() for p in parts]) if parts else np.zeros(0)
-        yield pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * len(STATISTICS), pa.int32()), pa.array(flat))
-
-
 @dataclass(frozen=True)
 class Rule:
     """Conditions (statistic, is above, threshold) that must all hold."""
@@ -164,8 +105,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score ``threshold`` or more, unchanged."""
-    train = docs.select("doc_id", text_statistics("text").alias("statistics")).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    model = fit_quality(train)
-    scored = docs.withColumn("_statistics", text_statistics("text"))
-    return scored.where(model.score(F.col("_statistics")) >= threshold).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that score ``threshold`` or more, unchanged.
+
+    The model learns from the documents that ``labels`` (doc_id, quality) marks 0 or 1.  Documents without a label
+    are scored like all others, and so are null and empty texts and every one of repeated rows.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Statistics are stored with the documents, so every text is read for them once.
+    stored = new_work_dir(spark, "text-statistics")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    docs.select(row, text_statistics("text").alias("statistics")).write.parquet(stored)
+    known = spark.read.parquet(stored)
+    train = known.select(F.col("row.doc_id"), "statistics").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return known.where(fit_quality(train).score(F.col("statistics")) >= threshold).select("row.*")

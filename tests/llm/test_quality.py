@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 
 from ringback.llm import quality as Q
+from ringback.llm.statistics import STATISTICS, statistics_of
 
 
 def test_statistics_of_plain_repeated_and_missing_texts():
-    got = Q.statistics_of(pa.array(["ab Cd\nab", "x x x x", "", None, "#1"]))
-    named = [dict(zip(Q.STATISTICS, row)) for row in got]
+    got = statistics_of(pa.array(["ab Cd\nab", "x x x x", "", None, "#1"]))
+    named = [dict(zip(STATISTICS, row)) for row in got]
     assert named[0]["distinct_words"] == 2 / 3 and named[0]["capitals"] == 1 / 8 and named[0]["word_bytes"] == 2
     assert named[0]["lines"] == 2 / 3 and named[0]["repeats"] == 0
     assert named[1]["repeats"] == 3 / 4 and named[1]["distinct_words"] == 1 / 4
@@ -51,3 +52,10 @@ def test_without_both_labels_the_score_is_constant(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in Q.score_quality(docs, labels).collect()} == {0.5}
     assert Q.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_slices_and_very_long_texts_change_nothing(spark):
+    texts = ["Some words, 12. " * 200_000, None, "", "Ab c"] * 2
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = [r[0] for r in docs.select(Q.text_statistics("text")).collect()]
+    assert got == [statistics_of(pa.array([t], pa.string())).ravel().tolist() for t in texts]
