@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringback.llm import text as T
+from ringback.llm.idfilter import Filter
 from ringback.session import ensure_checkpoint_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -30,8 +31,6 @@ LOWER[0x41:0x5B] += 0x20
 
 # Places (a word and what follows) that one group holds, about 50 bytes each.
 GROUP_PLACES = 1 << 20
-# Size of the filters that tasks get to tell which prefixes are frequent: 4 MiB at most, whatever the corpus.
-FILTER_BITS = 1 << 25
 
 
 @dataclass
@@ -74,22 +73,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(T.signed(ids)), langs, words.cast(pa.string()), pa.array(n)], ["id", "lang", "word", "n"])
 
 
-class Filter:
-    """Tells which ids may be in a table: always those that are, and few others while the table is small."""
-
-    def __init__(self, ids: DataFrame, column: str):
-        bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # these functions count from 1
-        parts = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        packed = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-        for r in parts.collect():
-            packed[r.part - 1] = np.frombuffer(r.bits, np.uint8)
-        self.packed, self.mask = packed.ravel(), np.uint64(FILTER_BITS - 1)
-
-    def holds(self, ids: np.ndarray) -> np.ndarray:
-        bit = ids & self.mask
-        return (self.packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _dealt(group: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """One row for each group: its rows, flattened, with their counts."""
     order = np.argsort(group, kind="stable")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringback.llm import text as T
+from ringback.llm.idfilter import Filter
 from ringback.llm.trie import Forest
 from ringback.operators.components import connected_components
 from ringback.session import ensure_checkpoint_dir
@@ -101,7 +102,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _segments(n: int, percent: int):
+def _segments(n: int, percent: int, wanted: Filter | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in T.slices(batch["text"]):
@@ -111,6 +112,9 @@ def _segments(n: int, percent: int):
                 first[np.unique(ids, return_index=True)[1]] = True  # equal sets of this slice send their keys once
                 tokens, sizes, ids = tokens[np.repeat(first, sizes)], sizes[first], ids[first]
                 keys, owners = segment_keys(tokens, sizes, percent)
+                if wanted:
+                    some = wanted.holds(keys)
+                    keys, owners = keys[some], owners[some]
                 yield pa.RecordBatch.from_arrays([pa.array(T.signed(keys)), pa.array(T.signed(ids[owners]))], ["key", "set_id"])
 
     return run
@@ -177,15 +181,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.mapInArrow(_identify(n), "doc_id long, n_ngrams long, set_id long").checkpoint()
     sets = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-    keys = docs.where("doc_id is not null").mapInArrow(_segments(n, percent), "key long, set_id long")
+    named = docs.where("doc_id is not null")
+    keys = named.mapInArrow(_segments(n, percent), "key long, set_id long")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("group"), F.max("set_id").alias("last")).where("group < last").select("key", "group").checkpoint()
+    # Most keys belong to one set only; these need not travel again.
+    keys = named.mapInArrow(_segments(n, percent, Filter(shared, "key")), "key long, set_id long")
     members = keys.join(shared, "key").select("group", "set_id").distinct().checkpoint()
     # A group of too many sets for one task is joined in pairs of blocks.
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     own = F.pmod("set_id", "blocks")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64("group", F.least(own, j), F.greatest(own, j)))
     asked = members.join(blocks, "group").select("set_id", F.explode(pairs).alias("group")).groupBy("set_id").agg(F.collect_set("group").alias("groups"))
-    fetched = docs.join(sets.join(asked, "set_id"), "doc_id").select("doc_id", "text", "set_id", "groups")
+    asked = sets.join(asked, "set_id").checkpoint()
+    fetched = named.where(Filter(asked, "doc_id").column("doc_id")).join(asked, "doc_id").select("doc_id", "text", "set_id", "groups")
     grouped = fetched.mapInArrow(_members(n), "group long, doc_id long, tokens binary").repartition("group").sortWithinPartitions("group")
     labels = connected_components(grouped.mapInArrow(_linked(percent), "a long, b long"))
     found = sets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_id", F.coalesce("label", "doc_id").alias("component_id")).checkpoint()

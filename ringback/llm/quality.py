@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.llm.statistics import STATISTICS, text_statistics
-from ringback.session import ensure_checkpoint_dir, new_work_dir
+from ringback.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 50_000
 TREES = 20
@@ -110,12 +110,9 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Dat
     The model learns from the documents that ``labels`` (doc_id, quality) marks 0 or 1.  Documents without a label
     are scored like all others, and so are null and empty texts and every one of repeated rows.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Statistics are stored with the documents, so every text is read for them once.
-    stored = new_work_dir(spark, "text-statistics")
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    docs.select(row, text_statistics("text").alias("statistics")).write.parquet(stored)
-    known = spark.read.parquet(stored)
-    train = known.select(F.col("row.doc_id"), "statistics").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return known.where(fit_quality(train).score(F.col("statistics")) >= threshold).select("row.*")
+    ensure_checkpoint_dir(docs.sparkSession)
+    marks = labels.select("doc_id", F.col("quality").alias("label"))
+    # Storing these few columns spares the fit from reading texts again, and costs less than a copy of all documents.
+    train = docs.select("doc_id", text_statistics("text").alias("statistics")).join(marks, "doc_id").checkpoint()
+    good = fit_quality(train).score(F.col("_statistics")) >= threshold
+    return docs.withColumn("_statistics", text_statistics("text")).where(good).select(*[F.col(f"`{c}`") for c in docs.columns])
