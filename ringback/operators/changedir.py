@@ -160,6 +160,30 @@ def all_except_changedir(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_se
     return with_ce_ts(in_pairs.unionByName(outside)).select(*REPORT_COLUMNS)
 
 
+def newly_flagged(before: DataFrame, added: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Calls that are flagged once ``added`` joins the call table ``before``, and were not until then.
+
+    New calls can make an old pair reciprocal or come shortly before an old call, so old calls may be among them:
+    ``already_stored`` tells them apart.  Only pairs with added calls are looked at, and both states come out of one
+    pass: each call meets the pair's previous call now and the previous one among the old calls.
+    """
+    n = threshold_seconds(n_seconds)
+
+    def pair_calls(calls: DataFrame, old: bool) -> DataFrame:
+        named = calls.where(is_pair_call()).withColumn("lo", pair_lo()).withColumn("hi", pair_hi())
+        return named.select(epoch_micros("idp_recieved").alias("us"), *OTHER_COLUMNS, "lo", "hi", F.lit(old).alias("old"))
+
+    new = pair_calls(added, False)
+    both = new.unionByName(pair_calls(before, True).join(new.select("lo", "hi").distinct(), ["lo", "hi"], "left_semi"))
+    calls = both.groupBy("us", *OTHER_COLUMNS, "lo", "hi").agg(F.max("old").alias("old"))
+    calls = calls.withColumn("old_us", F.when(F.col("old"), F.col("us"))).withColumn("old_caller", F.when(F.col("old"), F.col("calling_number")))
+    callers = {f"{fn}_{c}": (fn, c) for c in ("calling_number", "old_caller") for fn in ("min", "max")}
+    t = with_previous(calls, ["lo", "hi"], call_order(), time_part(split_seconds), "us", "prev_us", callers, latest=["old_us"])
+    now = (F.col("min_calling_number") != F.col("max_calling_number")) & gap_flag(F.col("us"), F.col("prev_us"), n)
+    then = F.col("old") & (F.col("min_old_caller") != F.col("max_old_caller")) & gap_flag(F.col("us"), F.col("latest_old_us"), n)
+    return with_ce_ts(t.where(now & ~F.coalesce(then, F.lit(False)))).select(*REPORT_COLUMNS, F.col("old").alias("already_stored"))
+
+
 def changedir_flagged_compat(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
     """Flagged calls with pairs grouped by the sum-of-squares key ``group_num``, collisions included.
 

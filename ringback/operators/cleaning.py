@@ -111,11 +111,16 @@ def bad_numbers_list(lines: DataFrame) -> DataFrame:
     )
 
 
-def _counter_aggs() -> list[Column]:
+def _number_outcomes() -> tuple[Column, Column]:
+    """Outcomes of the two numbers of a good line, NULL for other lines."""
+    is_good = F.col("status") == fx.GOOD
+    return F.when(is_good, normalize_outcome(_f(1))), F.when(is_good, normalize_outcome(_f(2)))
+
+
+def _counter_aggs(outcomes: tuple[Column, Column] | None = None) -> list[Column]:
     st = F.col("status")
     is_good = st == fx.GOOD
-    o1 = F.when(is_good, normalize_outcome(_f(1)))
-    o2 = F.when(is_good, normalize_outcome(_f(2)))
+    o1, o2 = outcomes or _number_outcomes()
 
     def numbers(outcome: str) -> Column:
         return (F.count_if(o1 == outcome) + F.count_if(o2 == outcome)).cast("long")
@@ -145,33 +150,50 @@ def ingest_counters_total(lines: DataFrame) -> DataFrame:
     ).select("files", *COUNTER_COLUMNS)
 
 
-def file_stats(lines: DataFrame, repair: bool = False) -> DataFrame:
-    """Per file, in one pass: the ingest counters plus ``failed_records`` and ``records``.
+def outcome_lines(lines: DataFrame, repair: bool = False) -> DataFrame:
+    """Every line, all its columns kept, with what a load has to know of it.
 
-    ``records`` counts the lines that become records (good lines, and with
-    ``repair`` the repaired surplus lines); ``failed_records`` those of them
-    with a value that does not fit its column type.
+    ``status``; ``calling_outcome`` and ``called_outcome`` of a good line's numbers; ``record``, whether the line
+    becomes a record (with ``repair`` also when its repaired fields do); ``failed``, whether a record has a value
+    that does not fit its column type; and the six typed call columns, NULL unless it is a record.
     """
-    p = parsed_lines(lines)
-    fields = F.col("fields")
+    calling, called = _number_outcomes()
+    p = parsed_lines(lines).withColumn("calling_outcome", calling).withColumn("called_outcome", called)
     if repair:
-        fields = F.when(F.col("status") == fx.SURPLUS, fx.repair_fields(fields)).otherwise(fields)
-    p = p.withColumn("_record_fields", fields)
-    is_record = (F.size("_record_fields") == 6) & ~F.array_contains("_record_fields", "") & F.col("status").isin(
-        fx.GOOD, fx.SURPLUS
+        p = p.withColumn("fields", F.when(F.col("status") == fx.SURPLUS, fx.repair_fields(F.col("fields"))).otherwise(F.col("fields")))
+    record = (F.size("fields") == 6) & ~F.array_contains("fields", "")
+    p = p.withColumn("record", record).withColumn("fields", F.when(F.col("record"), F.col("fields")))
+    failed = fx.epoch_fails(_f(0)) | fx.code_fails(_f(3)) | fx.code_fails(_f(4)) | fx.code_fails(_f(5))
+    return p.select(
+        *lines.columns,
+        "status",
+        "calling_outcome",
+        "called_outcome",
+        "record",
+        (F.col("record") & F.coalesce(failed, F.lit(False))).alias("failed"),
+        fx.typed_epoch(_f(0)).alias("idp_recieved"),
+        normalize_number(_f(1)).alias("calling_number"),
+        normalize_number(_f(2)).alias("called_number"),
+        fx.typed_code(_f(3)).alias("event_type_bscm"),
+        fx.typed_code(_f(4)).alias("service_key"),
+        fx.typed_code(_f(5)).alias("ext_basic_service_code"),
     )
 
-    def rf(i: int) -> Column:
-        return F.get(F.col("_record_fields"), i)
 
-    failed = fx.epoch_fails(rf(0)) | fx.code_fails(rf(3)) | fx.code_fails(rf(4)) | fx.code_fails(rf(5))
-    return p.groupBy("source_file").agg(
-        *_counter_aggs(),
-        F.count_if(is_record).cast("long").alias("records"),
-        F.count_if(is_record & failed).cast("long").alias("failed_records"),
+def outcome_stats(outcomes: DataFrame) -> DataFrame:
+    """Per file of :func:`outcome_lines`: the ingest counters, its ``records`` and the ``failed_records`` among them."""
+    return outcomes.groupBy("source_file").agg(
+        *_counter_aggs((F.col("calling_outcome"), F.col("called_outcome"))),
+        F.count_if("record").cast("long").alias("records"),
+        F.count_if("failed").cast("long").alias("failed_records"),
     )
 
 
+def file_stats(lines: DataFrame, repair: bool = False) -> DataFrame:
+    """:func:`outcome_stats` of dump lines."""
+    return outcome_stats(outcome_lines(lines, repair))
+
+
 def typed_records(lines: DataFrame, repair: bool = False) -> DataFrame:
     """Good lines typed for the call table, with ``failed`` true where a value does not fit."""
     g = good_lines(lines, repair)
@@ -233,31 +255,16 @@ def rejected_dump_files(lines: DataFrame) -> DataFrame:
     return g.where(F.col("failed_records") > 0)
 
 
-def quarantined_lines(lines: DataFrame, rejected: DataFrame, repair: bool = False) -> DataFrame:
-    """Lines that give no call, given the rejected files (``source_file``), with the reason.
+def quarantined_lines(outcomes: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Lines of :func:`outcome_lines` that give no call, given the rejected files (``source_file``), with the reason.
 
     Reasons: the line status for lines that do not become records; ``type_error``
     for a record whose own fields fail typing; ``file_rejected`` for the other
     records of a rejected file.
     """
-    p = parsed_lines(lines)
-    if repair:
-        repaired = fx.repair_fields(F.col("fields"))
-        p = p.withColumn(
-            "status",
-            F.when(
-                (F.col("status") == fx.SURPLUS) & ~F.array_contains(repaired, ""), F.lit(fx.GOOD)
-            ).otherwise(F.col("status")),
-        )
-    bad = p.where(F.col("status") != fx.GOOD).select("source_file", "value", F.col("status").alias("reason"))
-    held = typed_records(lines, repair).join(rejected.select("source_file"), on="source_file", how="left_semi")
-    return bad.unionByName(
-        held.select(
-            "source_file",
-            "value",
-            F.when(F.col("failed"), F.lit("type_error")).otherwise(F.lit("file_rejected")).alias("reason"),
-        )
-    )
+    marked = outcomes.join(rejected.select("source_file", F.lit(True).alias("rejected")), "source_file", "left")
+    reason = F.when(~F.col("record"), F.col("status")).when(F.col("failed"), F.lit("type_error")).otherwise(F.lit("file_rejected"))
+    return marked.where(~F.col("record") | F.col("rejected")).select("source_file", "value", reason.alias("reason"))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

@@ -56,6 +56,7 @@ def with_previous(
     group_aggs: dict[str, tuple[str, str]] | None = None,
     carry: Sequence[str] = (),
     order_key: Column | None = None,
+    latest: Sequence[str] = (),
 ) -> DataFrame:
     """Add column ``out``: ``value`` of the row just before each row within ``keys`` in ``order``.
 
@@ -69,6 +70,9 @@ def with_previous(
     ``prev_<name>``; they need ``order_key``, one sortable value per row that
     orders rows exactly as ``order`` does (so the last row of a part is the one
     with the largest key).
+
+    ``latest`` names columns of which the largest value on all earlier rows is
+    wanted, as ``latest_<name>``; NULLs are passed over.
     """
     group_aggs = group_aggs or {}
     carry = list(carry)
@@ -89,6 +93,8 @@ def with_previous(
         *[getattr(F, fn)(col).over(w_part).alias(f"_p_{name}") for name, (fn, col) in group_aggs.items()],
         *[F.lag(c).over(w_in).alias(f"_pc{i}") for i, c in enumerate(carry)],
         *[F.max_by(c, order_key).over(w_part).alias(f"_lc{i}") for i, c in enumerate(carry)],
+        *[F.max(c).over(w_in.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_m{i}") for i, c in enumerate(latest)],
+        *[F.max(c).over(w_part).alias(f"_pm{i}") for i, c in enumerate(latest)],
     )
 
     # One summary row per part, taken from the same shuffled rows so the
@@ -102,18 +108,20 @@ def with_previous(
             _PART,
             F.lag("_last_in_part").over(w_parts).alias("_prev_part_last"),
             *[F.lag(f"_lc{i}").over(w_parts).alias(f"_ppc{i}") for i in range(n)],
+            *[F.max(f"_pm{i}").over(w_parts.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_bm{i}") for i in range(len(latest))],
             *[getattr(F, fn)(f"_p_{name}").over(w_group).alias(name) for name, (fn, _c) in group_aggs.items()],
         )
         .repartition(*keys, _PART)
     )
 
-    left = rows.select(*original, *keys, _PART, "_prev_in_part", "_first_in_part", *[f"_pc{i}" for i in range(n)])
+    left = rows.select(*original, *keys, _PART, "_prev_in_part", "_first_in_part", *[f"_pc{i}" for i in range(n)], *[f"_m{i}" for i in range(len(latest))])
     joined = left.join(parts, on=[*keys, _PART], how="inner")
     first = F.col("_first_in_part")
     return joined.select(
         *original,
         F.when(first, F.col("_prev_part_last")).otherwise(F.col("_prev_in_part")).alias(out),
         *[F.when(first, F.col(f"_ppc{i}")).otherwise(F.col(f"_pc{i}")).alias(f"prev_{c}") for i, c in enumerate(carry)],
+        *[F.greatest(f"_m{i}", f"_bm{i}").alias(f"latest_{c}") for i, c in enumerate(latest)],
         *group_aggs.keys(),
     )
 

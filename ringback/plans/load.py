@@ -9,6 +9,7 @@ Storage layout under one folder (any Hadoop file system):
 * ``counters/``  per-file data-quality counters, partitioned by ``load_id``.
 * ``rejects/``   files a load rejected, with the reason, partitioned by ``load_id``.
 * ``quarantine/`` every line a load read that gave no call, with the reason, partitioned by ``load_id``.
+* ``versions/``  names of folders that took the place of ``calls/``; the last one counts.
 
 A load writes its rows into a fresh ``load_id`` partition first and appends
 its ledger rows last.  Readers keep a dump file's rows only from the file's
@@ -25,6 +26,7 @@ come from :mod:`ringback.operators.cleaning`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringback.operators import changedir, cleaning
+from ringback.operators.calls import DISTINCT_CALLS_SQL
+from ringback.session import ensure_checkpoint_dir, new_work_dir
 from ringback.sources import dumps, schemas
 from ringback.sources.schemas import CALL_COLUMNS
 
@@ -63,6 +67,10 @@ class CallStore:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/versions"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -108,22 +116,49 @@ def append_ledger(ledger_rows: DataFrame, store: CallStore) -> None:
     ledger_rows.select("source_file", "load_id", "loaded_at").write.mode("append").parquet(store.ledger)
 
 
+def calls_folder(spark: SparkSession, store: CallStore) -> str:
+    """Folder of the call table: the one the last compaction wrote, else ``calls/``."""
+    if not _exists(spark, store.versions):
+        return store.calls
+    last = spark.read.schema("version long, name string").parquet(store.versions).agg(F.max_by("name", "version")).first()[0]
+    return f"{store.root}/{last}" if last else store.calls
+
+
 def read_stored_calls(spark: SparkSession, store: CallStore) -> DataFrame:
     """All stored call rows with ``source_file`` and ``load_id``, visible or not."""
-    if not _exists(spark, store.calls):
+    folder = calls_folder(spark, store)
+    if not _exists(spark, folder):
         return spark.createDataFrame([], schemas.LOADED_CALLS)
-    return spark.read.schema(schemas.LOADED_CALLS).parquet(store.calls)
+    return spark.read.schema(schemas.LOADED_CALLS).parquet(folder)
+
+
+def current_rows(spark: SparkSession, store: CallStore) -> DataFrame:
+    """Rows that readers see, with ``source_file`` and ``load_id``: base rows and each file's current load."""
+    stored = read_stored_calls(spark, store)
+    return dumps.current_load_rows(stored, read_ledger(spark, store)).unionByName(stored.where(F.col("source_file").isNull()))
 
 
 def read_call_table(spark: SparkSession, store: CallStore, with_source: bool = False) -> DataFrame:
     """The current call table: base rows plus each dump file's rows from its latest load."""
-    stored = read_stored_calls(spark, store)
-    # Load ids only ever grow; clocks of different machines may disagree.
-    latest = read_ledger(spark, store).groupBy("source_file").agg(F.max("load_id").alias("load_id"))
-    from_dumps = stored.join(latest, on=["source_file", "load_id"], how="left_semi")
-    base = stored.where(F.col("source_file").isNull())
-    rows = from_dumps.unionByName(base)
-    return rows.select(*CALL_COLUMNS, "source_file") if with_source else rows.select(*CALL_COLUMNS)
+    return current_rows(spark, store).select(*CALL_COLUMNS, *(["source_file"] if with_source else []))
+
+
+def compact_call_store(spark: SparkSession, store: CallStore) -> None:
+    """Rewrite the call table without rows that no reader sees: those of crashed loads and of replaced ones.
+
+    The new table is written whole beside the old one, and then a row in ``versions/`` makes it the current one.
+    A run that breaks off before that leaves the old table in use; the old folder is never deleted here.  No load
+    may run at the same time.
+    """
+    name = f"calls-{uuid.uuid4().hex[:12]}"
+    current_rows(spark, store).write.partitionBy("load_id").parquet(f"{store.root}/{name}")
+    _switch_version(spark, store, name)
+
+
+def _switch_version(spark: SparkSession, store: CallStore, name: str) -> None:
+    last = spark.read.schema("version long, name string").parquet(store.versions).agg(F.max("version")).first()[0] if _exists(spark, store.versions) else 0
+    row = spark.createDataFrame([((last or 0) + 1, name)], "version long, name string")
+    row.coalesce(1).write.mode("append").parquet(store.versions)
 
 
 def seed_base_calls(calls: DataFrame, store: CallStore) -> None:
@@ -134,7 +169,7 @@ def seed_base_calls(calls: DataFrame, store: CallStore) -> None:
         .withColumn("load_id", F.lit(0).cast("long"))
         .write.mode("append")
         .partitionBy("load_id")
-        .parquet(store.calls)
+        .parquet(calls_folder(calls.sparkSession, store))
     )
 
 
@@ -160,46 +195,28 @@ def next_load_id(spark: SparkSession, store: CallStore) -> int:
     earlier load that crashed before its ledger rows.
     """
     led = read_ledger(spark, store).agg(F.max("load_id")).first()[0] or 0
-    stored = [i for path in (store.calls, store.counters, store.rejects) for i in _partition_ids(spark, path)]
+    stored = [i for path in (calls_folder(spark, store), store.calls, store.counters, store.rejects) for i in _partition_ids(spark, path)]
     return max([led, *stored]) + 1
 
 
-def load_dump_files(
-    spark: SparkSession,
-    lines: DataFrame,
-    store: CallStore,
-    force: Iterable[str] = (),
-    repair: bool = False,
-    only: Iterable[str] | None = None,
-) -> LoadResult:
-    """Load every dump file of ``lines`` that is not in the ledger (or is forced).
-
-    Steps: pick the files (ledger, ``force``); in one pass over their lines,
-    write per-file counters together with the number of records that fail
-    typing; report the files with such records as rejected; write the typed
-    rows of the other files under a new load id and set aside every line that
-    gives no call, with the reason; append one ledger row per accepted file
-    last.  ``only`` restricts the load to the named files.
-    """
-    force = sorted(set(force))
-    files = lines.select("source_file").distinct()
-    if only is not None:
-        only = sorted(set(only))
-        files = files.where(F.col("source_file").isin(only))
-    if files.isEmpty():
-        raise dumps.NoInputFiles("no dump file to load")
+def load_files(spark: SparkSession, files: DataFrame, lines: DataFrame, store: CallStore, repair: bool = False) -> LoadResult:
+    """Load the files named in ``files`` (source_file) under a new load id, whatever the ledger says.
 
-    plan = dumps.load_plan(lines.join(files, "source_file", "left_semi"), read_ledger(spark, store), force)
-    take = plan.where(F.col("action") == "load").select("source_file")
-    taken_lines = lines.join(take, on="source_file", how="left_semi")
+    A file may have no lines: it gives no calls but is recorded as loaded.  The lines are read and parsed once,
+    into a work table that the counters, the rejected files, the calls and the quarantine come from.  The ledger
+    rows go last: only after them do readers see the new calls.
+    """
+    ensure_checkpoint_dir(spark)
+    files = files.select("source_file").distinct().checkpoint()
+    parsed = new_work_dir(spark, "parsed-lines")
+    cleaning.outcome_lines(lines.select("value", "source_file").join(files, "source_file", "left_semi"), repair).write.parquet(parsed)
+    outcomes = spark.read.parquet(parsed)
     load_id = next_load_id(spark, store)
 
-    def tagged(df: DataFrame) -> DataFrame:
-        return df.withColumn("load_id", F.lit(load_id).cast("long"))
+    def append(df: DataFrame, path: str) -> None:
+        df.withColumn("load_id", F.lit(load_id).cast("long")).write.mode("append").partitionBy("load_id").parquet(path)
 
-    tagged(cleaning.file_stats(taken_lines, repair)).write.mode("append").partitionBy("load_id").parquet(
-        store.counters
-    )
+    append(cleaning.outcome_stats(outcomes), store.counters)
     stats = read_counters(spark, store).where(F.col("load_id") == load_id)
     rejected = stats.where(F.col("failed_records") > 0).select(
         "source_file",
@@ -207,29 +224,66 @@ def load_dump_files(
         "failed_records",
         F.col("records").alias("good_records"),
     )
-    tagged(rejected).write.mode("append").partitionBy("load_id").parquet(store.rejects)
+    append(rejected, store.rejects)
     stored_rejects = read_rejects(spark, store).where(F.col("load_id") == load_id).select("source_file")
+    accepted = outcomes.where("record").join(stored_rejects, on="source_file", how="left_anti")
+    append(accepted.select(*CALL_COLUMNS, "source_file"), calls_folder(spark, store))
+    append(cleaning.quarantined_lines(outcomes, stored_rejects), store.quarantine)
 
-    accepted = (
-        cleaning.typed_records(taken_lines, repair)
-        .join(stored_rejects, on="source_file", how="left_anti")
-        .select(*CALL_COLUMNS, "source_file")
-    )
-    tagged(accepted).write.mode("append").partitionBy("load_id").parquet(store.calls)
-    tagged(cleaning.quarantined_lines(taken_lines, stored_rejects, repair)).write.mode("append").partitionBy(
-        "load_id"
-    ).parquet(store.quarantine)
-
-    # The ledger rows go last: only after them do readers see the new rows.
-    ok_files = stats.select("source_file").join(stored_rejects, on="source_file", how="left_anti")
     now = dt.datetime.now(dt.timezone.utc)
-    append_ledger(
-        ok_files.select("source_file", F.lit(load_id).cast("long").alias("load_id"), F.lit(now).alias("loaded_at")),
-        store,
-    )
+    done = files.join(stored_rejects, on="source_file", how="left_anti")
+    append_ledger(done.select("source_file", F.lit(load_id).cast("long").alias("load_id"), F.lit(now).alias("loaded_at")), store)
     return LoadResult(store, load_id)
 
 
+def load_dump_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    store: CallStore,
+    force: DataFrame | Iterable[str] = (),
+    repair: bool = False,
+) -> LoadResult:
+    """Load every dump file of ``lines`` that is not in the ledger (or is named in ``force``)."""
+    ensure_checkpoint_dir(spark)
+    files = lines.select("source_file").distinct().checkpoint()
+    if files.isEmpty():
+        raise dumps.NoInputFiles("no dump file to load")
+    plan = dumps.load_plan(files, read_ledger(spark, store), force)
+    return load_files(spark, plan.where(F.col("action") == "load"), lines, store, repair)
+
+
+def load_dump_directory(
+    spark: SparkSession, listing: DataFrame, lines: DataFrame, store: CallStore, repair: bool = False
+) -> DataFrame:
+    """Load every finished dump of a directory listing that is not in the ledger; report each file's outcome.
+
+    ``listing`` is as :func:`ringback.sources.dumps.list_dump_dir` gives it.  One row for each file: ``source_file``,
+    ``outcome`` (``skipped``, ``rejected`` or ``loaded``), ``lines`` and the ``calls`` the load appended.  Files without
+    lines are loaded too, so they do not wait for ever.  Fails if the listing has no finished dump.
+    """
+    ensure_checkpoint_dir(spark)
+    files = dumps.scan_dump_dir(listing).select("source_file").distinct()
+    known = read_ledger(spark, store).select("source_file", F.lit(True).alias("known")).distinct()
+    files = files.join(known, "source_file", "left").checkpoint()
+    result = load_files(spark, files.where("known is null"), lines, store, repair)
+    one = F.count(F.lit(1)).cast("long")
+    n_lines = lines.join(files, "source_file", "left_semi").groupBy("source_file").agg(one.alias("lines"))
+    n_calls = loaded_rows(spark, store, result.load_id).groupBy("source_file").agg(one.alias("calls"))
+    rejected = result.rejected_files(spark).select("source_file", F.lit(True).alias("rejected"))
+    found = files.join(n_lines, "source_file", "left").join(n_calls, "source_file", "left").join(rejected, "source_file", "left")
+    outcome = F.when(F.col("known"), "skipped").when(F.col("rejected"), "rejected").otherwise("loaded")
+    return found.select("source_file", outcome.alias("outcome"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("lines", "calls")])
+
+
+def load_and_list_new_flags(
+    spark: SparkSession, lines: DataFrame, store: CallStore, n_seconds=changedir.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Load the waiting dump files, then list the calls, old ones included, that are flagged only since."""
+    load_id = load_dump_files(spark, lines, store).load_id
+    rows = current_rows(spark, store)
+    return changedir.newly_flagged(rows.where(F.col("load_id") < load_id), rows.where(F.col("load_id") == load_id), n_seconds)
+
+
 def read_counters(spark: SparkSession, store: CallStore) -> DataFrame:
     """Stored per-file counters of every load, with ``load_id``."""
     schema = T.StructType(
@@ -264,19 +318,21 @@ def loaded_rows(spark: SparkSession, store: CallStore, load_id: int) -> DataFram
     return read_stored_calls(spark, store).where(F.col("load_id") == load_id).select(*CALL_COLUMNS, "source_file")
 
 
-def force_reload(spark: SparkSession, lines: DataFrame, store: CallStore, names: Iterable[str], repair: bool = False) -> LoadResult:
+def force_reload(
+    spark: SparkSession, lines: DataFrame, store: CallStore, names: DataFrame | Iterable[str], repair: bool = False
+) -> LoadResult:
     """Reload the named files whatever the ledger says; their earlier rows are superseded.
 
     Names without lines are reported as missing and load nothing.
     """
-    names = sorted(set(names))
-    present = lines.select("source_file").distinct().where(F.col("source_file").isin(names))
-    found = {r.source_file for r in present.collect()}
-    missing = tuple(sorted(set(names) - found))
-    if not found:
+    ensure_checkpoint_dir(spark)
+    present = lines.select("source_file").distinct().withColumn("present", F.lit(True))
+    asked = dumps.file_names(spark, names).join(present, "source_file", "left").checkpoint()
+    missing = tuple(r.source_file for r in asked.where("present is null").orderBy("source_file").collect())
+    found = asked.where("present")
+    if found.isEmpty():
         return LoadResult(store, 0, missing)
-    res = load_dump_files(spark, lines, store, force=sorted(found), repair=repair, only=sorted(found))
-    return LoadResult(store, res.load_id, missing)
+    return LoadResult(store, load_files(spark, found, lines, store, repair).load_id, missing)
 
 
 # ---------------------------------------------------------------------------
@@ -301,4 +357,20 @@ UNION ALL
 SELECT idp_recieved, calling_number, called_number, event_type_bscm, service_key, ext_basic_service_code
 FROM ({LOADED_ROWS_SQL}))"""
 
+_SAME_CALL_SQL = " AND ".join(f"f.{c} IS NOT DISTINCT FROM c.{c}" for c in schemas.REPORT_COLUMNS)
+
+NEW_FLAGS_SQL = f"""
+SELECT f.*, EXISTS (SELECT 1 FROM ({DISTINCT_CALLS_SQL}) c WHERE {_SAME_CALL_SQL}) AS already_stored
+FROM (SELECT * FROM ({changedir.flagged_calls_sql(LOADED_CALL_TABLE_SQL)}) EXCEPT SELECT * FROM ({changedir.FLAGGED_CALLS_SQL})) f
+"""
+
+LOADED_DIRECTORY_SQL = f"""
+SELECT e.source_file,
+       CASE WHEN e.source_file IN (SELECT source_file FROM load_ledger) THEN 'skipped'
+            WHEN e.source_file IN (SELECT source_file FROM ({cleaning.REJECTED_FILES_SQL})) THEN 'rejected' ELSE 'loaded' END AS outcome,
+       (SELECT count(*) FROM dump_lines d WHERE d.source_file = e.source_file) AS lines,
+       (SELECT count(*) FROM ({LOADED_ROWS_SQL}) r WHERE r.source_file = e.source_file) AS calls
+FROM ({dumps.DUMP_DIR_ENTRIES_SQL}) e
+"""
+
 LOAD_AND_COUNT_SQL = changedir.flagged_count_sql(LOADED_CALL_TABLE_SQL)

@@ -97,18 +97,25 @@ def ledger_latest_loads(ledger: DataFrame) -> DataFrame:
     )
 
 
-def load_plan(lines: DataFrame, ledger: DataFrame, force: Iterable[str] = ()) -> DataFrame:
+def file_names(spark: SparkSession, names: DataFrame | Iterable[str]) -> DataFrame:
+    """Distinct file names as a table ``(source_file)``, from a table or from a short list."""
+    if not isinstance(names, DataFrame):
+        names = spark.createDataFrame([(n,) for n in names], "source_file string")
+    return names.select("source_file").distinct()
+
+
+def load_plan(lines: DataFrame, ledger: DataFrame, force: DataFrame | Iterable[str] = ()) -> DataFrame:
     """Which files a load takes: one row per file of ``lines`` with ``loaded``, ``last_load_id``, ``action``.
 
     ``action`` is ``skip`` for a file already in the ledger and not forced,
     otherwise ``load``.
     """
-    force = sorted(set(force))
     files = lines.select("source_file").distinct()
+    forced_files = file_names(lines.sparkSession, force).withColumn("forced", F.lit(True))
     latest = ledger_latest_loads(ledger).select("source_file", "last_load_id")
-    j = files.join(latest, on="source_file", how="left")
+    j = files.join(latest, on="source_file", how="left").join(forced_files, on="source_file", how="left")
     loaded = F.col("last_load_id").isNotNull()
-    forced = F.col("source_file").isin(force) if force else F.lit(False)
+    forced = F.coalesce("forced", F.lit(False))
     return j.select(
         "source_file",
         loaded.alias("loaded"),
@@ -127,6 +134,12 @@ def pending_dump_files(files: DataFrame, ledger: DataFrame, lines: DataFrame) ->
     )
 
 
+def current_load_rows(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Stored call rows of each file's current load, repeats kept; files the ledger does not name have none."""
+    latest = ledger_latest_loads(ledger).select("source_file", F.col("last_load_id").alias("load_id"))
+    return stored.join(latest, ["source_file", "load_id"], "left_semi").select(*stored.columns)
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.LEDGER)
 
@@ -172,3 +185,7 @@ ORPHAN_ROWS_SQL = """
 SELECT * FROM stored_calls s
 WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.source_file = s.source_file AND l.load_id = s.load_id)
 """
+
+CURRENT_ROWS_SQL = f"""
+SELECT s.* FROM stored_calls s JOIN ({LEDGER_LATEST_SQL}) l ON s.source_file = l.source_file AND s.load_id = l.last_load_id
+"""

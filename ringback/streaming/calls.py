@@ -16,7 +16,9 @@ dynamic partition overwrite, so a replayed batch replaces itself), then
 recomputes the flagged calls of the buckets it affects: ``b`` and ``b + 1`` of
 each new call in a pair that was already reciprocal, and every bucket of a pair
 that became reciprocal in this batch.  The current result is, per
-``(pair, bucket)``, the rows written by the latest batch that touched it.  A
+``(pair, bucket)``, the rows written by the latest batch that touched it; a batch
+says what it touched only after its flagged calls are written, so readers see the
+result of the batch before until then, also when it breaks off.  A
 hot pair costs each batch only the buckets its new calls fall in.
 
 Hourly volume.  Rows per hour use Spark's streaming aggregation; distinct
@@ -50,6 +52,7 @@ class FlaggedCallState:
         self.calls = f"{self.root}/calls"
         self.pairs = f"{self.root}/pairs"
         self.flagged = f"{self.root}/flagged"
+        self.planned = f"{self.root}/planned"
         self.touched = f"{self.root}/touched"
 
     _FLAGGED = T.StructType(
@@ -144,8 +147,8 @@ class FlaggedCallState:
             .unionByName(history.join(newly, ["lo", "hi"], "left_semi").select("lo", "hi", "bucket"))
             .distinct()
         )
-        overwrite(affected, self.touched)
-        stored = self._read(spark, self.touched, self._TOUCHED).where(F.col("batch_id") == batch_id).drop("batch_id")
+        overwrite(affected, self.planned)
+        stored = self._read(spark, self.planned, self._TOUCHED).where(F.col("batch_id") == batch_id).drop("batch_id")
         needed = stored.unionByName(stored.withColumn("bucket", F.col("bucket") - 1)).distinct()
         context = history.join(needed, ["lo", "hi", "bucket"], "left_semi").drop("bucket")
         timed = with_previous(
@@ -162,6 +165,7 @@ class FlaggedCallState:
             .join(stored, ["lo", "hi", "bucket"], "left_semi")
         )
         overwrite(with_ce_ts(flagged).select(*REPORT_COLUMNS, "lo", "hi", "bucket"), self.flagged)
+        overwrite(stored, self.touched)
 
 
 def start_flagged_stream(

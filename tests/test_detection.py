@@ -1,5 +1,6 @@
 """The change-of-direction rule on hand-worked cases, a brute-force model and invariants."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ringback.operators import changedir as cd
-from ringback.operators.calls import distinct_calls
+from ringback.operators.calls import OTHER_COLUMNS, distinct_call_set, distinct_calls
 from ringback.plans.exports import report_lines
 from ringback.sources import schemas
 
@@ -220,3 +221,18 @@ def test_pair_reports_on_hand_worked_calls(calls):
     assert summary[(D, D)] == (2, 2, 1, True, False)
     per_pair = {(r.lo, r.hi): (r.calls, r.flagged) for r in cd.flagged_per_pair(calls).collect()}
     assert per_pair[(A, B)] == (5, 3) and per_pair[(C, D)] == (3, 1) and per_pair[(P1, P2)] == (2, 0)
+
+
+def test_newly_flagged_calls_are_the_difference_of_two_reports(spark):
+    rng = random.Random(3)  # made-up calls among few numbers, many at the same instant
+    def made(n):
+        return [(rng.choice([None, *(float(t) for t in range(0, 4000, 25))]), *rng.choices([None, "1", "2", "3", "4"], [1, 9, 9, 9, 9], k=2), 2, rng.choice([2, None]), 1) for _ in range(n)]
+
+    old, new = made(60), made(25)
+    before, added = (spark.createDataFrame(r, schemas.CALLS) for r in (old, new + old[:9]))
+    flagged = lambda df: {tuple(r) for r in cd.changedir_flagged(df, 60).collect()}
+    got = [tuple(r) for r in cd.newly_flagged(before, added, 60, split_seconds=100).collect()]
+    assert {r[:-1] for r in got} == flagged(before.union(added)) - flagged(before) and len(got) > 5
+    stored = {tuple(r) for r in distinct_call_set(before).select(F.timestamp_micros("us"), *OTHER_COLUMNS).collect()}
+    assert all(r[-1] == (r[:-1] in stored) for r in got) and len({r[-1] for r in got}) == 2
+    assert cd.newly_flagged(before, before.limit(20), 60).count() == 0

@@ -202,3 +202,47 @@ def test_current_load_has_the_largest_id_whatever_the_clock_says(spark, tmp_path
     load.append_ledger(ahead, store)
     load.force_reload(spark, lines, store, ["f.txt"])
     assert load.read_call_table(spark, store).count() == 1
+
+
+def test_directory_load_records_empty_files(spark, tmp_path):
+    src = str(tmp_path / "dumps")
+    for name, lines in {"a.txt": GOOD_A, "c.txt": BAD_C, "empty.txt": [], "blank.txt": [""], "x.part": GOOD_B}.items():
+        write_dump(src, name, lines)
+    store = load.CallStore(str(tmp_path / "store"))
+    listing = spark.createDataFrame([(n, dumps.DEFAULT_DIRECTORY, None) for n in os.listdir(src)], schemas.DUMP_FILES)
+    run = lambda: sorted(map(tuple, load.load_dump_directory(spark, listing, dumps.scan_text_lines(spark, src), store).collect()))
+    assert run() == [("a.txt", "loaded", 4, 2), ("blank.txt", "loaded", 1, 0), ("c.txt", "rejected", 2, 0), ("empty.txt", "loaded", 0, 0)]
+    assert run() == [("a.txt", "skipped", 4, 0), ("blank.txt", "skipped", 1, 0), ("c.txt", "rejected", 2, 0), ("empty.txt", "skipped", 0, 0)]
+    assert visible(spark, store).count() == 2
+    with pytest.raises(dumps.NoInputFiles):
+        load.load_dump_directory(spark, listing.limit(0), dumps.scan_text_lines(spark, src), store)
+
+
+def test_compaction_drops_hidden_rows_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    src = str(tmp_path / "dumps")
+    write_dump(src, "a.txt", GOOD_A)
+    write_dump(src, "b.txt", GOOD_B)
+    store, lines = load.CallStore(str(tmp_path / "store")), dumps.scan_text_lines(spark, src)
+    load.seed_base_calls(spark.createDataFrame([(1.5, "1", "2", None, 2, 3)], schemas.CALLS), store)
+    load.load_dump_files(spark, lines, store)
+    load.force_reload(spark, lines, store, ["a.txt"])
+    with monkeypatch.context() as m:  # a load that breaks off before its ledger rows
+        m.setattr(load, "append_ledger", lambda *_: None)
+        load.force_reload(spark, lines, store, ["b.txt"])
+    rows = lambda df: sorted(map(str, df.collect()))
+    seen, stored = rows(visible(spark, store)), rows(load.read_stored_calls(spark, store))
+    assert (len(seen), len(stored)) == (5, 9)
+
+    def crash(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(load, "_switch_version", crash)
+        with pytest.raises(RuntimeError):
+            load.compact_call_store(spark, store)
+    assert rows(load.read_stored_calls(spark, store)) == stored
+    for _ in range(2):
+        load.compact_call_store(spark, store)
+        assert rows(visible(spark, store)) == seen and load.read_stored_calls(spark, store).count() == 5
+    load.force_reload(spark, lines, store, ["b.txt"])  # loads go on in the new table
+    assert len(rows(visible(spark, store))) == 5 and load.read_stored_calls(spark, store).count() == 7

@@ -47,6 +47,24 @@ def test_flagged_stream_matches_batch_after_each_batch(spark, tmp_path):
     assert count == len(_keys(want)) > 0
 
 
+@pytest.mark.parametrize("broken", ["planned", "flagged", "touched"])
+def test_flagged_calls_stay_right_when_a_batch_breaks_off(spark, tmp_path, monkeypatch, broken):
+    state = call_streams.FlaggedCallState(str(tmp_path / "state"), n_seconds=60)
+    batches = [spark.createDataFrame(_rows(b), schemas.CALLS) for b in BATCHES]
+    for i in range(2):
+        state.process_batch(batches[i], i)
+    before = _keys(state.current_flagged(spark))
+    assert before
+    with monkeypatch.context() as m:
+        m.setattr(state, broken, None)  # writing this table fails
+        with pytest.raises(Exception):
+            state.process_batch(batches[2].unionByName(batches[3]), 2)
+    assert _keys(state.current_flagged(spark)) == before
+    state.process_batch(batches[2].unionByName(batches[3]), 2)
+    everything = spark.createDataFrame([r for b in BATCHES for r in _rows(b)], schemas.CALLS)
+    assert _keys(state.current_flagged(spark)) == _keys(changedir.changedir_flagged(everything, 60))
+
+
 def test_hourly_volume_counts_late_rows(spark, tmp_path):
     watch, ck, out = str(tmp_path / "watch"), str(tmp_path / "ck"), str(tmp_path / "out")
     for i, batch in enumerate(BATCHES):
