@@ -146,18 +146,22 @@ def changedir_count(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds
     return a.agg(F.count_if(F.col("deny_period")).cast("long").alias("flagged"))
 
 
+def calls_with_flag(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Every distinct call, self-calls and one-way calls included, with ``us`` and whether it is ``flagged``."""
+    t = pair_timeline(calls, split_seconds)
+    flagged = F.col("reciprocal") & gap_flag(F.col("us"), F.col("prev_us"), threshold_seconds(n_seconds))
+    in_pairs = t.select("us", *OTHER_COLUMNS, F.coalesce(flagged, F.lit(False)).alias("flagged"))
+    outside = distinct_call_set(calls).where(~F.coalesce(is_pair_call(), F.lit(False))).withColumn("flagged", F.lit(False))
+    return in_pairs.unionByName(outside)
+
+
 def all_except_changedir(calls: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:
     """Every distinct call that is not flagged: one-way calls, self-calls, first calls and the rest.
 
     The distinct calls are split by the same flag instead of being subtracted,
     so no set difference (and no second shuffle of the whole set) is needed.
     """
-    n = threshold_seconds(n_seconds)
-    t = pair_timeline(calls, split_seconds)
-    flagged = F.col("reciprocal") & gap_flag(F.col("us"), F.col("prev_us"), n)
-    in_pairs = t.where(~F.coalesce(flagged, F.lit(False))).select("us", *OTHER_COLUMNS)
-    outside = distinct_call_set(calls).where(~F.coalesce(is_pair_call(), F.lit(False)))
-    return with_ce_ts(in_pairs.unionByName(outside)).select(*REPORT_COLUMNS)
+    return with_ce_ts(calls_with_flag(calls, n_seconds, split_seconds).where(~F.col("flagged"))).select(*REPORT_COLUMNS)
 
 
 def newly_flagged(before: DataFrame, added: DataFrame, n_seconds=DEFAULT_THRESHOLD, split_seconds=DEFAULT_SPLIT_SECONDS) -> DataFrame:

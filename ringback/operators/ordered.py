@@ -140,15 +140,30 @@ def with_running_count(
     With ``flag`` always true this is the 1-based row position.  ``part`` must
     never decrease along ``order`` (a NULL part is the last part).
     """
+    return with_running_sum(df, keys, order, part, F.when(flag, F.lit(1)).otherwise(F.lit(0)), out)
+
+
+def with_running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    part: Column,
+    amount: Column,
+    out: str,
+) -> DataFrame:
+    """Add column ``out``: the sum of the whole number ``amount`` over the rows up to and including this one.
+
+    Rows go by ``order`` within ``keys``; ``part`` must never decrease along it (a NULL part is the last part).
+    """
     original = df.columns
-    x, keys = _with_group_keys(df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))), keys, part)
+    x, keys = _with_group_keys(df.withColumn("_amount", amount), keys, part)
     x = x.repartition(*keys, _PART)
 
     w_in = Window.partitionBy(*keys, _PART).orderBy(*order)
     rows = x.select(
         "*",
-        F.sum("_flag").over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias("_run_in_part"),
-        F.sum("_flag").over(w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_part_total"),
+        F.sum("_amount").over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias("_run_in_part"),
+        F.sum("_amount").over(w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_part_total"),
         F.lag(F.lit(1)).over(w_in).isNull().alias("_first_in_part"),
     )
     w_before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringback.operators import approx, calls, changedir, rings
+from ringback.operators import approx, calls, changedir, history, rings, traffic
 from ringback.sources import tables
 
 
@@ -181,3 +181,13 @@ def approx_changedir_count(spark: SparkSession, base_dir: str, n_seconds=changed
 def learn_callback_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     """A threshold N learned from the gap distribution of reciprocal pairs."""
     return approx.learn_callback_threshold(_calls(spark, base_dir))
+
+
+def calling_bursts(spark: SparkSession, base_dir: str, window_seconds=traffic.DEFAULT_WINDOW, n_seconds=changedir.DEFAULT_THRESHOLD) -> DataFrame:
+    """For each calling number the hour in which it called the most different numbers, and how many called back."""
+    return traffic.calling_bursts(_calls(spark, base_dir), window_seconds, n_seconds)
+
+
+def flag_timeline(spark: SparkSession, base_dir: str, n_seconds=changedir.DEFAULT_THRESHOLD) -> DataFrame:
+    """When each reported call of the call store was loaded, first listed and first flagged."""
+    return history.flag_timeline(tables.stored_calls(spark, base_dir), tables.load_ledger(spark, base_dir), n_seconds)

@@ -10,6 +10,7 @@ Storage layout under one folder (any Hadoop file system):
 * ``rejects/``   files a load rejected, with the reason, partitioned by ``load_id``.
 * ``quarantine/`` every line a load read that gave no call, with the reason, partitioned by ``load_id``.
 * ``versions/``  names of folders that took the place of ``calls/``; the last one counts.
+* ``archive/``   old calls taken out of the call table, partitioned by the ``version`` that no longer has them.
 
 A load writes its rows into a fresh ``load_id`` partition first and appends
 its ledger rows last.  Readers keep a dump file's rows only from the file's
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ringback.operators import changedir, cleaning
+from ringback.operators import changedir, cleaning, history
 from ringback.operators.calls import DISTINCT_CALLS_SQL
 from ringback.session import ensure_checkpoint_dir, new_work_dir
 from ringback.sources import dumps, schemas
@@ -71,6 +72,10 @@ class CallStore:
     def versions(self) -> str:
         return f"{self.root}/versions"
 
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -155,6 +160,31 @@ def compact_call_store(spark: SparkSession, store: CallStore) -> None:
     _switch_version(spark, store, name)
 
 
+def retire_old_calls(spark: SparkSession, store: CallStore, cutoff: dt.datetime) -> None:
+    """Move calls before ``cutoff`` to the archive, but for the last one of each number to each other number.
+
+    Calls from the cutoff on are flagged as before, also after further loads (see :func:`ringback.operators.history.with_place`).
+    The archived rows and the new call table are both written whole before the new table becomes the current one; a
+    run that breaks off leaves the old one in use, and what it archived is not read.  The old folder is never deleted
+    here.  No load may run at the same time.
+    """
+    name = f"calls-{uuid.uuid4().hex[:12]}"
+    placed = history.with_place(current_rows(spark, store), cutoff)
+    stays = F.col("place") != history.ARCHIVED
+    placed.where(~stays).drop("place").write.parquet(f"{store.archive}/version={name}")
+    placed.where(stays).drop("place").write.partitionBy("load_id").parquet(f"{store.root}/{name}")
+    _switch_version(spark, store, name)
+
+
+def read_archive(spark: SparkSession, store: CallStore) -> DataFrame:
+    """Calls that were moved out of the call table, with ``source_file`` and ``load_id``."""
+    if not _exists(spark, store.archive) or not _exists(spark, store.versions):
+        return spark.createDataFrame([], schemas.LOADED_CALLS)
+    done = spark.read.schema("version long, name string").parquet(store.versions).select(F.col("name").alias("version"))
+    schema = T.StructType([*schemas.LOADED_CALLS.fields, T.StructField("version", T.StringType())])
+    return spark.read.schema(schema).parquet(store.archive).join(done, "version", "left_semi").drop("version")
+
+
 def _switch_version(spark: SparkSession, store: CallStore, name: str) -> None:
     last = spark.read.schema("version long, name string").parquet(store.versions).agg(F.max("version")).first()[0] if _exists(spark, store.versions) else 0
     row = spark.createDataFrame([((last or 0) + 1, name)], "version long, name string")
