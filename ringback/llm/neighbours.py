@@ -8,14 +8,16 @@ bucket and slightly shifted ones first, until the chance of having met it is hig
 over all tables.  The candidates of all tables are merged and ranked by their exact
 inner products.
 
-Every vector is indexed.  The index is built per block of some thousand vectors, and
-blocks of queries meet blocks of vectors, so no task holds more than one of each, and a
-crowded bucket is spread like any other.
+Every vector is indexed, and hashed once.  Vectors travel with their buckets in blocks of
+some thousand, and blocks of queries meet blocks of vectors, so no task holds more than
+one of each, and a crowded bucket is spread like any other.  How likely a bucket must be
+to be visited is fixed for each query beforehand, so blocks need not know of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TABLES = 4
-RECALL = 0.93
+RECALL = 0.95
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 8192
 SAMPLE_QUERIES = 64
 SAMPLE_VECTORS = 4096
+SAMPLE_NEIGHBOURS = 512
+FAR = 8  # intervals on either side that a neighbour can lie away
 ERF_STEPS = np.linspace(-6, 6, 4097)
 
 
@@ -38,8 +42,8 @@ def _normal(x: np.ndarray) -> np.ndarray:
     return np.interp(x, ERF_STEPS, sums / sums[-1])
 
 
-def _blocks(size: int, dimension: int):
-    """Pack rows (id, vector) into rows of up to ``size`` vectors."""
+def _blocks(size: int, dimension: int, describe: Callable[[np.ndarray], np.ndarray]):
+    """Pack rows (id, vector) into rows of up to ``size`` vectors, with what ``describe`` says about them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +51,8 @@ def _blocks(size: int, dimension: int):
                 part = batch.slice(a, size)
                 ids = part.column(0).to_numpy(zero_copy_only=False).astype("<i8")
                 vectors = part.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(-1, dimension)
-                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([vectors.tobytes()])], ["ids", "vectors"])
+                packed = [pa.array([x.tobytes()]) for x in (ids, vectors, describe(vectors))]
+                yield pa.RecordBatch.from_arrays(packed, ["ids", "vectors", "hashes"])
 
     return run
 
@@ -57,44 +62,82 @@ class Tables:
 
     def __init__(self, dimension: int, functions: int, reach: float, tables: int = TABLES, recall: float = RECALL):
         rng = np.random.default_rng(23)
-        self.reach, self.width = reach, 0.9 * reach
-        self.directions = rng.normal(size=(tables, dimension, functions))
-        self.offsets = rng.uniform(0, 1, (tables, functions))
+        self.functions, self.reach, self.width = functions, reach, 0.9 * reach
+        self.directions = rng.normal(size=(dimension, tables * functions))
+        self.offsets = rng.uniform(0, 1, tables * functions)
+        self.neighbours = np.clip(rng.normal(size=(functions, SAMPLE_NEIGHBOURS)) * reach / self.width, 1 - FAR, FAR - 1)
         self.each = 1 - (1 - recall) ** (1 / tables)
 
-    def candidates(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Whether each query meets each vector in some table."""
-        met = np.zeros((len(queries), len(vectors)), bool)
-        for directions, offsets in zip(self.directions, self.offsets):
-            buckets, own = np.unique(np.floor(vectors @ directions / self.width + offsets).astype(np.int64), axis=0, return_inverse=True)
-            at = queries @ directions / self.width + offsets
-            chance = np.ones((len(queries), len(buckets)))
-            for j in range(directions.shape[1]):
-                edges = np.arange(buckets[:, j].min(), buckets[:, j].max() + 2)
-                steps = np.diff(_normal((edges - at[:, j : j + 1]) * self.width / self.reach), axis=1)
-                chance *= steps[:, buckets[:, j] - edges[0]]
-            order = np.argsort(-chance, axis=1)
-            ranked = np.take_along_axis(chance, order, axis=1)
-            visited = np.zeros(chance.shape, bool)
-            np.put_along_axis(visited, order, np.cumsum(ranked, axis=1) - ranked < self.each, axis=1)
-            met |= visited[:, own.ravel()]
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """Where each vector lies along the functions of all tables, in intervals; its buckets are these rounded down."""
+        return vectors @ self.directions / self.width + self.offsets
+
+    def _log_chances(self, at: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For queries at ``at``, the logarithm of the chance that a neighbour lies between two successive ``edges``."""
+        return np.log(np.maximum(np.diff(_normal((edges - at[..., None]) * self.width / self.reach)), 1e-30))
+
+    def limits(self, at: np.ndarray) -> np.ndarray:
+        """How likely (as a logarithm) a bucket must be for each query, a row, to visit it in each table, a column.
+
+        A query would visit all buckets, empty ones too, from the likeliest on, until their chances add up to the
+        target.  So it visits buckets as likely as those that the target's share of neighbours, drawn at random, fall into.
+        """
+        found = []
+        for own in np.split(at, at.shape[1] // self.functions, axis=1):
+            within = own % 1
+            chances = self._log_chances(within, np.arange(-FAR, FAR + 2))
+            cells = np.floor(within[..., None] + self.neighbours).astype(int) + FAR
+            drawn = np.take_along_axis(chances, cells, axis=2).sum(axis=1)
+            found.append(np.quantile(drawn, 1 - self.each, axis=1, method="lower") - 1e-4)
+        return np.stack(found, axis=1)
+
+    def candidates(self, at: np.ndarray, limits: np.ndarray, buckets: np.ndarray, few: int = 0) -> np.ndarray:
+        """Whether each query, at ``at``, meets each vector, given by its ``buckets``, in some table.
+
+        A query that meets fewer than ``few`` vectors goes on to the next likeliest buckets until it has that many.
+        """
+        margins = np.full((len(at), len(buckets)), -np.inf, np.float32)
+        for t in range(limits.shape[1]):
+            own = slice(t * self.functions, (t + 1) * self.functions)
+            low = buckets[:, own].min(axis=0)
+            inside = (buckets[:, own] - low)[..., None]
+            chances = self._log_chances(at[:, own], low[:, None] + np.arange(inside.max() + 2))
+            # The chances of a vector's intervals add up in a product with a matrix that marks these intervals.
+            marks = np.zeros((len(buckets), *chances.shape[1:]), np.float32)
+            np.put_along_axis(marks, inside, 1, axis=2)
+            likely = chances.reshape(len(at), -1).astype(np.float32) @ marks.reshape(len(buckets), -1).T
+            np.maximum(margins, likely - limits[:, t : t + 1].astype(np.float32), out=margins)
+        met = margins >= 0
+        few = min(few, len(buckets))
+        for i in np.flatnonzero(met.sum(axis=1) < few):
+            met[i, np.argpartition(-margins[i], few - 1)[:few]] = True
         return met
 
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        """Places and limits of queries, side by side."""
+        at = self.places(np.c_[queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
+        return np.c_[at, np.concatenate([self.limits(at[i : i + 64]) for i in range(0, len(at), 64)])]
+
+    def of_vectors(self, vectors: np.ndarray, radius: float) -> np.ndarray:
+        """Buckets of vectors in all tables."""
+        return np.floor(self.places(_on_sphere(vectors, radius))).astype("<i4")
+
 
 def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
     scaled = vectors / radius
     return np.c_[scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))]
 
 
-def _search(tables: Tables, radius: float, dimension: int, k: int):
+def _search(tables: Tables, dimension: int, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = np.frombuffer(row["query_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
                 queries = np.frombuffer(row["queries"], "<f8").reshape(-1, dimension)
                 vectors = np.frombuffer(row["vectors"], "<f8").reshape(-1, dimension)
-                unit = np.c_[queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))]
-                met = tables.candidates(unit, _on_sphere(vectors, radius))
+                probes = np.frombuffer(row["probes"], "<f8").reshape(len(queries), -1)
+                buckets = np.frombuffer(row["hashes"], "<i4").reshape(len(vectors), -1)
+                met = tables.candidates(probes[:, : buckets.shape[1]], probes[:, buckets.shape[1] :], buckets, k + 1)
                 for i, query in enumerate(query_ids):
                     found = np.flatnonzero(met[i] & (ids != query))
                     scores = vectors[found] @ queries[i]
@@ -144,13 +187,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     d, n, radius = common
     vectors, queries = (t.where(F.size("embedding") == d) for t in (vectors, queries))
-    tables = Tables(d + 1, max(4, round(np.log2(n) / 4)), _reach(vectors, radius, n, k))
-    packed = "ids binary, vectors binary"
+    tables = Tables(d + 1, max(4, round(np.log2(n) / 1.5)), _reach(vectors, radius, n, k))
+    packed = "ids binary, vectors binary, hashes binary"
     tasks = 2 * spark.sparkContext.defaultParallelism
-    left = queries.mapInArrow(_blocks(QUERY_BLOCK, d), packed).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    right = vectors.mapInArrow(_blocks(VECTOR_BLOCK, d), packed).repartition(tasks)
+    left = queries.mapInArrow(_blocks(QUERY_BLOCK, d, tables.of_queries), packed).toDF("query_ids", "queries", "probes")
+    right = vectors.mapInArrow(_blocks(VECTOR_BLOCK, d, partial(tables.of_vectors, radius=radius)), packed).repartition(tasks)
     pairs = left.crossJoin(right)  # blocks of a stated query set against blocks of all vectors
-    found = pairs.mapInArrow(_search(tables, radius, d, k), "query_id long, vec_id long, score double")
+    found = pairs.mapInArrow(_search(tables, d, k), "query_id long, vec_id long, score double")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

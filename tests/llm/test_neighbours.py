@@ -30,3 +30,28 @@ def test_odd_vectors_take_no_part(spark):
     got = N.nearest(table, table, 20).orderBy("query_id").collect()
     assert [tuple(r) for r in got] == [(0, 1, 7, 0.5), (7, 1, 0, 0.5)]
     assert N.nearest(table.limit(0), table, 20).count() == 0
+
+
+def test_few_clustered_vectors_are_scored():
+    rng = np.random.default_rng(1)
+    x = np.repeat(rng.normal(size=(40, 64)), 100, axis=0) + rng.normal(size=(4000, 64)) * 0.15
+    queries, radius, k = x[::40], np.linalg.norm(x, axis=1).max(), 20
+    unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    reach = np.sqrt(2 - 2 * np.median(np.sort(unit @ x.T / radius, axis=1)[:, -k - 1]))
+    tables = N.Tables(65, 8, reach)
+    probes, buckets = tables.of_queries(queries), tables.of_vectors(x, radius)
+    at, limits = probes[:, : buckets.shape[1]], probes[:, buckets.shape[1] :]
+    met = tables.candidates(at, limits, buckets)
+    best = np.argsort(-(queries @ x.T), axis=1)[:, :k]
+    assert met.mean() < 0.1 and np.take_along_axis(met, best, axis=1).mean() >= 0.9
+    # What a query visits does not depend on the other vectors of a block.
+    parts = [tables.candidates(at, limits, buckets[a : a + 500]) for a in range(0, 4000, 500)]
+    assert (np.concatenate(parts, axis=1) == met).all()
+    assert tables.candidates(at, limits, buckets[:5], 21).all()
+
+
+def test_lonely_queries_still_get_all_their_neighbours(spark):
+    x = np.r_[np.eye(30), -np.eye(30)].astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), "s") for i, v in enumerate(x)], SCHEMA)
+    counts = N.nearest(table, table.where("vec_id < 5"), 20).groupBy("query_id").count().collect()
+    assert len(counts) == 5 and {r["count"] for r in counts} == {20}
