@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ESCAPE = "␛"
+ROLE_BREAK = ESCAPE + "1"  # a line break in a role; the first real one ends the role
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,9 @@ def format_conversations(turns: DataFrame, template: Template = CHAT) -> DataFra
 
     Turns go by ``turn``, equal numbers by role and text, and repeated rows stay.  A null text or role is
     empty.  ``valid`` says whether the roles follow the template's steps; other conversations are
-    formatted all the same.  Line breaks in a role are read back as spaces.  Null ids form one conversation.
+    formatted all the same.  Null ids form one conversation.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\r\n", "  ")
-    turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     allowed = F.array(*[F.lit(f"{a}\n{b}") for a, b in template.steps])
     valid = F.aggregate(
@@ -69,7 +69,7 @@ def format_conversations(turns: DataFrame, template: Template = CHAT) -> DataFra
         return F.struct(text.alias("text"), loss.alias("loss"))
 
     parts = F.transform("turns", lambda t: F.array(
-        segment(F.concat(F.lit(template.begin), escape(t["role"], template), F.lit("\n")), F.lit(False)),
+        segment(F.concat(F.lit(template.begin), F.replace(escape(t["role"], template), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n")), F.lit(False)),
         segment(escape(t["text"], template), t["role"].isin(*template.learned)),
         segment(F.lit(template.end), F.lit(False)),
     ))
@@ -85,7 +85,7 @@ def read_turns(text: Column, template: Template = CHAT) -> Column:
     """The turns (role, text) of a formatted conversation, in order."""
     parts = F.split(text, F.lit(f"\\Q{template.begin}\\E"))
     return F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.struct(
-        unescape(F.substring_index(p, "\n", 1), template).alias("role"),
+        unescape(F.replace(F.substring_index(p, "\n", 1), F.lit(ROLE_BREAK), F.lit("\n")), template).alias("role"),
         unescape(F.substring(p, F.instr(p, "\n") + 1, F.length(p) - F.instr(p, "\n") - len(template.end)), template).alias("text"),
     ))
 

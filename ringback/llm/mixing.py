@@ -8,7 +8,9 @@ the same mix, and no document needs to know of any other.  The copies are then p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_SOURCES = 10_000
@@ -20,19 +22,21 @@ def smoothed_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(size, exponent).alias("weight"))
 
 
-def _poisson_steps(rate: Column) -> Column:
-    """Cumulative chances of 0, 1, 2, ... copies at this mean, as far as they matter."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("sums"))
-    return F.when(rate > 0, F.aggregate(
-        F.sequence(F.lit(1), last),
-        start,
-        lambda s, k: F.struct(
-            (s["log"] + F.log(rate) - F.log(k)).alias("log"),
-            F.concat(s["sums"], F.array(F.element_at(s["sums"], -1) + F.exp(s["log"] + F.log(rate) - F.log(k)))).alias("sums"),
-        ),
-        lambda s: s["sums"],
-    )).otherwise(F.array(F.lit(1.0)))
+def _poisson_steps(rates: DataFrame) -> DataFrame:
+    """``(_source, _first, _steps)``: for each source the cumulative chances of ``_first``, ``_first + 1``, ... copies.
+
+    Only numbers of copies near the mean are listed; all others together have no chance that a double could show.
+    """
+    spread = 12 * F.sqrt("rate") + 20
+    first = F.greatest(F.floor(F.col("rate") - spread), F.lit(0)).cast("long")
+    rows = rates.withColumn("_first", first).withColumn("k", F.explode(F.sequence("_first", F.ceil(F.col("rate") + spread).cast("long"))))
+    k, rate = F.col("k").cast("double"), F.col("rate")
+    # log(rate^k e^-rate / k!), with Stirling's series for factorials that do not fit a long.
+    small = k * F.log(rate) - F.log(F.factorial(F.least("k", F.lit(20)).cast("int")))
+    large = k * F.log(rate / k) + k - F.log(2 * math.pi * k) / 2 - 1 / (12 * k) + 1 / (360 * F.pow(k, F.lit(3))) - 1 / (1260 * F.pow(k, F.lit(5)))
+    chance = F.when(k == 0, F.exp(-rate)).when(rate > 0, F.exp(F.when(k <= 20, small).otherwise(large) - rate)).otherwise(0.0)
+    sums = rows.select("source", "_first", F.sum(chance).over(Window.partitionBy("source").orderBy("k")).alias("sum"))
+    return sums.groupBy(F.col("source").alias("_source"), "_first").agg(F.array_sort(F.collect_list("sum")).alias("_steps"))
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame, total_bytes: int | None = None) -> DataFrame:
@@ -66,14 +70,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_bytes: int | None = N
     no copies, as does one without a weight.  Rows with equal ids get the same number of copies, as do
     rows without an id that have equal texts.  A column already named ``copy`` is replaced.
     """
-    table = repetition_rates(docs, weights, total_bytes).select(F.col("source").alias("_source"), _poisson_steps(F.col("rate")).alias("_steps"))
+    table = _poisson_steps(repetition_rates(docs, weights, total_bytes))
     if table.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
     else:
         table = table.checkpoint()  # a plain table on this side lets Spark split the hot sources of the other
     chance = (F.shiftrightunsigned(_draw(seed), 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("_steps", lambda s: s <= chance))
+    copies = F.col("_first") + F.size(F.filter("_steps", lambda s: s <= chance))
     drawn = docs.drop("copy").join(table, F.col("source").eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("_copies", copies).where("_copies > 0").drop("_source", "_steps")
-    drawn = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    drawn = drawn.withColumn("_copies", copies).where("_copies > 0").drop("_source", "_first", "_steps")
+    drawn = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
     return drawn.withColumn("_order", random_place(seed)).repartition("_order").sortWithinPartitions("_order").drop("_order")

@@ -33,3 +33,11 @@ def test_only_template_markers_remain(spark):
     text = C.format_conversations(turns).select(C.training_text(F.col("segments"))).first()[0]
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == 1
     assert C.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_roles_with_line_breaks_are_read_back(spark):
+    # Made-up roles that look like markers and escapes.
+    made = [(1, i, role, "text\n") for i, role in enumerate(["user\nassistant", "\r\n", "␛1\n␛", "<|im_end|>\n"])]
+    done = C.format_conversations(spark.createDataFrame(made, "conv_id long, turn int, role string, text string"))
+    ((turns, valid),) = done.select(C.read_turns(C.training_text(F.col("segments"))), "valid").collect()
+    assert [tuple(t) for t in turns] == [m[2:] for m in made] and not valid

@@ -47,3 +47,16 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark):
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
     counts = {r.source: r["count"] for r in M.mix_sources(docs, weights).groupBy("source").count().collect()}
     assert 400 < counts["a"] < 600 and 1350 < counts["b"] < 1650
+
+
+def test_rates_of_a_million(spark):
+    rates = spark.createDataFrame([("a", 1e6), ("b", 30.0), (None, 0.0)], "source string, rate double")
+    steps = {r["_source"]: (r["_first"], r["_steps"]) for r in M._poisson_steps(rates).collect()}
+    first, sums = steps["a"]
+    assert first == 1_000_000 - 12_020 and len(sums) == 2 * 12_020 + 1 and abs(sums[-1] - 1) < 1e-6
+    assert abs(sums[12_020] - 0.5) < 1e-3  # the median of a large mean is the mean
+    exact = 0
+    for k, got in enumerate(steps["b"][1]):
+        exact += math.exp(-30) * 30**k / math.factorial(k)
+        assert abs(got - exact) < 1e-12
+    assert set(steps[None][1]) == {1.0}
