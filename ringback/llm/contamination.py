@@ -22,34 +22,56 @@ from ringback.llm.fm_index import FMIndex
 
 WINDOW = 10
 ITEM_BLOCK_BYTES = 16 << 20
+PATTERNS_AT_ONCE = 1 << 16
 FOUND = "struct<n_words:int, spans:array<struct<start:int,end:int>>, items:array<string>>"
 
 
 @dataclass
 class Phrases:
-    """Distinct windows of a block of items, as ids into the sorted words, and who has each."""
+    """Distinct windows of a block of items, and who has each, in flat arrays: some 20 bytes for each word of the items."""
 
     words: np.ndarray
-    patterns: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
-    owners: list[np.ndarray]
+    first_owner: np.ndarray
+    owners: np.ndarray
     items: np.ndarray
 
+    def patterns(self, part: slice) -> np.ndarray:
+        """Some of the windows as rows of word numbers from 1, filled up with 0."""
+        places = np.arange(self.lengths.max(initial=1))
+        inside = places < self.lengths[part, None]
+        return np.where(inside, self.text[np.where(inside, self.starts[part, None] + places, 0)], 0).astype(np.int64)
+
+    def items_of(self, which: np.ndarray) -> list[str]:
+        """Sorted ids of the items that have any of these windows."""
+        owners = self.owners[T.ragged(self.first_owner[which], (self.first_owner[which + 1] - self.first_owner[which]))]
+        return sorted(set(self.items[np.unique(owners)]))
+
 
 def phrases_of(items: list[tuple[str, str]], window: int = WINDOW) -> Phrases:
     """Windows of ``(item id, text)`` pairs."""
     words = T.texts_of(pa.array([text for _, text in items], pa.string())).words(T.ALNUM_WORDS)
     vocabulary, ids = np.unique(words.hashes, return_inverse=True)
-    owners: dict[tuple[int, ...], set[int]] = {}
-    for i in range(len(items)):
-        own = ids[words.offsets[i] : words.offsets[i + 1]].tolist()
-        for j in range(max(1, len(own) - window + 1) if own else 0):
-            owners.setdefault(tuple(own[j : j + window]), set()).add(i)
-    patterns = np.zeros((len(owners), window), np.int64)
-    for row, phrase in enumerate(owners):
-        patterns[row, : len(phrase)] = phrase
-    lengths = np.array([len(p) for p in owners], np.int64)
-    return Phrases(vocabulary, patterns + 1, lengths, [np.array(sorted(o)) for o in owners.values()], np.array([i for i, _ in items], object))
+    sizes = np.diff(words.offsets)
+    short = np.flatnonzero((sizes > 0) & (sizes < window))
+    full = words.window_starts(window)
+    starts, lengths = np.r_[full, words.offsets[short]], np.r_[np.full(len(full), window), sizes[short]]
+    order = np.argsort(starts)
+    starts, lengths = starts[order], lengths[order]
+    _, first, which = np.unique(T.span_hashes(words.hashes, starts, starts + lengths), return_index=True, return_inverse=True)
+    owner, n = np.searchsorted(words.offsets, starts, "right") - 1, max(1, len(items))
+    pairs = np.unique(which * n + owner)
+    return Phrases(
+        vocabulary,
+        (ids + 1).astype(np.int32),
+        starts[first].astype(np.int32),
+        lengths[first].astype(np.int32),
+        np.searchsorted(pairs, np.arange(len(first) + 1) * n),
+        (pairs % n).astype(np.int32),
+        np.array([i for i, _ in items], object),
+    )
 
 
 def _indexed(words: T.Words, vocabulary: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +102,8 @@ def search_shard(column: pa.Array, phrases: Phrases) -> list[dict]:
     if not len(symbols):
         return out
     index = FMIndex(symbols)
-    lo, hi = index.search(phrases.patterns, phrases.lengths)
+    parts = [slice(a, a + PATTERNS_AT_ONCE) for a in range(0, len(phrases.starts), PATTERNS_AT_ONCE)]
+    lo, hi = map(np.concatenate, zip(*(index.search(phrases.patterns(part), phrases.lengths[part]) for part in parts)))
     found = np.maximum(hi - lo, 0)
     which = np.repeat(np.arange(len(lo)), found)
     rows = np.arange(len(which)) - np.repeat(np.cumsum(found) - found, found) + lo[which]
@@ -94,9 +117,8 @@ def search_shard(column: pa.Array, phrases: Phrases) -> list[dict]:
         last = np.maximum.accumulate(first + phrases.lengths[which[own]])
         new = np.r_[True, first[1:] > last[:-1]]
         ends = last[np.r_[new[1:], True]]
-        items = np.unique(np.concatenate([phrases.owners[p] for p in np.unique(which[own])]))
         out[doc]["spans"] = [{"start": int(a), "end": int(b)} for a, b in zip(first[new], ends)]
-        out[doc]["items"] = sorted(set(phrases.items[items]))
+        out[doc]["items"] = phrases.items_of(np.unique(which[own]))
     return out
 
 

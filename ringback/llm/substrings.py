@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -79,12 +80,28 @@ def _notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each shared anchor, once where several places here have the same.
+@dataclass
+class Surroundings:
+    """Shared anchors in a run of texts, with the stretch of all 200-byte strings each stands for and a hash of it."""
 
-    Such places are repeats already: each gets a row without bytes that holds its stretch (place, before),
-    and the row with the bytes belongs to no text.
-    """
+    texts: T.Texts
+    hashes: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray
+    around: np.ndarray
+
+    def stretches(self, which: np.ndarray, empty: int = 0) -> pa.Array:
+        """The bytes of some stretches, and ``empty`` values without any."""
+        sizes = (self.ends - self.starts)[which]
+        offsets = np.r_[0, np.cumsum(sizes), np.full(empty, sizes.sum())].astype(np.int32)
+        data = self.texts.data[T.ragged(self.starts[which], sizes)]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(which) + empty, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Surroundings]]:
+    """Rows (text, found) in slices, with the anchors of each text that are in its list ``found``."""
     for batch in batches:
         batch = batch.filter(batch["found"].is_valid())
         if not batch.num_rows:
@@ -97,22 +114,31 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = np.flatnonzero(T.member(hashes, owner, part["found"]))
             hashes, places, starts, ends, owner = (x[shared] for x in (hashes, places, starts, ends, owner))
             around = T.span_hashes(texts.data, starts, ends, T.ALL_BYTES) ^ T.mix((places - starts).astype(np.uint64))
-            _, one, which, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
-            sure = np.flatnonzero(count[which] > 1)
-            rows, begin = part["row_id"].to_numpy(zero_copy_only=False)[owner], texts.offsets[owner]
-            own = T.mix(around[sure] ^ rows[sure].view(np.uint64))
-            offsets = np.r_[0, np.cumsum((ends - starts)[one]), np.full(len(sure), (ends - starts)[one].sum())].astype(np.int32)
-            data = texts.data[T.ragged(starts[one], (ends - starts)[one])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(T.signed(np.r_[hashes[one], own])),
-                    pa.array(np.r_[rows[one], rows[sure]], mask=np.r_[count > 1, np.zeros(len(sure), bool)]),
-                    pa.array(np.r_[(places - begin)[one], (starts - begin)[sure]].astype(np.int32)),
-                    pa.array(np.r_[(places - starts)[one], (ends - begin)[sure]].astype(np.int32)),
-                    pa.BinaryArray.from_buffers(pa.binary(), len(one) + len(sure), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
-                ],
-                ["key", "row_id", "place", "before", "around"],
-            )
+            yield part, Surroundings(texts, hashes, places, starts, ends, owner, around)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes around each shared anchor, once where several places here have the same.
+
+    Such places are repeats already: each gets a row without bytes that holds its stretch (place, before),
+    and the row with the bytes belongs to no text.
+    """
+    for part, found in surroundings(batches):
+        places, starts, ends = found.places, found.starts, found.ends
+        _, one, which, count = np.unique(found.around, return_index=True, return_inverse=True, return_counts=True)
+        sure = np.flatnonzero(count[which] > 1)
+        rows, begin = part["row_id"].to_numpy(zero_copy_only=False)[found.owner], found.texts.offsets[found.owner]
+        own = T.mix(found.around[sure] ^ rows[sure].view(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(T.signed(np.r_[found.hashes[one], own])),
+                pa.array(np.r_[rows[one], rows[sure]], mask=np.r_[count > 1, np.zeros(len(sure), bool)]),
+                pa.array(np.r_[(places - begin)[one], (starts - begin)[sure]].astype(np.int32)),
+                pa.array(np.r_[(places - starts)[one], (ends - begin)[sure]].astype(np.int32)),
+                found.stretches(one, len(sure)),
+            ],
+            ["key", "row_id", "place", "before", "around"],
+        )
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -210,6 +236,15 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def with_shared_anchors(docs: DataFrame) -> DataFrame:
+    """``docs`` (row_id, text, ...) with ``found``: the anchors of each text that occur a second time anywhere."""
+    known = docs.where(F.octet_length("text") >= LENGTH).select("row_id", "text")
+    notes = known.mapInArrow(_notes, "key long, row_id long, found long")
+    shared = notes.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("found is not null or n > 1")
+    asked = shared.groupBy("row_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
+    return docs.join(asked, "row_id", "left")
+
+
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs`` (doc_id, text).
 
@@ -219,12 +254,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_id"))
-    known = docs.where(F.octet_length("text") >= LENGTH).select("row_id", "text")
-    notes = known.mapInArrow(_notes, "key long, row_id long, found long")
-    shared = notes.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("found is not null or n > 1")
-    asked = shared.groupBy("row_id").agg(F.collect_set(F.coalesce("found", "key")).alias("found"))
     # Both joins with the texts are left joins of the same rows, so that Spark shuffles the texts only once.
-    contexts = docs.join(asked, "row_id", "left").select("doc_id", "row_id", "text", "found").mapInArrow(_contexts, "key long, row_id long, place int, before int, around binary")
+    contexts = with_shared_anchors(docs).select("doc_id", "row_id", "text", "found").mapInArrow(_contexts, "key long, row_id long, place int, before int, around binary")
     spans = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(_spans, "row_id long, start int, end int")
     gone = spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return docs.join(gone, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -54,3 +54,14 @@ def test_drop_contaminated_keeps_clean_rows_as_they_are(spark):
     kept = C.drop_contaminated(docs, bench)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
+def test_windows_of_a_large_benchmark_stay_small():
+    # Made-up items of random words; a window takes no more room than a few numbers.
+    rng = random.Random(9)
+    items = [(str(i), " ".join(f"{rng.getrandbits(20):x}" for _ in range(200))) for i in range(2000)]
+    phrases = C.phrases_of(items)
+    assert len(phrases.starts) > 380_000
+    arrays = [phrases.words, phrases.text, phrases.starts, phrases.lengths, phrases.first_owner, phrases.owners]
+    assert sum(a.nbytes for a in arrays) < 40 * 400_000
+    assert phrases.items_of(phrases.owners[:0].astype(int)) == []
