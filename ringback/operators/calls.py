@@ -61,16 +61,20 @@ def drop_self_calls(calls: DataFrame) -> DataFrame:
 def reciprocal_calls(calls: DataFrame) -> DataFrame:
     """Rows between two different numbers that have each called the other at any time.
 
-    A semi-join against the reversed, de-duplicated number pairs: repeats stay
-    repeats and are never multiplied by the number of reverse calls.  Adaptive
-    execution splits a hot pair's partition of the join.
+    A semi-join against the pairs that have two different callers: repeats stay
+    repeats and are never multiplied by the number of reverse calls.  Each such
+    pair is listed in both directions after its callers are compared, so the join
+    has a shuffle of its own and adaptive execution can split a hot pair in it.
     """
-    reverse = (
-        calls.where(is_pair_call())
-        .select(F.col("called_number").alias("calling_number"), F.col("calling_number").alias("called_number"))
-        .distinct()
+    callers = calls.where(is_pair_call()).groupBy(pair_lo().alias("lo"), pair_hi().alias("hi")).agg(
+        (F.min("calling_number") != F.max("calling_number")).alias("both")
+    )
+    directions = F.array(
+        F.struct(F.col("lo").alias("calling_number"), F.col("hi").alias("called_number")),
+        F.struct(F.col("hi").alias("calling_number"), F.col("lo").alias("called_number")),
     )
-    return calls.where(is_pair_call()).join(reverse, on=["calling_number", "called_number"], how="left_semi")
+    pairs = callers.where("both").select(F.inline(directions))
+    return calls.where(is_pair_call()).join(pairs, on=["calling_number", "called_number"], how="left_semi")
 
 
 def pair_key(calls: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ringback.functions import fields as fx
 from ringback.functions.numbers import BAD, NO_NEED, NORMALIZED, normalize_number, normalize_outcome
+from ringback.session import ensure_checkpoint_dir
 from ringback.sources.schemas import CALL_COLUMNS, COUNTER_COLUMNS
 
 
@@ -230,13 +231,15 @@ def late_dump_lines(lines: DataFrame, hours: float = 1.0) -> DataFrame:
 
     Such lines come from replayed or delayed captures.  The per-file median is
     a mergeable quantile sketch (``percentile_approx``), so a very large file
-    is summarised by partial aggregation, not in one task.  Columns:
-    ``source_file``, ``value``, ``idp_recieved`` and ``behind_seconds``.
+    is summarised by partial aggregation, not in one task.  The medians are
+    stored before the join, so that Spark can split such a file there too.
+    Columns: ``source_file``, ``value``, ``idp_recieved`` and ``behind_seconds``.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     t = typed_records(lines).where(F.col("idp_recieved").isNotNull())
     medians = t.groupBy("source_file").agg(
         F.percentile_approx("idp_recieved", 0.5, 10_000).alias("_median")
-    )
+    ).checkpoint()
     behind = F.col("_median") - F.col("idp_recieved")
     return (
         t.join(medians, on="source_file")

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.operators.ordered import with_running_count
 from ringback.sources import schemas
 
 DEFAULT_DIRECTORY = "/data/dumps/incoming"
@@ -69,6 +70,11 @@ def list_dump_dir(spark: SparkSession, directory: str, suffix: str = DEFAULT_SUF
     )
 
 
+def file_name() -> Column:
+    """The name of the file a row was read from, as it is in the folder (Spark gives it percent-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_text_lines(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """Read every dump file directly in ``folder`` line by line: ``(value, source_file)``.
 
@@ -78,7 +84,25 @@ def scan_text_lines(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFF
     kept exactly.  ``source_file`` is the file name without folder.
     """
     df = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*{suffix}")
-    return df.select("value", F.col("_metadata.file_name").alias("source_file"))
+    return df.select("value", file_name().alias("source_file"))
+
+
+def scan_numbered_lines(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    """Like :func:`scan_text_lines`, with the 1-based ``line_number`` of each line in its file.
+
+    Lines are counted within the blocks that Spark reads a file in, with offsets
+    carried between blocks, so one very large file is read and numbered by many
+    tasks.  ``folder`` may be a pattern; ``path`` tells files of one name apart.
+    """
+    df = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*{suffix}").select(
+        "value",
+        file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    numbered = with_running_count(df, ["path"], [F.col("block"), F.col("row")], F.col("block"), F.lit(True), "line_number")
+    return numbered.select("source_file", "line_number", "value", "path")
 
 
 # ---------------------------------------------------------------------------

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringback.operators import cleaning
 from ringback.plans import load
+from ringback.sources.dumps import file_name
 from ringback.sources.schemas import COUNTERS
 
 
@@ -29,7 +30,7 @@ def dump_line_stream(spark: SparkSession, watch_dir: str, max_files_per_batch: i
     reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", f"*{suffix}")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
-    return reader.load(watch_dir).select("value", F.col("_metadata.file_name").alias("source_file"))
+    return reader.load(watch_dir).select("value", file_name().alias("source_file"))
 
 
 def start_dump_ingest(

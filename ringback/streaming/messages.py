@@ -28,6 +28,7 @@ from ringback.operators import messages
 from ringback.operators.ordered import with_running_count
 from ringback.plans.files import write_named_text_files
 from ringback.sources import schemas
+from ringback.sources.dumps import scan_numbered_lines
 
 _LINES = "capture_file string, frame_number long, value string, batch_id long"
 _SEEN = "capture_file string, last_time double, batch_id long"
@@ -77,6 +78,17 @@ class SetupDumpState:
         latest = self._read(spark, self.done, _DONE).groupBy("capture_file").agg(F.max_by("folder", "step").alias("folder"))
         return latest.where(F.col("folder").isNotNull())
 
+    def read_dumps(self, spark: SparkSession) -> DataFrame:
+        """The lines of every capture's latest dump file: ``source_file``, ``line_number``, ``value``."""
+        latest = self.written_dumps(spark).select(
+            F.concat("capture_file", F.lit(".txt")).alias("source_file"), F.substring_index("folder", "/", -1).alias("attempt")
+        )
+        if latest.isEmpty():
+            return spark.createDataFrame([], "source_file string, line_number long, value string")
+        lines = scan_numbered_lines(spark, f"{self.dumps}/*")
+        lines = lines.withColumn("attempt", F.element_at(F.split("path", "/"), -2))
+        return lines.join(latest, ["source_file", "attempt"], "left_semi").select("source_file", "line_number", "value")
+
     def _write(self, spark: SparkSession, captures: DataFrame, step: int) -> None:
         """Write dump files of ``captures`` into a new folder, then record them as done."""
         if captures.isEmpty():

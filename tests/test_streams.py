@@ -124,6 +124,8 @@ def _check_dumps(spark, state, rows):
     for r in lines.orderBy("source_file", "line_number").collect():
         want.setdefault(r.source_file.removesuffix(".txt"), []).append(r.value)
     assert _written_dumps(spark, state) == want
+    read = {(r.source_file.removesuffix(".txt"), r.line_number): r.value for r in state.read_dumps(spark).collect()}
+    assert read == {(name, i): value for name, values in want.items() for i, value in enumerate(values, 1)}
 
 
 def test_setup_extraction_survives_a_crash_and_goes_on_after_its_end(spark, tmp_path, monkeypatch):
