@@ -32,6 +32,7 @@ LEAST_SEGMENTS = 16
 SMALL_SET = 16
 CLASS_GROWTH = 1.3
 BLOCK_SETS = 20_000
+BLOCK_TOKENS = 8 << 20
 JOIN_TOKENS = 1 << 20
 
 
@@ -103,6 +104,8 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
 
 
 def _segments(n: int, percent: int, wanted: Filter | None = None):
+    """Keys of the sets; of the ``wanted`` ones also the size of the set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in T.slices(batch["text"]):
@@ -115,7 +118,8 @@ def _segments(n: int, percent: int, wanted: Filter | None = None):
                 if wanted:
                     some = wanted.holds(keys)
                     keys, owners = keys[some], owners[some]
-                yield pa.RecordBatch.from_arrays([pa.array(T.signed(keys)), pa.array(T.signed(ids[owners]))], ["key", "set_id"])
+                columns = [pa.array(T.signed(keys)), pa.array(T.signed(ids[owners])), pa.array(sizes[owners].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns[: 3 if wanted else 2], ["key", "set_id", "size"][: 3 if wanted else 2])
 
     return run
 
@@ -185,10 +189,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     keys = named.mapInArrow(_segments(n, percent), "key long, set_id long")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("group"), F.max("set_id").alias("last")).where("group < last").select("key", "group").checkpoint()
     # Most keys belong to one set only; these need not travel again.
-    keys = named.mapInArrow(_segments(n, percent, Filter(shared, "key")), "key long, set_id long")
-    members = keys.join(shared, "key").select("group", "set_id").distinct().checkpoint()
-    # A group of too many sets for one task is joined in pairs of blocks.
-    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    keys = named.mapInArrow(_segments(n, percent, Filter(shared, "key")), "key long, set_id long, size int")
+    members = keys.join(shared, "key").select("group", "set_id", "size").distinct().checkpoint()
+    # A group of too many sets for one task, or of too long ones, is joined in pairs of blocks.
+    blocks = members.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_TOKENS)).alias("blocks"))
     own = F.pmod("set_id", "blocks")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64("group", F.least(own, j), F.greatest(own, j)))
     asked = members.join(blocks, "group").select("set_id", F.explode(pairs).alias("group")).groupBy("set_id").agg(F.collect_set("group").alias("groups"))

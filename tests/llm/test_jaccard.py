@@ -38,9 +38,10 @@ def corpus():
     return [*docs, (5000, None), (5001, ""), (5002, " \n"), (5003, docs[3][1].upper().replace("É", "é")), (5004, "ha " * 9000), (5005, "ha ha ha ha ha")]
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 20_000), (5, 80, 2)])
-def test_matches_brute_force(spark, monkeypatch, n, percent, block):
-    monkeypatch.setattr(J, "BLOCK_SETS", block)
+@pytest.mark.parametrize(("n", "percent", "sets", "tokens"), [(3, 90, 20_000, 300), (5, 80, 2, 8 << 20)])
+def test_matches_brute_force(spark, monkeypatch, n, percent, sets, tokens):
+    monkeypatch.setattr(J, "BLOCK_SETS", sets)
+    monkeypatch.setattr(J, "BLOCK_TOKENS", tokens)
     docs = corpus()
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, group string").repartition(4)
     expected = brute_force(docs, n, percent)
