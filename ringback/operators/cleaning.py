@@ -190,6 +190,15 @@ def outcome_stats(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def load_totals() -> list[Column]:
+    """Totals over rows of :func:`outcome_lines`, to observe while they are written: the counters, ``records``, ``failed_records``."""
+    return [
+        *_counter_aggs((F.col("calling_outcome"), F.col("called_outcome"))),
+        F.count_if("record").alias("records"),
+        F.count_if("failed").alias("failed_records"),
+    ]
+
+
 def file_stats(lines: DataFrame, repair: bool = False) -> DataFrame:
     """:func:`outcome_stats` of dump lines."""
     return outcome_stats(outcome_lines(lines, repair))

@@ -29,9 +29,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,7 @@ class LoadResult:
     store: CallStore
     load_id: int
     missing_files: tuple[str, ...] = ()
+    totals: dict[str, int] = field(default_factory=dict)  # counters over all lines read, taken in passing
 
     def loaded_files(self, spark: SparkSession) -> DataFrame:
         """Files this load added to the ledger."""
@@ -239,7 +240,9 @@ def load_files(spark: SparkSession, files: DataFrame, lines: DataFrame, store: C
     ensure_checkpoint_dir(spark)
     files = files.select("source_file").distinct().checkpoint()
     parsed = new_work_dir(spark, "parsed-lines")
-    cleaning.outcome_lines(lines.select("value", "source_file").join(files, "source_file", "left_semi"), repair).write.parquet(parsed)
+    totals = Observation()
+    waiting = lines.select("value", "source_file").join(files, "source_file", "left_semi")
+    cleaning.outcome_lines(waiting, repair).observe(totals, *cleaning.load_totals()).write.parquet(parsed)
     outcomes = spark.read.parquet(parsed)
     load_id = next_load_id(spark, store)
 
@@ -263,7 +266,7 @@ def load_files(spark: SparkSession, files: DataFrame, lines: DataFrame, store: C
     now = dt.datetime.now(dt.timezone.utc)
     done = files.join(stored_rejects, on="source_file", how="left_anti")
     append_ledger(done.select("source_file", F.lit(load_id).cast("long").alias("load_id"), F.lit(now).alias("loaded_at")), store)
-    return LoadResult(store, load_id)
+    return LoadResult(store, load_id, totals=totals.get)
 
 
 def load_dump_files(
@@ -362,7 +365,7 @@ def force_reload(
     found = asked.where("present")
     if found.isEmpty():
         return LoadResult(store, 0, missing)
-    return LoadResult(store, load_files(spark, found, lines, store, repair).load_id, missing)
+    return replace(load_files(spark, found, lines, store, repair), missing_files=missing)
 
 
 # ---------------------------------------------------------------------------

@@ -57,6 +57,9 @@ def test_load_once_add_reject_and_reload(spark, tmp_path):
     assert {r.source_file for r in load.read_ledger(spark, store).collect()} == {"a.txt"}
     counters = {r.source_file: r.good_record for r in first.counters(spark).collect()}
     assert counters == {"a.txt": 2, "c.txt": 2}
+    lines = dumps.scan_text_lines(spark, src)
+    want = cleaning.ingest_counters_total(lines).drop("files").first().asDict()
+    assert first.totals == {**want, "records": 4, "failed_records": 1}
     held = sorted((r.source_file, r.reason) for r in first.quarantined(spark).collect())
     assert held == [("a.txt", "too_long"), ("a.txt", "too_short"), ("c.txt", "file_rejected"), ("c.txt", "type_error")]
 
