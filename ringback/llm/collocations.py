@@ -48,7 +48,8 @@ def word_places(text: pa.Array, lang: pa.Array) -> Places:
     texts, langs = T.texts_of(text), T.texts_of(lang.fill_null("und"))
     words = texts.words(WORDS)
     owner = np.repeat(np.arange(len(text)), np.diff(words.offsets))
-    salt = T.span_hashes(langs.data, langs.offsets[:-1], langs.offsets[1:], T.ALL_BYTES)
+    # Mixed once more than words are: else the word "es" in "en" would get the id of the word "en" in "es".
+    salt = T.mix(T.span_hashes(langs.data, langs.offsets[:-1], langs.offsets[1:], T.ALL_BYTES))
     piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[texts.data]), words.starts)
     n = len(piece)
     last = np.flatnonzero(np.r_[(piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1]), True]) if n else np.zeros(0, np.int64)

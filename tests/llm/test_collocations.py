@@ -82,3 +82,11 @@ def test_empty_table(spark):
 def test_words_left_in_a_piece():
     at = C.word_places(pa.array(["a b, c", None, "d\te f"]), pa.array(["en", None, "en"]))
     assert at.left.tolist() == [2, 1, 1, 3, 2, 1]
+
+
+def test_words_spelt_like_languages_keep_to_their_own_language(spark):
+    docs = [("en es la en es", "es"), ("es en es es the", "en")] * 5
+    got = C.collocations(spark.createDataFrame(docs, "text string, lang string"), min_count=5)
+    assert sorted(map(tuple, got.collect())) == expected(docs, 5, 5, 2000)
+    at = C.word_places(pa.array(["en", "es"]), pa.array(["es", "en"]))
+    assert at.ids[0] != at.ids[1]
