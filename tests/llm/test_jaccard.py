@@ -63,6 +63,19 @@ def test_small_similar_sets_share_a_key_wherever_their_ngrams_lie(percent):
             assert {*keys[owners == 0].tolist()} & {*keys[owners == 1].tolist()}
 
 
+def test_groups_inside_another_are_left_out_and_no_pair_is_lost(spark):
+    rng = random.Random(8)
+    groups = {g: {g, *rng.sample(range(g, 60), min(60 - g, rng.randrange(1, 9)))} for g in rng.sample(range(59), 40)}
+    groups |= {100: {100, 101, 102, 103}, 101: {101, 102, 103}, 102: {102, 103}}
+    table = spark.createDataFrame([(g, x, 1) for g, sets in groups.items() for x in sets], "group long, set_id long, size int")
+    left = {}
+    for r in J.without_inner_groups(table).collect():
+        left.setdefault(r.group, set()).add(r.set_id)
+    pairs = lambda found: {(a, b) for sets in found.values() for a in sets for b in sets}
+    assert pairs(left) == pairs(groups)
+    assert 100 in left and not {101, 102} & {*left}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "d"), (3, "a b c"), (3, "zz"), (1, "zz")], "doc_id long, text string")
     assert sorted(map(str, (tuple(r) for r in J.near_duplicates(docs).collect()))) == sorted(map(str, [(None, 1, 3), (None, 1, None), (3, 1, 3), (3, 1, 1), (1, 1, 1)]))
