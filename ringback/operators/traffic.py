@@ -46,13 +46,15 @@ def calling_bursts(calls: DataFrame, window_seconds=DEFAULT_WINDOW, n_seconds=DE
     # A call counts for the windows that start up to `width` before it, but after the same pair's previous call.
     seen = with_previous(placed, ["calling_number", "called_number"], [F.col("us").asc()], time_part(split_seconds), "us", "prev_us")
     steps = F.explode(F.array(
-        F.struct((F.greatest(F.col("us") - width, "prev_us") + 1).alias("us"), F.lit(1).alias("change"), F.lit(False).alias("start")),
-        F.struct(F.col("us"), F.lit(0).alias("change"), F.lit(True).alias("start")),
-        F.struct((F.col("us") + 1).alias("us"), F.lit(-1).alias("change"), F.lit(False).alias("start")),
+        F.struct((F.greatest(F.col("us") - width, "prev_us") + 1).alias("us"), F.lit(1).alias("change")),
+        F.struct(F.col("us"), F.lit(-1).alias("change")),
     ))
-    moves = seen.select("calling_number", steps.alias("s")).groupBy("calling_number", "s.us").agg(F.sum("s.change").alias("change"), F.max("s.start").alias("start"))
-    counted = with_running_sum(moves, ["calling_number"], [F.col("us").asc()], time_part(split_seconds), F.col("change"), "callees")
-    best = counted.where("start").groupBy("calling_number").agg(F.max(F.struct("callees", -F.col("us"))).alias("best"))
+    moves = seen.select("calling_number", steps.alias("s")).select("calling_number", "s.us", "s.change")
+    # A call stops counting right after its own instant, at which a window starts.  Of the calls of one instant the first
+    # to stop sees all of them, itself already gone; the others see fewer, so they never win.
+    counted = with_running_sum(moves, ["calling_number"], [F.col("us").asc(), F.col("change").desc()], time_part(split_seconds), F.col("change"), "left")
+    windows = counted.where("change < 0").select("calling_number", "us", (F.col("left") + 1).alias("callees"))
+    best = windows.groupBy("calling_number").agg(F.max(F.struct("callees", -F.col("us"))).alias("best"))
     best = best.select("calling_number", (-F.col("best.col2")).alias("start_us"), F.col("best.callees").alias("callees"))
 
     # The slot in the key spreads a busy number's calls over several tasks.

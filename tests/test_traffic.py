@@ -36,6 +36,14 @@ def test_bursts(spark):
         traffic.calling_bursts(call_table(spark, made), 0)
 
 
+def test_calls_of_one_instant_count_together_and_take_two_steps_each(spark, monkeypatch):
+    steps, run = [], traffic.with_running_sum
+    monkeypatch.setattr(traffic, "with_running_sum", lambda df, *more: steps.append(df.count()) or run(df, *more))
+    made = [(5, A, B), (5, A, C), (5, A, "d"), (20, A, B), (20, A, "e"), (70, A, "f")]
+    assert found(traffic.calling_bursts(call_table(spark, made), 60, 80)) == [(A, at(5), 4, 0)]
+    assert steps == [2 * len(made)]
+
+
 def test_nobody_calls_back_within_zero_seconds(spark):
     got = traffic.calling_bursts(call_table(spark, [(0, A, B), (0, B, A)]), 60, 0)
     assert found(got) == [(A, at(0), 1, 0), (B, at(0), 1, 0)]
