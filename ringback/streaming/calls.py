@@ -127,9 +127,12 @@ class FlaggedCallState:
         now = reciprocal(pairs)
         newly = now.join(reciprocal(pairs.where(F.col("batch_id") < batch_id)), ["lo", "hi"], "left_anti")
 
+        # Repeats stay in until the calls that matter are picked, so the whole history is never shuffled for them.
         history = (
-            distinct_call_set(self.accumulated_calls(spark).where(F.col("batch_id") <= batch_id))
-            .where(is_pair_call() & F.col("us").isNotNull())
+            self.accumulated_calls(spark)
+            .where((F.col("batch_id") <= batch_id) & is_pair_call())
+            .withColumn("us", epoch_micros("idp_recieved"))
+            .where(F.col("us").isNotNull())
             .withColumn("lo", pair_lo())
             .withColumn("hi", pair_hi())
             .withColumn("bucket", self._bucket())
@@ -150,7 +153,8 @@ class FlaggedCallState:
         overwrite(affected, self.planned)
         stored = self._read(spark, self.planned, self._TOUCHED).where(F.col("batch_id") == batch_id).drop("batch_id")
         needed = stored.unionByName(stored.withColumn("bucket", F.col("bucket") - 1)).distinct()
-        context = history.join(needed, ["lo", "hi", "bucket"], "left_semi").drop("bucket")
+        context = distinct_call_set(history.join(needed, ["lo", "hi", "bucket"], "left_semi"))
+        context = context.withColumn("lo", pair_lo()).withColumn("hi", pair_hi())
         timed = with_previous(
             context,
             ["lo", "hi"],
