@@ -65,6 +65,17 @@ def test_flagged_calls_stay_right_when_a_batch_breaks_off(spark, tmp_path, monke
     assert _keys(state.current_flagged(spark)) == _keys(changedir.changedir_flagged(everything, 60))
 
 
+def test_a_batch_removes_repeats_only_among_the_calls_it_looks_at(spark, tmp_path, monkeypatch):
+    looked_at, distinct = [], call_streams.distinct_call_set
+    monkeypatch.setattr(call_streams, "distinct_call_set", lambda df: looked_at.append(df.count()) or distinct(df))
+    state = call_streams.FlaggedCallState(str(tmp_path / "state"), n_seconds=60)
+    old = [(T0 + 500 * i, A, C) for i in range(40)] + [(T0, A, B), (T0 + 5, B, A), (T0 + 5, B, A)]
+    for i, batch in enumerate([old, [(T0 + 9000, A, B), (T0 + 9001, C, "x")]]):
+        state.process_batch(spark.createDataFrame(_rows(batch), schemas.CALLS), i)
+    assert looked_at == [3, 1]
+    assert state.current_flagged(spark).count() == 1
+
+
 def test_hourly_volume_counts_late_rows(spark, tmp_path):
     watch, ck, out = str(tmp_path / "watch"), str(tmp_path / "ck"), str(tmp_path / "out")
     for i, batch in enumerate(BATCHES):
