@@ -6,11 +6,13 @@ and hashes every word.  Work is done in blocks of about a megabyte, whatever the
 length of a text, and all hashes are the same on every machine and in every run.
 
 A hash is a polynomial over 64-bit random symbol codes, mixed at the end.  Two
-different words or windows share one with a probability of about 2**-64.
+different words or windows share one with a probability of about 2**-64.  Polynomials
+of some regular patterns of 512 or more symbols are equal, so long words have a BLAKE2 hash.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20
+LONG = 1 << 9
 SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 
@@ -72,13 +75,25 @@ def _sums(symbols: np.ndarray, table: np.ndarray | None, *points: np.ndarray) ->
     return out
 
 
+def _long_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """BLAKE2 hash of data[start:end] for each span, bytes with the same code in ``table`` taken as one."""
+    _, first, which = np.unique(table, return_index=True, return_inverse=True)
+    plain = first[which].astype(np.uint8)
+    digests = [hashlib.blake2b(plain[data[a:b]], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(digests), "<u8")
+
+
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
-    """Hash of symbols[start:end] for spans whose starts and whose ends are sorted."""
+    """Hash of symbols[start:end] for spans whose starts and whose ends are sorted; with a ``table``, symbols are bytes."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     far = _powers(int(INVERSES[BLOCK]), int(starts[-1]) // BLOCK + 2)
     before, upto = _sums(symbols, table, starts, ends)
-    return mix((upto - before) * INVERSES[starts % BLOCK] * far[starts // BLOCK])
+    hashes = mix((upto - before) * INVERSES[starts % BLOCK] * far[starts // BLOCK])
+    if table is not None:
+        long = np.flatnonzero(ends - starts >= LONG)
+        hashes[long] = _long_hashes(symbols, starts[long], ends[long], table)
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ringback.llm import jaccard as J
@@ -52,6 +53,14 @@ def test_matches_brute_force(spark, monkeypatch, n, percent, sets, tokens):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({x for *_, x in expected})
 
 
+def test_ngrams_that_differ_in_a_long_regular_word_are_counted_apart():
+    # Made up for this test: two strings whose polynomials are equal for any letters.
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    assert J.ngram_sets(pa.array([f"x {one} y x {other} y"]), 3)[1].tolist() == [4]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_small_similar_sets_share_a_key_wherever_their_ngrams_lie(percent):
     rng = random.Random(4)

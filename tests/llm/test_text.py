@@ -36,6 +36,15 @@ def test_window_hashes_do_not_depend_on_where_the_window_is(monkeypatch):
     assert (T.window_hashes(h, starts, 10) == T.window_hashes(long, starts + T.BLOCK * 2 - 350, 10)).all()
 
 
+def test_long_regular_words_differ():
+    # Made up for this test: two strings whose polynomials are equal for any letters.
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    words = T.texts_of(pa.array([f"{one} {other}", other.upper()])).words(T.LOWER_WORDS)
+    assert words.hashes[0] != words.hashes[1] == words.hashes[2]
+
+
 def test_slices_cover_all_rows_in_order():
     column = pa.array(["a" * 10, None, "b" * 100, "c", "", "d" * 5])
     assert list(T.slices(column, 12)) == [(0, 2), (2, 3), (3, 6)]
