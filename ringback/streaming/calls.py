@@ -39,6 +39,7 @@ from ringback.functions.timeconv import MICROS_PER_SECOND, epoch_micros, utc_hou
 from ringback.operators import changedir
 from ringback.operators.calls import distinct_call_set, is_pair_call, with_ce_ts
 from ringback.operators.ordered import with_previous
+from ringback.session import ensure_checkpoint_dir
 from ringback.sources import schemas
 from ringback.sources.schemas import CALL_COLUMNS, REPORT_COLUMNS
 
@@ -95,6 +96,7 @@ class FlaggedCallState:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
 
         def overwrite(df: DataFrame, path: str) -> None:
             (
@@ -120,12 +122,21 @@ class FlaggedCallState:
 
         pairs = self._read(spark, self.pairs, self._PAIRS).where(F.col("batch_id") <= batch_id)
 
-        def reciprocal(df: DataFrame) -> DataFrame:
-            d = df.groupBy("lo", "hi").agg(F.max("fwd").alias("f"), F.max("rev").alias("r"))
-            return d.where(F.col("f") & F.col("r")).select("lo", "hi")
-
-        now = reciprocal(pairs)
-        newly = now.join(reciprocal(pairs.where(F.col("batch_id") < batch_id)), ["lo", "hi"], "left_anti")
+        # Reciprocal pairs, found once: ``known`` tells whether they were so before this batch.
+        before = F.col("batch_id") < batch_id
+        reciprocal = (
+            pairs.groupBy("lo", "hi")
+            .agg(
+                F.max("fwd").alias("f"),
+                F.max("rev").alias("r"),
+                F.max(F.col("fwd") & before).alias("f_before"),
+                F.max(F.col("rev") & before).alias("r_before"),
+            )
+            .where("f and r")
+            .select("lo", "hi", F.expr("f_before and r_before").alias("known"))
+            .checkpoint()
+        )
+        newly = reciprocal.where("not known")
 
         # Repeats stay in until the calls that matter are picked, so the whole history is never shuffled for them.
         history = (
@@ -141,8 +152,7 @@ class FlaggedCallState:
             with_pair.select("lo", "hi", epoch_micros("idp_recieved").alias("us"))
             .where(F.col("us").isNotNull())
             .select("lo", "hi", self._bucket().alias("bucket"))
-            .join(now, ["lo", "hi"], "left_semi")
-            .join(newly, ["lo", "hi"], "left_anti")
+            .join(reciprocal.where("known"), ["lo", "hi"], "left_semi")
             .distinct()
         )
         affected = (
