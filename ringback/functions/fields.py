@@ -74,18 +74,17 @@ def typed_epoch(text) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def fails(text, typed: Column) -> Column:
+    """True when a field is not '\\N' and yet gave no ``typed`` value."""
+    return (_col(text) != F.lit(NULL_MARK)) & typed.isNull()
+
+
 def epoch_fails(text) -> Column:
     """True when field one is neither '\\N' nor a finite decimal number."""
-    t = _col(text)
-    return (t != F.lit(NULL_MARK)) & typed_epoch(t).isNull()
+    return fails(text, typed_epoch(text))
 
 
 def typed_code(text) -> Column:
     """A code field as smallint: '\\N' is NULL, otherwise integer digits in -32768..32767."""
     t = _col(text)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("smallint"))
-
-
-def code_fails(text) -> Column:
-    t = _col(text)
-    return (t != F.lit(NULL_MARK)) & typed_code(t).isNull()

@@ -13,6 +13,9 @@ so a very large file does not load one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,26 @@ def _f(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
+def _with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, computed before and apart from whatever reads them, as in :func:`parsed_lines`.
+
+    One expression for all that a line gives makes a Java method so large that it is never compiled to machine code.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _with_typed_fields(lines: DataFrame) -> DataFrame:
+    """Lines with the six typed call columns of their ``fields``, and ``failed``: whether a value does not fit its column type."""
+    t = _with_computed(lines, idp_recieved=fx.typed_epoch(_f(0)))
+    t = _with_computed(
+        t, event_type_bscm=fx.typed_code(_f(3)), service_key=fx.typed_code(_f(4)), ext_basic_service_code=fx.typed_code(_f(5))
+    )
+    t = _with_computed(t, calling_number=normalize_number(_f(1)))
+    t = _with_computed(t, called_number=normalize_number(_f(2)))
+    typed = {0: "idp_recieved", 3: "event_type_bscm", 4: "service_key", 5: "ext_basic_service_code"}
+    return t.withColumn("failed", reduce(or_, (fx.fails(_f(i), F.col(name)) for i, name in typed.items())))
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``fields``, ``n_fields`` and ``status``.
 
@@ -112,16 +135,21 @@ def bad_numbers_list(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_outcomes() -> tuple[Column, Column]:
-    """Outcomes of the two numbers of a good line, NULL for other lines."""
+def _lines_with_outcomes(lines: DataFrame) -> DataFrame:
+    """:func:`parsed_lines` with the outcomes of the two numbers of a good line, NULL for other lines."""
     is_good = F.col("status") == fx.GOOD
-    return F.when(is_good, normalize_outcome(_f(1))), F.when(is_good, normalize_outcome(_f(2)))
+    return _with_computed(
+        parsed_lines(lines),
+        calling_outcome=F.when(is_good, normalize_outcome(_f(1))),
+        called_outcome=F.when(is_good, normalize_outcome(_f(2))),
+    )
 
 
-def _counter_aggs(outcomes: tuple[Column, Column] | None = None) -> list[Column]:
+def _counter_aggs() -> list[Column]:
+    """The ingest counters, over rows of :func:`_lines_with_outcomes`."""
     st = F.col("status")
     is_good = st == fx.GOOD
-    o1, o2 = outcomes or _number_outcomes()
+    o1, o2 = F.col("calling_outcome"), F.col("called_outcome")
 
     def numbers(outcome: str) -> Column:
         return (F.count_if(o1 == outcome) + F.count_if(o2 == outcome)).cast("long")
@@ -141,12 +169,12 @@ def _counter_aggs(outcomes: tuple[Column, Column] | None = None) -> list[Column]
 
 def ingest_counters(lines: DataFrame) -> DataFrame:
     """Per dump file: line outcomes and number outcomes, the data-quality counters of a load."""
-    return parsed_lines(lines).groupBy("source_file").agg(*_counter_aggs())
+    return _lines_with_outcomes(lines).groupBy("source_file").agg(*_counter_aggs())
 
 
 def ingest_counters_total(lines: DataFrame) -> DataFrame:
     """Whole-run totals of the counters, plus the number of files."""
-    return parsed_lines(lines).agg(
+    return _lines_with_outcomes(lines).agg(
         F.count_distinct("source_file").cast("long").alias("files"), *_counter_aggs()
     ).select("files", *COUNTER_COLUMNS)
 
@@ -158,33 +186,26 @@ def outcome_lines(lines: DataFrame, repair: bool = False) -> DataFrame:
     becomes a record (with ``repair`` also when its repaired fields do); ``failed``, whether a record has a value
     that does not fit its column type; and the six typed call columns, NULL unless it is a record.
     """
-    calling, called = _number_outcomes()
-    p = parsed_lines(lines).withColumn("calling_outcome", calling).withColumn("called_outcome", called)
+    p = _lines_with_outcomes(lines)
     if repair:
         p = p.withColumn("fields", F.when(F.col("status") == fx.SURPLUS, fx.repair_fields(F.col("fields"))).otherwise(F.col("fields")))
     record = (F.size("fields") == 6) & ~F.array_contains("fields", "")
     p = p.withColumn("record", record).withColumn("fields", F.when(F.col("record"), F.col("fields")))
-    failed = fx.epoch_fails(_f(0)) | fx.code_fails(_f(3)) | fx.code_fails(_f(4)) | fx.code_fails(_f(5))
-    return p.select(
+    return _with_typed_fields(p).select(
         *lines.columns,
         "status",
         "calling_outcome",
         "called_outcome",
         "record",
-        (F.col("record") & F.coalesce(failed, F.lit(False))).alias("failed"),
-        fx.typed_epoch(_f(0)).alias("idp_recieved"),
-        normalize_number(_f(1)).alias("calling_number"),
-        normalize_number(_f(2)).alias("called_number"),
-        fx.typed_code(_f(3)).alias("event_type_bscm"),
-        fx.typed_code(_f(4)).alias("service_key"),
-        fx.typed_code(_f(5)).alias("ext_basic_service_code"),
+        (F.col("record") & F.coalesce(F.col("failed"), F.lit(False))).alias("failed"),
+        *CALL_COLUMNS,
     )
 
 
 def outcome_stats(outcomes: DataFrame) -> DataFrame:
     """Per file of :func:`outcome_lines`: the ingest counters, its ``records`` and the ``failed_records`` among them."""
     return outcomes.groupBy("source_file").agg(
-        *_counter_aggs((F.col("calling_outcome"), F.col("called_outcome"))),
+        *_counter_aggs(),
         F.count_if("record").cast("long").alias("records"),
         F.count_if("failed").cast("long").alias("failed_records"),
     )
@@ -193,7 +214,7 @@ def outcome_stats(outcomes: DataFrame) -> DataFrame:
 def load_totals() -> list[Column]:
     """Totals over rows of :func:`outcome_lines`, to observe while they are written: the counters, ``records``, ``failed_records``."""
     return [
-        *_counter_aggs((F.col("calling_outcome"), F.col("called_outcome"))),
+        *_counter_aggs(),
         F.count_if("record").alias("records"),
         F.count_if("failed").alias("failed_records"),
     ]
@@ -206,18 +227,7 @@ def file_stats(lines: DataFrame, repair: bool = False) -> DataFrame:
 
 def typed_records(lines: DataFrame, repair: bool = False) -> DataFrame:
     """Good lines typed for the call table, with ``failed`` true where a value does not fit."""
-    g = good_lines(lines, repair)
-    return g.select(
-        "source_file",
-        "value",
-        fx.typed_epoch(_f(0)).alias("idp_recieved"),
-        normalize_number(_f(1)).alias("calling_number"),
-        normalize_number(_f(2)).alias("called_number"),
-        fx.typed_code(_f(3)).alias("event_type_bscm"),
-        fx.typed_code(_f(4)).alias("service_key"),
-        fx.typed_code(_f(5)).alias("ext_basic_service_code"),
-        (fx.epoch_fails(_f(0)) | fx.code_fails(_f(3)) | fx.code_fails(_f(4)) | fx.code_fails(_f(5))).alias("failed"),
-    )
+    return _with_typed_fields(good_lines(lines, repair)).select("source_file", "value", *CALL_COLUMNS, "failed")
 
 
 def rejected_files(typed: DataFrame) -> DataFrame:

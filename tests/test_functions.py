@@ -194,3 +194,11 @@ def test_late_dump_lines(spark):
     late = cleaning.late_dump_lines(_lines(spark, values)).collect()
     # The median of the six times is the third smallest, t0 + 60.
     assert [(r.value, r.behind_seconds) for r in late] == [(values[-1], 86400.0 + 60.0)]
+
+
+def test_fields_of_a_line_are_looked_at_once(spark):
+    lines = spark.createDataFrame([("1,79160000001,9160000002,2,2,17", "a.txt")], "value string, source_file string")
+    counted = cleaning.ingest_counters(lines)._jdf.queryExecution().optimizedPlan().toString()
+    typed = cleaning.outcome_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < counted.count("octet_length") <= 6
+    assert 0 < typed.count("RLIKE") <= 5
