@@ -24,11 +24,15 @@ hot pair costs each batch only the buckets its new calls fall in.
 Hourly volume.  Rows per hour use Spark's streaming aggregation; distinct
 callers per hour use streaming de-duplication of ``(hour, caller)`` followed by
 a count.  Neither has a watermark, so rows days late still count; the state
-holds one row per hour and one per distinct caller and hour.
+holds one row per hour and one per distinct caller and hour.  It grows with the
+calls, so it is kept in RocksDB, on disk, and not in the memory of the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -219,6 +223,18 @@ def _overwrite_sink(path: str):
     return write
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; one resumed from a checkpoint stays with what it had."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_hourly_volume(
     spark: SparkSession, calls_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
@@ -241,7 +257,8 @@ def start_hourly_volume(
             .option("checkpointLocation", f"{checkpoint}/{name}")
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
+        with _state_on_disk(calls_stream.sparkSession):
+            queries.append(w.start())
     return queries
 
 

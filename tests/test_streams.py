@@ -83,6 +83,8 @@ def test_hourly_volume_counts_late_rows(spark, tmp_path):
         stream = call_streams.call_stream(spark, os.path.join(watch, "*"))
         for q in call_streams.start_hourly_volume(spark, stream, out, ck):
             q.awaitTermination()
+            state = q.lastProgress["stateOperators"][-1]["customMetrics"]
+            assert any(name.startswith("rocksdb") for name in state)  # on disk, not in memory
     got = {r.hour.isoformat(): (r.rows, r.callers) for r in call_streams.read_hourly_volume(spark, out).collect()}
     assert got == {
         "2023-11-14T22:00:00": (8, 3),
